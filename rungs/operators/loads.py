@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rungs.functions.scale import count_where
 
 EXPERTISE_ACTION = "RESULTADO_EXPERTISE"
 
@@ -77,6 +76,55 @@ def valid_loads(capability_stage: DataFrame, behaviour_stage: DataFrame) -> Data
     )
 
 
+MAX_LISTED_LOADS = 10_000
+
+
+def valid_load_ids(capability_stage: DataFrame, behaviour_stage: DataFrame,
+                   max_loads: int = MAX_LISTED_LOADS) -> list[int] | None:
+    """Ids of the valid loads, or None when there are more than ``max_loads``.
+
+    Load ids are job parameters, not data: a bounded list lets the staging
+    scans filter with ``load_id IN (...)``, which reaches the Parquet reader
+    (and prunes partitions when staging is partitioned by load).
+    """
+    rows = valid_loads(capability_stage, behaviour_stage).select("load_id") \
+        .limit(max_loads + 1).collect()
+    if len(rows) > max_loads:
+        return None
+    return sorted(r["load_id"] for r in rows)
+
+
+class StagedLoads:
+    """The capability and behaviour staging rows of the loads to score.
+
+    Which loads are valid is resolved once per job, on first use, and shared
+    by every branch of the plan.
+    """
+
+    def __init__(self, capability_stage: DataFrame, behaviour_stage: DataFrame):
+        self.capability_stage = capability_stage
+        self.behaviour_stage = behaviour_stage
+        self._ids: list[int] | None = None
+        self._resolved = False
+
+    def _restrict(self, stage: DataFrame) -> DataFrame:
+        if not self._resolved:
+            self._ids = valid_load_ids(self.capability_stage, self.behaviour_stage)
+            self._resolved = True
+        if self._ids is not None:
+            return stage.where(F.col("load_id").isin(self._ids))
+        loads = valid_loads(self.capability_stage, self.behaviour_stage).select("load_id")
+        return stage.join(loads, "load_id", "left_semi")
+
+    def capability(self) -> DataFrame:
+        """Capability rows of valid loads."""
+        return self._restrict(self.capability_stage)
+
+    def behaviour(self) -> DataFrame:
+        """Behaviour rows of valid loads."""
+        return self._restrict(self.behaviour_stage)
+
+
 def single_period(capability_stage: DataFrame) -> DataFrame:
     """Per load: number of distinct periods (null counting as one), the period
     when there is exactly one, and whether there are several."""
@@ -142,9 +190,3 @@ def distinct_identities(capability_stage: DataFrame) -> DataFrame:
         "load_id", "period", "person_id", "role", "rater_id", "rater_role", "chapter"
     ).agg(F.count(F.lit(1)).alias("ratings"))
 
-
-__all__ = [
-    "EXPERTISE_ACTION", "load_validation", "valid_loads", "single_period",
-    "latest_load_per_period", "expertise_requests", "request_queue",
-    "requests_in_order", "distinct_identities", "count_where",
-]

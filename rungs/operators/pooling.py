@@ -1,11 +1,19 @@
 """Pooled counters: per-group totals brought back to finer-grained rows.
 
 The scoring rules count rows over a whole person (all raters, roles and
-chapters pooled) but emit one row per identity. Instead of a window over the
-raw ratings -- which would hold every row of a person in one task -- rows are
-first reduced to partial counts per identity (partial aggregation runs
+chapters pooled) but emit one row per identity or per rating. Instead of a
+window over the raw ratings -- which would hold every row of a person in one
+task -- rows are first reduced to partial counts (partial aggregation runs
 map-side, so a person with millions of ratings is collapsed before the
 shuffle), the partials are summed per group, and the totals are joined back.
+
+Joining totals back to rows would still send every row of a hot group (a
+placeholder person can hold a large share of all ratings) to one task. A group
+is hot when it holds more than ``HOT_SHARE`` of all rows (and more than
+``HOT_GROUP_ROWS``); its rows are spread over ``SALT_BUCKETS`` buckets and its
+single total row is replicated to each. There can be at most
+``1 / HOT_SHARE`` hot groups, so their key list is a broadcast of proven size,
+and the total used for the share is a scalar subquery inside the same plan.
 """
 
 from __future__ import annotations
@@ -15,16 +23,54 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+HOT_SHARE = 0.01
+HOT_GROUP_ROWS = 100_000
+SALT_BUCKETS = 32
+
 
 def null_safe_join_cond(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[lk].eqNullSafe(right[rk]) for lk, rk in pairs])
 
 
+def join_group_totals(rows: DataFrame, totals: DataFrame, keys: list[str],
+                      hot_rows: int = HOT_GROUP_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Left-join ``totals`` (one row per ``keys`` group, with ``_n`` = rows in
+    the group) onto ``rows``, null-safely, salting hot groups. ``_n`` is
+    dropped from the result."""
+    all_rows = totals.agg(F.sum("_n")).scalar()
+    # At most 1 / HOT_SHARE groups pass both tests: a bounded broadcast.
+    hot = F.broadcast(
+        totals.where((F.col("_n") > hot_rows) & (F.col("_n") > all_rows * HOT_SHARE))
+        .select(*[F.col(k).alias(f"_h_{k}") for k in keys])
+        .withColumn("_hot", F.lit(True))
+    )
+    pairs = [(k, f"_h_{k}") for k in keys]
+    flagged = rows.join(hot, null_safe_join_cond(rows, hot, pairs), "left").drop(
+        *[f"_h_{k}" for k in keys])
+    salted_rows = flagged.withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.floor(F.rand(17) * buckets).cast("int")).otherwise(F.lit(0)),
+    ).drop("_hot")
+
+    t = totals.join(hot, null_safe_join_cond(totals, hot, pairs), "left").drop(
+        *[f"_h_{k}" for k in keys])
+    t = t.withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                  .otherwise(F.array(F.lit(0)))),
+    ).drop("_hot", "_n")
+    t = t.select(*[F.col(c).alias(f"_g_{c}") if c in keys or c == "_salt" else F.col(c)
+                   for c in t.columns])
+
+    cond = null_safe_join_cond(salted_rows, t, [(k, f"_g_{k}") for k in keys]) & (
+        salted_rows["_salt"] == t["_g__salt"])
+    return salted_rows.join(t, cond, "left").drop(
+        "_salt", "_g__salt", *[f"_g_{k}" for k in keys])
+
+
 def pool_totals(df: DataFrame, keys: list[str], counters: list[str]) -> DataFrame:
     """Replace each partial counter column with its sum over the ``keys``
     group. Null keys form their own group and match null-safely."""
-    totals = df.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counters])
-    totals = totals.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *counters)
-    base = df.drop(*counters)
-    cond = null_safe_join_cond(base, totals, [(k, f"_g_{k}") for k in keys])
-    return base.join(totals, cond, "left").drop(*[f"_g_{k}" for k in keys])
+    totals = df.groupBy(*keys).agg(
+        *[F.sum(c).cast("long").alias(c) for c in counters], F.count(F.lit(1)).alias("_n"))
+    return join_group_totals(df.drop(*counters), totals, keys)

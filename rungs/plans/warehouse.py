@@ -25,7 +25,7 @@ from rungs.functions.scale import (
     count_where,
     level_label,
 )
-from rungs.operators.loads import valid_loads
+from rungs.operators.loads import StagedLoads
 from rungs.operators.lookups import (
     attach_requirements,
     categorize,
@@ -34,7 +34,6 @@ from rungs.operators.lookups import (
     resolve_key,
 )
 from rungs.operators.pooling import pool_totals
-from rungs.session import checked_broadcast
 
 IDENTITY = ["person_id", "role", "rater_id", "rater_role", "chapter_key"]
 
@@ -60,14 +59,7 @@ BEHAVIOUR_COUNTERS = ["ge_0", "ge_1", "ge_2", "ge_3", "domain_ge_4", "domain_ge_
                       "other_ge_4", "rated_total"]
 
 
-def only_valid_loads(stage: DataFrame, loads: DataFrame) -> DataFrame:
-    """Staged rows of valid loads; ``loads`` is one row per load, broadcast
-    after a size check."""
-    return stage.join(checked_broadcast(loads.select("load_id")), "load_id", "left_semi")
-
-
-def capability_fact(capability_stage: DataFrame, behaviour_stage: DataFrame,
-                    chapter_dim: DataFrame, capability_dim: DataFrame,
+def capability_fact(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
                     keep_names: bool = False) -> DataFrame:
     """Keyed, labelled capability fact rows of every valid load, with load_id.
 
@@ -75,7 +67,7 @@ def capability_fact(capability_stage: DataFrame, behaviour_stage: DataFrame,
     (null where no key matched): they equal the descriptions of the keys, so
     scoring need not join the dimensions a second time.
     """
-    rows = only_valid_loads(capability_stage, valid_loads(capability_stage, behaviour_stage))
+    rows = staged.capability()
     rows = resolve_key(rows, chapter_dim, "chapter", "chapter_key")
     rows = resolve_key(rows, capability_dim, "capability", "capability_key")
     cols = [F.col("load_id")] + [
@@ -90,12 +82,10 @@ def capability_fact(capability_stage: DataFrame, behaviour_stage: DataFrame,
     return rows.select(*cols)
 
 
-def categorized_fact(capability_stage: DataFrame, behaviour_stage: DataFrame,
-                     chapter_dim: DataFrame, capability_dim: DataFrame,
+def categorized_fact(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
                      catalog: DataFrame) -> DataFrame:
     """Fact rows with the current catalog category attached by names."""
-    fact = capability_fact(capability_stage, behaviour_stage, chapter_dim, capability_dim,
-                           keep_names=True)
+    fact = capability_fact(staged, chapter_dim, capability_dim, keep_names=True)
     return categorize(fact, current_catalog(catalog, chapter_dim, capability_dim))
 
 
@@ -114,15 +104,13 @@ def capability_counters(categorized: DataFrame) -> DataFrame:
     return categorized.groupBy("load_id", "period", "person_id").agg(*_capability_partials())
 
 
-def domain_levels(capability_stage: DataFrame, behaviour_stage: DataFrame,
-                  chapter_dim: DataFrame, capability_dim: DataFrame,
+def domain_levels(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
                   catalog: DataFrame) -> DataFrame:
     """Domain level per identity of every valid load, judged against every
     capability the role's current catalog requires. Columns: load_id plus
     ``DOMAIN_COLUMNS``; rows are distinct by construction."""
     named = current_catalog(catalog, chapter_dim, capability_dim)
-    fact = capability_fact(capability_stage, behaviour_stage, chapter_dim, capability_dim,
-                           keep_names=True)
+    fact = capability_fact(staged, chapter_dim, capability_dim, keep_names=True)
     rows = categorize(fact, named)
     # Partial counters per identity; the chapter name is a function of chapter_key.
     ident = rows.groupBy("load_id", "period", *IDENTITY, "chapter").agg(*_capability_partials())
@@ -136,17 +124,14 @@ def domain_levels(capability_stage: DataFrame, behaviour_stage: DataFrame,
     )
 
 
-def behaviour_fact(capability_stage: DataFrame, behaviour_stage: DataFrame,
-                   chapter_dim: DataFrame, capability_dim: DataFrame,
+def behaviour_fact(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
                    behaviour_dim: DataFrame, catalog: DataFrame,
                    domain: DataFrame | None = None) -> DataFrame:
     """Behaviour fact rows of every valid load: the staged behaviour ratings,
     keyed and labelled, plus one domain-expertise row per identity."""
     if domain is None:
-        domain = domain_levels(capability_stage, behaviour_stage, chapter_dim,
-                               capability_dim, catalog)
-    loads = valid_loads(capability_stage, behaviour_stage)
-    rows = only_valid_loads(behaviour_stage, loads)
+        domain = domain_levels(staged, chapter_dim, capability_dim, catalog)
+    rows = staged.behaviour()
     rows = resolve_key(rows, chapter_dim, "chapter", "chapter_key")
     rows = resolve_key(rows, behaviour_dim, "behaviour", "behaviour_key")
     staged = rows.select(
@@ -196,15 +181,13 @@ def expertise_levels(fact: DataFrame) -> DataFrame:
     )
 
 
-def score_loads(capability_stage: DataFrame, behaviour_stage: DataFrame,
-                chapter_dim: DataFrame, capability_dim: DataFrame,
+def score_loads(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
                 behaviour_dim: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The three fact results of every valid load, sharing one domain plan."""
-    capability = capability_fact(capability_stage, behaviour_stage, chapter_dim, capability_dim)
-    domain = domain_levels(capability_stage, behaviour_stage, chapter_dim, capability_dim,
-                           catalog)
-    behaviour = behaviour_fact(capability_stage, behaviour_stage, chapter_dim, capability_dim,
-                               behaviour_dim, catalog, domain)
+    capability = capability_fact(staged, chapter_dim, capability_dim)
+    domain = domain_levels(staged, chapter_dim, capability_dim, catalog)
+    behaviour = behaviour_fact(staged, chapter_dim, capability_dim, behaviour_dim, catalog,
+                               domain)
     expertise = expertise_levels(behaviour)
     return {"capability": capability, "domain": domain, "behaviour": behaviour,
             "expertise": expertise}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rungs.functions.scale import level_label
 from rungs.operators import loads as load_ops
+from rungs.operators.loads import StagedLoads
 from rungs.operators import lookups
 from rungs.plans import warehouse as wh
 from rungs.sources.tables import Tables, latest_load_id, latest_load_period
@@ -26,6 +27,15 @@ def _stages_for(t: Tables, load_id: int | None) -> tuple[DataFrame, DataFrame, i
     return cap.where(sel), t.behaviour_stage.where(sel), load_id
 
 
+def _load(t: Tables, load_id: int | None) -> StagedLoads:
+    cap, beh, _ = _stages_for(t, load_id)
+    return StagedLoads(cap, beh)
+
+
+def _all_loads(t: Tables) -> StagedLoads:
+    return StagedLoads(t.capability_stage, t.behaviour_stage)
+
+
 def scan_load(spark: SparkSession, root: str, load_id: int | None = None) -> DataFrame:
     """One load's staged capability ratings, all declared columns, repeats kept."""
     cap, _, _ = _stages_for(Tables(spark, root), load_id)
@@ -143,8 +153,7 @@ def warehouse_capability_fact(spark: SparkSession, root: str,
                               load_id: int | None = None) -> DataFrame:
     """Keyed, labelled capability fact rows of one load (none if invalid)."""
     t = Tables(spark, root)
-    cap, beh, _ = _stages_for(t, load_id)
-    return wh.capability_fact(cap, beh, t.chapter_dim, t.capability_dim).select(
+    return wh.capability_fact(_load(t, load_id), t.chapter_dim, t.capability_dim).select(
         *wh.CAPABILITY_FACT_COLUMNS
     )
 
@@ -153,8 +162,7 @@ def warehouse_domain_levels(spark: SparkSession, root: str,
                             load_id: int | None = None) -> DataFrame:
     """Domain level per rated identity of one load."""
     t = Tables(spark, root)
-    cap, beh, _ = _stages_for(t, load_id)
-    return wh.domain_levels(cap, beh, t.chapter_dim, t.capability_dim,
+    return wh.domain_levels(_load(t, load_id), t.chapter_dim, t.capability_dim,
                             t.capability_catalog).select(*wh.DOMAIN_COLUMNS)
 
 
@@ -162,8 +170,7 @@ def warehouse_behaviour_fact(spark: SparkSession, root: str,
                              load_id: int | None = None) -> DataFrame:
     """Behaviour fact rows of one load, domain rows included."""
     t = Tables(spark, root)
-    cap, beh, _ = _stages_for(t, load_id)
-    return wh.behaviour_fact(cap, beh, t.chapter_dim, t.capability_dim, t.behaviour_dim,
+    return wh.behaviour_fact(_load(t, load_id), t.chapter_dim, t.capability_dim, t.behaviour_dim,
                              t.capability_catalog).select(*wh.BEHAVIOUR_FACT_COLUMNS)
 
 
@@ -171,8 +178,7 @@ def warehouse_expertise_fact(spark: SparkSession, root: str,
                              load_id: int | None = None) -> DataFrame:
     """Overall expertise level per rated identity of one load."""
     t = Tables(spark, root)
-    cap, beh, _ = _stages_for(t, load_id)
-    fact = wh.behaviour_fact(cap, beh, t.chapter_dim, t.capability_dim, t.behaviour_dim,
+    fact = wh.behaviour_fact(_load(t, load_id), t.chapter_dim, t.capability_dim, t.behaviour_dim,
                              t.capability_catalog)
     return wh.expertise_levels(fact).select(*wh.EXPERTISE_FACT_COLUMNS)
 
@@ -180,16 +186,14 @@ def warehouse_expertise_fact(spark: SparkSession, root: str,
 def capability_counters(spark: SparkSession, root: str, load_id: int | None = None) -> DataFrame:
     """The seven pooled capability counters per person of one load."""
     t = Tables(spark, root)
-    cap, beh, _ = _stages_for(t, load_id)
-    rows = wh.categorized_fact(cap, beh, t.chapter_dim, t.capability_dim, t.capability_catalog)
+    rows = wh.categorized_fact(_load(t, load_id), t.chapter_dim, t.capability_dim, t.capability_catalog)
     return wh.capability_counters(rows).select("period", "person_id", *wh.CAPABILITY_COUNTERS)
 
 
 def behaviour_counters(spark: SparkSession, root: str, load_id: int | None = None) -> DataFrame:
     """Stage-two counters and rated total per person of one load."""
     t = Tables(spark, root)
-    cap, beh, _ = _stages_for(t, load_id)
-    fact = wh.behaviour_fact(cap, beh, t.chapter_dim, t.capability_dim, t.behaviour_dim,
+    fact = wh.behaviour_fact(_load(t, load_id), t.chapter_dim, t.capability_dim, t.behaviour_dim,
                              t.capability_catalog)
     return wh.behaviour_counters(fact).select("period", "person_id", *wh.BEHAVIOUR_COUNTERS)
 
@@ -198,8 +202,7 @@ def rated_total(spark: SparkSession, root: str, load_id: int | None = None) -> D
     """Per person of one load: behaviour and domain rows with a level (the
     warehouse quorum) and all rows."""
     t = Tables(spark, root)
-    cap, beh, _ = _stages_for(t, load_id)
-    fact = wh.behaviour_fact(cap, beh, t.chapter_dim, t.capability_dim, t.behaviour_dim,
+    fact = wh.behaviour_fact(_load(t, load_id), t.chapter_dim, t.capability_dim, t.behaviour_dim,
                              t.capability_catalog)
     return fact.groupBy("person_id").agg(
         F.count("level").alias("rated_total"), F.count(F.lit(1)).alias("rows")
@@ -209,8 +212,7 @@ def rated_total(spark: SparkSession, root: str, load_id: int | None = None) -> D
 def warehouse_backfill_all_loads(spark: SparkSession, root: str) -> DataFrame:
     """Every valid staged load scored independently, in one job."""
     t = Tables(spark, root)
-    fact = wh.behaviour_fact(t.capability_stage, t.behaviour_stage, t.chapter_dim,
-                             t.capability_dim, t.behaviour_dim, t.capability_catalog)
+    fact = wh.behaviour_fact(_all_loads(t), t.chapter_dim, t.capability_dim, t.behaviour_dim, t.capability_catalog)
     return wh.expertise_levels(fact).select("load_id", *wh.EXPERTISE_FACT_COLUMNS)
 
 
@@ -218,8 +220,8 @@ def tag_domain_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every valid load's domain levels as behaviour rows under the reserved
     domain-expertise key."""
     t = Tables(spark, root)
-    domain = wh.domain_levels(t.capability_stage, t.behaviour_stage, t.chapter_dim,
-                              t.capability_dim, t.capability_catalog)
+    domain = wh.domain_levels(_all_loads(t), t.chapter_dim, t.capability_dim,
+                              t.capability_catalog)
     return domain.select(
         "load_id", "period", "person_id", "rater_id", "chapter_key",
         F.lit(4).cast("long").alias("behaviour_key"),
@@ -230,5 +232,4 @@ def tag_domain_rows(spark: SparkSession, root: str) -> DataFrame:
 def append_fact(spark: SparkSession, root: str) -> DataFrame:
     """Append-only capability fact: every valid load's rows, with load_id."""
     t = Tables(spark, root)
-    return wh.capability_fact(t.capability_stage, t.behaviour_stage, t.chapter_dim,
-                              t.capability_dim).select("load_id", *wh.CAPABILITY_FACT_COLUMNS)
+    return wh.capability_fact(_all_loads(t), t.chapter_dim, t.capability_dim).select("load_id", *wh.CAPABILITY_FACT_COLUMNS)

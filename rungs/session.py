@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # executor. Dimensions, catalogs and per-load summaries sit far below it.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Size verdicts by plan: the same lookup plan is checked once per process.
+_small_plans: dict[tuple[int, int], bool] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -49,6 +52,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     table is returned unchanged, and the join falls back to a shuffle join
     (which adaptive execution may still turn into a broadcast at run time).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _small_plans:
+        _small_plans[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _small_plans[key] else df
