@@ -32,6 +32,7 @@ from rungs.operators.lookups import (
     current_catalog,
     required_counts,
     resolve_key,
+    resolve_name,
 )
 from rungs.operators.pooling import pool_totals
 
@@ -109,13 +110,26 @@ def domain_levels(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: D
     """Domain level per identity of every valid load, judged against every
     capability the role's current catalog requires. Columns: load_id plus
     ``DOMAIN_COLUMNS``; rows are distinct by construction."""
-    named = current_catalog(catalog, chapter_dim, capability_dim)
     fact = capability_fact(staged, chapter_dim, capability_dim, keep_names=True)
-    rows = categorize(fact, named)
+    return score_domain(fact, current_catalog(catalog, chapter_dim, capability_dim))
+
+
+def domain_levels_from_fact(fact: DataFrame, chapter_dim: DataFrame, capability_dim: DataFrame,
+                            catalog: DataFrame) -> DataFrame:
+    """Domain levels from capability fact rows as written (keys only): names
+    are resolved back from the dimensions first."""
+    named = resolve_name(fact, chapter_dim, "chapter_key", "chapter")
+    named = resolve_name(named, capability_dim, "capability_key", "capability")
+    return score_domain(named, current_catalog(catalog, chapter_dim, capability_dim))
+
+
+def score_domain(fact: DataFrame, named_catalog: DataFrame) -> DataFrame:
+    """The stage-one ladder over fact rows carrying chapter and capability names."""
+    rows = categorize(fact, named_catalog)
     # Partial counters per identity; the chapter name is a function of chapter_key.
     ident = rows.groupBy("load_id", "period", *IDENTITY, "chapter").agg(*_capability_partials())
     pooled = pool_totals(ident, ["load_id", "person_id"], CAPABILITY_COUNTERS)
-    scored = attach_requirements(pooled, required_counts(named))
+    scored = attach_requirements(pooled, required_counts(named_catalog))
     level = domain_level()
     return scored.select(
         "load_id", "period", *IDENTITY,
