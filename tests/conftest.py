@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the inputs."""
+"""Shared fixtures: one local Spark session and small input folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -19,6 +18,7 @@ def spark():
         .appName("rungs-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", checkpoints)
@@ -40,10 +40,5 @@ def odd() -> str:
     return data_root("odd")
 
 
-@pytest.fixture(scope="session")
-def tmp_root() -> str:
-    return tempfile.mkdtemp(prefix="rungs-out-")
-
-
-def pytest_configure(config):
-    os.environ.setdefault("PYSPARK_PYTHON", "python")
+def new_folder(prefix: str) -> str:
+    return tempfile.mkdtemp(prefix=prefix)
