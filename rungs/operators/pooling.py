@@ -8,12 +8,12 @@ map-side, so a person with millions of ratings is collapsed before the
 shuffle), the partials are summed per group, and the totals are joined back.
 
 Joining totals back to rows would still send every row of a hot group (a
-placeholder person can hold a large share of all ratings) to one task. A group
-is hot when it holds more than ``HOT_SHARE`` of all rows (and more than
-``HOT_GROUP_ROWS``); its rows are spread over ``SALT_BUCKETS`` buckets and its
-single total row is replicated to each. There can be at most
-``1 / HOT_SHARE`` hot groups, so their key list is a broadcast of proven size,
-and the total used for the share is a scalar subquery inside the same plan.
+placeholder person can hold a large share of all ratings) to one task. The
+largest groups above ``HOT_GROUP_ROWS`` rows -- at most ``MAX_HOT_GROUPS``
+of them, chosen deterministically by size and then key -- are salted: their
+rows are spread over ``SALT_BUCKETS`` buckets and their single total row is
+replicated to each. The hot-key list is therefore a broadcast of proven
+size; a group left off it is still joined correctly, only unsalted.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.01
 HOT_GROUP_ROWS = 100_000
+MAX_HOT_GROUPS = 100
 SALT_BUCKETS = 32
 
 
@@ -37,10 +37,11 @@ def join_group_totals(rows: DataFrame, totals: DataFrame, keys: list[str],
     """Left-join ``totals`` (one row per ``keys`` group, with ``_n`` = rows in
     the group) onto ``rows``, null-safely, salting hot groups. ``_n`` is
     dropped from the result."""
-    all_rows = totals.agg(F.sum("_n")).scalar()
-    # At most 1 / HOT_SHARE groups pass both tests: a bounded broadcast.
+    # A deterministic top-k (ties broken by key), so both sides see one list.
     hot = F.broadcast(
-        totals.where((F.col("_n") > hot_rows) & (F.col("_n") > all_rows * HOT_SHARE))
+        totals.where(F.col("_n") > hot_rows)
+        .orderBy(F.col("_n").desc(), *[F.col(k).asc_nulls_first() for k in keys])
+        .limit(MAX_HOT_GROUPS)
         .select(*[F.col(k).alias(f"_h_{k}") for k in keys])
         .withColumn("_hot", F.lit(True))
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rungs.operators import analytics, quality, sketches
+from rungs.operators import analytics, calibration, graph, quality, sketches
 from rungs.operators.lookups import current_catalog
 from rungs.plans import warehouse_runs
 from rungs.session import new_run_dir
@@ -101,3 +102,23 @@ def approx_level_median(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_raters(spark: SparkSession, root: str) -> DataFrame:
     """Raters holding at least one percent of a period's ratings."""
     return sketches.top_raters(Tables(spark, root).capability_stage)
+
+
+def rater_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Calibration groups: connected components of who rated whom across all
+    staged ratings, each node with its component's smallest id and size."""
+    t = Tables(spark, root)
+    stages = (t.capability_stage, t.behaviour_stage)
+    comps = graph.connected_components(graph.rating_nodes(*stages), graph.rating_edges(*stages))
+    return graph.with_component_sizes(comps)
+
+
+def rater_severity_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Each rater's leniency (positive) or severity (negative), estimated
+    jointly with person ability over the rows that currently define each
+    period. A person's ability is estimated per period, since people grow."""
+    t = Tables(spark, root)
+    rows = analytics.defining_rows(t.capability_stage, t.behaviour_stage)
+    subjects = rows.withColumn(
+        "person_id", F.concat_ws("/", F.col("person_id"), F.col("period").cast("string")))
+    return calibration.fit_leniency(subjects)

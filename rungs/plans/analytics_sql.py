@@ -134,3 +134,20 @@ SELECT period, rater_id, share FROM (
          count(*) / sum(count(*)) OVER (PARTITION BY period) AS share
   FROM capability_stage WHERE period IS NOT NULL AND rater_id IS NOT NULL
   GROUP BY period, rater_id) WHERE share >= 0.01"""
+
+# Brute-force reachability: every node paired with every node it can reach.
+RATER_NETWORK_COMPONENTS_SQL = """
+WITH RECURSIVE
+pairs AS (SELECT person_id AS a, rater_id AS b FROM capability_stage
+          WHERE person_id IS NOT NULL AND rater_id IS NOT NULL
+          UNION SELECT person_id, rater_id FROM behaviour_stage
+          WHERE person_id IS NOT NULL AND rater_id IS NOT NULL),
+e AS (SELECT a, b FROM pairs UNION SELECT b, a FROM pairs),
+nodes AS (SELECT person_id AS id FROM capability_stage WHERE person_id IS NOT NULL
+          UNION SELECT rater_id FROM capability_stage WHERE rater_id IS NOT NULL
+          UNION SELECT person_id FROM behaviour_stage WHERE person_id IS NOT NULL
+          UNION SELECT rater_id FROM behaviour_stage WHERE rater_id IS NOT NULL),
+reach(src, dst) AS (SELECT id, id FROM nodes
+                    UNION SELECT r.src, e.b FROM reach r JOIN e ON r.dst = e.a),
+comp AS (SELECT src AS node_id, min(dst) AS component FROM reach GROUP BY src)
+SELECT node_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
