@@ -205,3 +205,35 @@ def score_loads(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: Dat
     expertise = expertise_levels(behaviour)
     return {"capability": capability, "domain": domain, "behaviour": behaviour,
             "expertise": expertise}
+
+
+def profile_disagreement(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
+                         catalog: DataFrame) -> DataFrame:
+    """Persons of each valid load whose domain level under the workbook rules
+    (denominators = the person's rated rows) differs from the level(s) under
+    the warehouse rules (denominators = the role's catalog), on the same
+    staged ratings and categories. The warehouse can give a person several
+    levels (one per role and chapter), hence its minimum and maximum."""
+    named = current_catalog(catalog, chapter_dim, capability_dim)
+    fact = capability_fact(staged, chapter_dim, capability_dim, keep_names=True)
+    rows = categorize(fact, named)
+    rated = rows.groupBy("load_id", "period", "person_id").agg(
+        count_where(F.col("category") == CORE).alias("rated_core"),
+        count_where(F.col("category") == COMPLEMENTARY).alias("rated_complementary"),
+        *_capability_partials(),
+    )
+    workbook_level = F.when(F.col("person_id").isNull(), F.lit(0)).otherwise(
+        domain_level(n_core="rated_core", n_comp="rated_complementary"))
+    workbook = rated.select("load_id", "period", "person_id", "rated_core",
+                            "rated_complementary", workbook_level.alias("workbook_level"))
+    warehouse = score_domain(fact, named).groupBy("load_id", "person_id").agg(
+        F.min("domain_level").alias("warehouse_min_level"),
+        F.max("domain_level").alias("warehouse_max_level"),
+    ).withColumnRenamed("load_id", "_l").withColumnRenamed("person_id", "_p")
+    both = workbook.join(warehouse, (workbook["load_id"] == warehouse["_l"])
+                         & workbook["person_id"].eqNullSafe(warehouse["_p"]))
+    differs = (F.col("warehouse_min_level") != F.col("workbook_level")) | (
+        F.col("warehouse_max_level") != F.col("workbook_level"))
+    return both.where(differs).select(
+        "load_id", "period", "person_id", "workbook_level", "warehouse_min_level",
+        "warehouse_max_level", "rated_core", "rated_complementary")

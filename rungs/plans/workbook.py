@@ -173,3 +173,26 @@ def score_workbooks(sheet_capabilities: DataFrame, sheet_behaviours: DataFrame,
         "f_resultado_comportamiento": behaviours,
         "f_resultado_expertise": expertise_result(behaviours),
     }
+
+
+def level_cell_is_usable() -> F.Column:
+    """A level cell that can become an int: empty, NaN, or a whole number in
+    the int range (out-of-scale whole numbers are kept for later checks)."""
+    level = F.col("level")
+    whole = (level == F.floor(level)) & level.between(-2147483648.0, 2147483647.0)
+    return level.isNull() | F.isnan(level) | whole
+
+
+def typed_sheet(sheet: DataFrame) -> DataFrame:
+    """Sheet rows with a usable level cell, the level as int (null for empty
+    or NaN cells); every other column unchanged."""
+    level = F.when(F.isnan("level"), F.lit(None)).otherwise(F.col("level")).cast("int")
+    cols = [level.alias("level") if c == "level" else F.col(c) for c in sheet.columns]
+    return sheet.where(level_cell_is_usable()).select(*cols)
+
+
+def quarantined_cells(sheet: DataFrame) -> DataFrame:
+    """Sheet rows whose level cell is fractional or beyond the int range."""
+    return sheet.where(~level_cell_is_usable()).withColumn(
+        "reason", F.when(F.col("level") == F.floor("level"), F.lit("beyond_int_range"))
+        .otherwise(F.lit("fractional_level")))

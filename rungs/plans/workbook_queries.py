@@ -107,3 +107,14 @@ def next_output_version(spark: SparkSession, root: str) -> DataFrame:
     """The first unused result number of each workbook in the results folder."""
     t = Tables(spark, root)
     return versions.next_versions(_sources(t), t.result_folder_files)
+
+
+def workbook_ingest_capabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Capability sheet rows of every workbook, typed; unusable level cells
+    (fractional or beyond the int range) are left out."""
+    return wb.typed_sheet(Tables(spark, root).sheet_capabilities)
+
+
+def workbook_ingest_behaviours(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour sheet rows of every workbook, typed likewise."""
+    return wb.typed_sheet(Tables(spark, root).sheet_behaviours)
