@@ -29,4 +29,6 @@ def test_median_rank_within_one_percent(spark):
         n = len(levels)
         assert r["ratings"] == n
         ranks = [i + 1 for i, v in enumerate(levels) if v == r["median_level"]]
-        assert any(abs(k - n / 2) <= 0.01 * n for k in ranks), (r, n)
+        # Ranks are whole numbers: for odd n the nearest rank to n/2 is half a rank away.
+        slack = 0.5 if n % 2 else 0.0
+        assert any(abs(k - n / 2) <= 0.01 * n + slack for k in ranks), (r, n)
