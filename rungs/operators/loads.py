@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 EXPERTISE_ACTION = "RESULTADO_EXPERTISE"
@@ -176,14 +175,6 @@ def request_queue(load_requests: DataFrame, capability_stage: DataFrame,
     )
 
 
-def requests_in_order(load_requests: DataFrame) -> DataFrame:
-    """Distinct expertise requests numbered in run order (requested_at, then
-    load_id). One row per request, so a window over all of them is fine."""
-    reqs = expertise_requests(load_requests).select("load_id", "requested_at").distinct()
-    order = Window.orderBy(F.col("requested_at").asc_nulls_last(), F.col("load_id").asc())
-    return reqs.withColumn("run", F.row_number().over(order))
-
-
 def distinct_identities(capability_stage: DataFrame) -> DataFrame:
     """Distinct rated identities per load and period, with their rating count."""
     return capability_stage.groupBy(

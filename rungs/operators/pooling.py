@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rungs.session import shared_dir
+
 HOT_GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 100
 SALT_BUCKETS = 32
@@ -36,7 +38,13 @@ def join_group_totals(rows: DataFrame, totals: DataFrame, keys: list[str],
                       hot_rows: int = HOT_GROUP_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
     """Left-join ``totals`` (one row per ``keys`` group, with ``_n`` = rows in
     the group) onto ``rows``, null-safely, salting hot groups. ``_n`` is
-    dropped from the result."""
+    dropped from the result.
+
+    ``totals`` is read three times (hot list, replicated side, salt check); it
+    is checkpointed to the shared folder first so it is computed once.
+    """
+    shared_dir(totals.sparkSession)
+    totals = totals.checkpoint()
     # A deterministic top-k (ties broken by key), so both sides see one list.
     hot = F.broadcast(
         totals.where(F.col("_n") > hot_rows)
@@ -71,7 +79,13 @@ def join_group_totals(rows: DataFrame, totals: DataFrame, keys: list[str],
 
 def pool_totals(df: DataFrame, keys: list[str], counters: list[str]) -> DataFrame:
     """Replace each partial counter column with its sum over the ``keys``
-    group. Null keys form their own group and match null-safely."""
+    group. Null keys form their own group and match null-safely.
+
+    ``df`` feeds both the totals and the join; column pruning would make the
+    two reads different plans (no exchange reuse), so it is checkpointed once.
+    """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
     totals = df.groupBy(*keys).agg(
         *[F.sum(c).cast("long").alias(c) for c in counters], F.count(F.lit(1)).alias("_n"))
     return join_group_totals(df.drop(*counters), totals, keys)
