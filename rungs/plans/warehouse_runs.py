@@ -24,7 +24,7 @@ from rungs.operators.loads import (
     valid_load_ids,
 )
 from rungs.plans import warehouse as wh
-from rungs.session import checked_broadcast, new_run_dir
+from rungs.session import checked_broadcast, new_run_dir, shared_dir
 from rungs.sources import sinks
 from rungs.sources.sinks import append_rows, read_fact, read_if_exists, replace_periods
 from rungs.sources.tables import Tables, latest_load_id
@@ -129,6 +129,9 @@ def replay_requests(load_requests: DataFrame, capability_stage: DataFrame,
     done = read_if_exists(spark, journal_path, JOURNAL)
     pending = outcomes if done is None else outcomes.join(
         done.select("load_id", "requested_at"), ["load_id", "requested_at"], "left_anti")
+    # One row per request, read several times below: computed once.
+    shared_dir(spark)
+    pending = pending.checkpoint()
     applied = pending.where(F.col("outcome") == "applied").select("load_id")
     ids = sorted(r["load_id"] for r in applied.distinct().collect())
     if ids:
