@@ -211,3 +211,18 @@ def replace_period(spark: SparkSession, root: str, target: str | None = None) ->
     target = target or new_run_dir(spark, "warehouse")
     return replace_period_all_loads(t.capability_stage, t.behaviour_stage, t.chapter_dim,
                                     t.capability_dim, target)
+
+
+def append_fact(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append every valid load's capability fact rows, in load order and with
+    their load id, to an append-only table under a fixed column list; returns
+    the table. A period staged by two loads appears twice."""
+    t = Tables(spark, root)
+    target = target or new_run_dir(spark, "warehouse")
+    path = f"{target}/capability_fact_appended"
+    columns = ["load_id", *wh.CAPABILITY_FACT_COLUMNS]
+    fact = wh.capability_fact(StagedLoads(t.capability_stage, t.behaviour_stage),
+                              t.chapter_dim, t.capability_dim)
+    append_rows(fact, path, columns, partition_by=["period"])
+    schema = StructType([StructField("load_id", _L), *CAPABILITY_FACT.fields])
+    return read_fact(spark, path, schema, columns)
