@@ -22,7 +22,7 @@ from rungs.operators.pooling import join_group_totals
 from rungs.session import shared_dir
 
 MAX_ROUNDS = 25
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 def pair_statistics(ratings: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def pair_statistics(ratings: DataFrame) -> DataFrame:
 def _update(pairs: DataFrame, other: DataFrame, other_key: str, own_key: str,
             mu: float, out: str) -> DataFrame:
     """Mean residual per ``own_key`` given the current effects of ``other_key``."""
-    joined = join_group_totals(pairs, other, [other_key])
+    joined = join_group_totals(pairs, other, [other_key], materialized=True)
     resid = F.col("s") - F.col("n") * (F.lit(mu) + F.coalesce(F.col("effect"), F.lit(0.0)))
     return joined.groupBy(own_key).agg(
         (F.sum(resid) / F.sum("n")).alias(out), F.sum("n").alias("_n"))
@@ -59,7 +59,8 @@ def fit_leniency(ratings: DataFrame, max_rounds: int = MAX_ROUNDS,
         ability = _update(pairs, leniency, "rater_id", "person_id", mu, "effect").checkpoint()
         raw = _update(pairs, ability, "person_id", "rater_id", mu, "raw").checkpoint()
         centre = raw.agg(F.sum(F.col("raw") * F.col("_n")) / F.sum("_n")).scalar()
-        fresh = raw.select("rater_id", (F.col("raw") - centre).alias("effect"), "_n")
+        fresh = raw.select("rater_id", (F.col("raw") - centre).alias("effect"), "_n") \
+            .checkpoint()
         moved = fresh.join(leniency.select("rater_id", F.col("effect").alias("_old")),
                            "rater_id").agg(F.max(F.abs(F.col("effect") - F.col("_old")))
                                            .alias("d")).first()["d"]

@@ -35,16 +35,19 @@ def null_safe_join_cond(left: DataFrame, right: DataFrame, pairs: list[tuple[str
 
 
 def join_group_totals(rows: DataFrame, totals: DataFrame, keys: list[str],
-                      hot_rows: int = HOT_GROUP_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+                      hot_rows: int = HOT_GROUP_ROWS, buckets: int = SALT_BUCKETS,
+                      materialized: bool = False) -> DataFrame:
     """Left-join ``totals`` (one row per ``keys`` group, with ``_n`` = rows in
     the group) onto ``rows``, null-safely, salting hot groups. ``_n`` is
     dropped from the result.
 
     ``totals`` is read three times (hot list, replicated side, salt check); it
-    is checkpointed to the shared folder first so it is computed once.
+    is checkpointed to the shared folder first so it is computed once, unless
+    the caller says it already is (``materialized``).
     """
-    shared_dir(totals.sparkSession)
-    totals = totals.checkpoint()
+    if not materialized:
+        shared_dir(totals.sparkSession)
+        totals = totals.checkpoint()
     # A deterministic top-k (ties broken by key), so both sides see one list.
     hot = F.broadcast(
         totals.where(F.col("_n") > hot_rows)
