@@ -2,7 +2,8 @@
 
 The role's catalog has three core (c1-c3) and three complementary (c4-c6)
 capabilities. Each case is one person with one rater unless stated. Expected
-levels are (workbook, warehouse); None means no row or a null level.
+levels are (workbook, warehouse); None means no row or a null level. All
+people, raters and names here are made up for the test.
 """
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
 """Components against union-find, leniency against planted effects, and the
-salted join against a plain join."""
+salted join against a plain join. Ids and ratings are made up for the test."""
 
 from __future__ import annotations
 
