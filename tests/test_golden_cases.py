@@ -129,3 +129,33 @@ def test_labels_of_computed_levels(spark, golden):
     rows = wq.warehouse_domain_levels(spark, golden, load_id=1).collect()
     labels = {(r["domain_level"], r["level_label"]) for r in rows}
     assert (0, "Pre novato") in labels and (5, "Master") in labels
+
+
+def _raised(rows):
+    """Every rating one level higher (capped at 5); nulls stay null."""
+    def up(v):
+        return None if v is None else min(v + 1, 5)
+    out = dict(rows)
+    out["capability_stage"] = [r[:8] + (up(r[8]),) + r[9:] for r in rows["capability_stage"]]
+    out["behaviour_stage"] = [r[:8] + (up(r[8]),) for r in rows["behaviour_stage"]]
+    out["sheet_capabilities"] = [r[:7] + (None if r[7] is None else float(up(int(r[7]))),)
+                                 + r[8:] for r in rows["sheet_capabilities"]]
+    out["sheet_behaviours"] = [r[:7] + (None if r[7] is None else float(up(int(r[7]))),)
+                               + r[8:] for r in rows["sheet_behaviours"]]
+    return out
+
+
+def test_raising_ratings_never_lowers_a_level(spark, golden):
+    raised = write_tables(spark, new_folder("rungs-golden-up-"), _raised(_rows()))
+    queries = [
+        (lambda root: bq.workbook_domain_levels(spark, root), "domain_level"),
+        (lambda root: wq.warehouse_domain_levels(spark, root, load_id=1), "domain_level"),
+        (lambda root: bq.workbook_expertise(spark, root), "level"),
+        (lambda root: wq.warehouse_expertise_fact(spark, root, load_id=1), "level"),
+    ]
+    for run, col in queries:
+        before, after = _levels(run(golden), col), _levels(run(raised), col)
+        for person, levels in before.items():
+            low = min((v for v in levels if v is not None), default=None)
+            if low is not None:
+                assert min(v for v in after[person] if v is not None) >= low, (person, col)
