@@ -159,3 +159,11 @@ def test_raising_ratings_never_lowers_a_level(spark, golden):
             low = min((v for v in levels if v is not None), default=None)
             if low is not None:
                 assert min(v for v in after[person] if v is not None) >= low, (person, col)
+
+
+def test_profile_disagreement_names_the_differing_people(spark, golden):
+    rows = wq.profile_disagreement(spark, golden).collect()
+    got = {r["person_id"]: (r["workbook_level"], r["warehouse_min_level"]) for r in rows}
+    want = {p: (e[0], e[1]) for p, e in EXPECTED.items()
+            if e[0] is not None and e[0] != e[1]}
+    assert got == want
