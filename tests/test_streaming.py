@@ -56,3 +56,18 @@ def test_domain_levels_do_not_depend_on_batches(spark):
         result = jobs.run_domain_levels(staged, t["chapter_dim"], t["capability_dim"],
                                         t["capability_catalog"], work)
     assert_same_bag(result, duck(data_root("sf0.01")), ssql.STREAM_DOMAIN_LEVELS_SQL)
+
+
+def test_request_dispatch_handles_late_rows_across_restarts(spark):
+    src = data_root("sf0.01")
+    root = new_folder("rungs-stream-req-")
+    reqs = read_table(spark, src, "load_requests")
+    # Newest requests arrive first, the oldest ones late, in a second run.
+    late = reqs.where(F.col("requested_at") < "2025-01-01")
+    early = reqs.where(F.col("requested_at") >= "2025-01-01")
+    work = new_folder("rungs-stream-work-")
+    early.coalesce(1).write.parquet(f"{root}/load_requests.parquet")
+    jobs.run_request_dispatch(stream_table(spark, root, "load_requests"), work).collect()
+    late.coalesce(1).write.mode("append").parquet(f"{root}/load_requests.parquet")
+    final = jobs.run_request_dispatch(stream_table(spark, root, "load_requests"), work)
+    assert_same_bag(final, duck(src), ssql.STREAM_REQUEST_DISPATCH_SQL)
