@@ -64,3 +64,15 @@ def test_publish_never_overwrites_and_hides_partial_versions(spark):
     assert visible == {1}
     v3 = {r["version"] for r in br.publish_workbooks(spark, root, out).collect()}
     assert v1 == {1} and v3 == {3}
+
+
+def test_load_run_after_a_stopped_run_leaves_the_same_tables(spark):
+    root = data_root("sf0.01")
+    clean, stopped = new_folder("rungs-wh-"), new_folder("rungs-wh-")
+    wr.warehouse_load_run(spark, root, load_id=3, target=clean).collect()
+    # A run stopped after writing part of the behaviour table: stale rows for the period.
+    partial = wr.fact_table(spark, clean, "behaviour").limit(5).withColumn("level", F.lit(9))
+    partial.drop("period").write.parquet(f"{stopped}/behaviour_fact/period=20240630")
+    wr.warehouse_load_run(spark, root, load_id=3, target=stopped).collect()
+    for name in ("capability", "behaviour", "expertise"):
+        assert _table(spark, stopped, name) == _table(spark, clean, name), name
