@@ -14,6 +14,7 @@ import pytest
 
 from rungs.plans import warehouse_queries as wq
 from rungs.plans import workbook_queries as bq
+from tests.compare import spark_rows
 from tests.conftest import new_folder
 from tests.tables import write_tables
 
@@ -167,3 +168,17 @@ def test_profile_disagreement_names_the_differing_people(spark, golden):
     want = {p: (e[0], e[1]) for p, e in EXPECTED.items()
             if e[0] is not None and e[0] != e[1]}
     assert got == want
+
+
+def test_workbooks_do_not_influence_each_other(spark, golden):
+    rows = _rows()
+    # The same (made-up) people rated again in a second workbook, all at level 5.
+    rows["sheet_capabilities"] = rows["sheet_capabilities"] + [
+        ("wb2.xlsx",) + r[1:7] + (5.0,) + r[8:] for r in rows["sheet_capabilities"]]
+    rows["sheet_behaviours"] = rows["sheet_behaviours"] + [
+        ("wb2.xlsx",) + r[1:7] + (5.0,) + r[8:] for r in rows["sheet_behaviours"]]
+    both = write_tables(spark, new_folder("rungs-golden-two-"), rows)
+    for query in (bq.workbook_domain_levels, bq.workbook_expertise):
+        alone = spark_rows(query(spark, golden))
+        mixed = spark_rows(query(spark, both).where("source = 'wb1.xlsx'"))
+        assert mixed == alone, query.__name__
