@@ -21,3 +21,13 @@ def test_order_and_file_split_do_not_matter(spark):
     for query in (wq.warehouse_backfill_all_loads, bq.workbook_expertise,
                   bq.workbook_capabilities):
         assert spark_rows(query(spark, root)) == spark_rows(query(spark, src)), query.__name__
+
+
+def test_loads_are_scored_alone(spark):
+    """Loads 1 and 7 restage the same period for the same people."""
+    root = data_root("sf0.01")
+    together = wq.warehouse_backfill_all_loads(spark, root)
+    for load in (1, 7):
+        alone = wq.warehouse_expertise_fact(spark, root, load_id=load)
+        part = together.where(F.col("load_id") == load).drop("load_id")
+        assert spark_rows(part) == spark_rows(alone), load
