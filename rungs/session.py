@@ -45,6 +45,33 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders written by ``stored`` in this process and not yet removed.
+_stored_paths: list[str] = []
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    Computes ``df`` exactly once and cuts its lineage: a lost executor later
+    costs only a re-read. ``remove_stored`` deletes these folders once the
+    results built on them have been consumed.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    _stored_paths.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_stored(spark: SparkSession) -> int:
+    """Delete every folder this process wrote with ``stored``; returns how many."""
+    removed = 0
+    while _stored_paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stored_paths.pop())
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        removed += bool(files.delete(path, True))
+    return removed
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
