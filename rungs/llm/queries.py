@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungs.llm import sharding, warc
+from rungs.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from rungs.session import new_run_dir
 from rungs.sources.tables import table_path
 
@@ -29,3 +30,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies; the first of each group is kept."""
+    groups = near_duplicate_groups(table(spark, root, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
