@@ -1,78 +1,65 @@
-"""Connected components of the who-rated-whom graph.
+"""Connected components, and the who-rated-whom graph they are used on.
 
-Every person and rater is a node; a rating links the rated person and the
-rater, direction ignored. Components are found by min-label propagation:
-each node repeatedly takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), which cuts the
-number of rounds from the graph's diameter to roughly its logarithm. Each
-round is a join and an aggregation; the labels are checkpointed every round
-to the shared folder, so lineage stays short and a lost executor only costs
-the current round.
+Components are found by contraction: every node moves to the smallest node
+in its neighbourhood, in an order given by a hash, and links are renamed to
+the nodes' new names. Links inside a component vanish, so the graph shrinks
+by a constant factor a round and the rounds grow with the logarithm of its
+size. Each round's tables are written to the shared folder, so lineage stays
+short and a lost executor only costs the current round.
 
-Hubs -- a placeholder rater linked to a large share of all people -- are
-handled by the salted join of ``rungs.operators.pooling``, and the final
-component sizes are joined back the same way (the giant component is the
-hottest key of all).
+A hub -- a placeholder rater linked to a large share of all people -- is
+reduced before the shuffle where its neighbours are aggregated, and split by
+adaptive execution where links are renamed: no join needs all rows of a key
+in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungs.operators.pooling import join_group_totals
-from rungs.session import shared_dir
+from rungs.session import stored
 
-MAX_ROUNDS = 200
 
-
-def rating_edges(*stages: DataFrame) -> DataFrame:
-    """Distinct undirected person-rater links, both directions, no self-links."""
+def rating_pairs(*stages: DataFrame) -> DataFrame:
+    """Distinct (a, b) of person and rater; a missing side repeats the other."""
     pairs = None
     for stage in stages:
-        p = stage.where(F.col("person_id").isNotNull() & F.col("rater_id").isNotNull()) \
-            .select(F.col("person_id").alias("a"), F.col("rater_id").alias("b"))
+        p = stage.select(F.coalesce("person_id", "rater_id").alias("a"),
+                         F.coalesce("rater_id", "person_id").alias("b"))
         pairs = p if pairs is None else pairs.unionByName(p)
-    undirected = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return undirected.where(F.col("a") != F.col("b")).distinct()
+    return pairs.where(F.col("a").isNotNull()).distinct()
 
 
-def rating_nodes(*stages: DataFrame) -> DataFrame:
-    ids = None
-    for stage in stages:
-        for c in ("person_id", "rater_id"):
-            part = stage.where(F.col(c).isNotNull()).select(F.col(c).alias("node_id"))
-            ids = part if ids is None else ids.unionByName(part)
-    return ids.distinct()
+def _ordered(name: str) -> Column:
+    return F.struct(F.xxhash64(name).alias("h"), F.col(name).alias("id"))
+
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node_id, component): the smallest node of each node's component.
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node_id, component): the smallest node id of each node's component."""
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint()
-    degree = edges.groupBy(F.col("b").alias("node_id")).agg(F.count(F.lit(1)).alias("_n"))
-    labels = nodes.select("node_id", F.col("node_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours (hub nodes salted).
-        with_deg = labels.join(degree, "node_id", "left").select(
-            F.col("node_id").alias("b"), "label", F.coalesce("_n", F.lit(0)).alias("_n"))
-        seen = join_group_totals(edges, with_deg, ["b"]).groupBy("a").agg(
-            F.min("label").alias("nb"))
-        step = labels.join(seen, labels["node_id"] == seen["a"], "left").select(
-            "node_id", F.least("label", F.coalesce("nb", "label")).alias("label"))
-        # Pointer jumping: take the label of the label.
-        hop = step.select(F.col("node_id").alias("_l"), F.col("label").alias("_ll"))
-        jumped = step.join(hop, step["label"] == hop["_l"], "left").select(
-            "node_id", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node_id") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node_id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    ``edges`` has columns ``a`` and ``b``; direction and repeats don't matter,
+    and a node linked to itself alone is a component of its own.
+    """
+    edges = stored(edges.select("a", "b"), "edges")
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node_id")).distinct()
+    labels = nodes.withColumn("label", F.col("node_id"))
+    links = stored(edges.where(F.col("a") != F.col("b")), "links")
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        moves = both.groupBy("a").agg(F.min(_ordered("b")).alias("near")).select(
+            F.col("a").alias("old"), F.least("near", _ordered("a"))["id"].alias("new"))
+        moves = stored(moves, "moves")
+        for side in ("a", "b"):
+            links = links.join(moves, F.col(side) == F.col("old")) \
+                .withColumn(side, F.col("new")).drop("old", "new")
+        links = stored(links.where(F.col("a") != F.col("b")).distinct(), "links")
+        labels = labels.join(moves, F.col("label") == F.col("old"), "left").select(
+            "node_id", F.coalesce("new", "label").alias("label"))
+    labels = stored(labels, "labels")
+    smallest = labels.groupBy("label").agg(F.min("node_id").alias("component"))
+    return labels.join(smallest, "label").select("node_id", "component")
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def rater_network_components(spark: SparkSession, root: str) -> DataFrame:
     staged ratings, each node with its component's smallest id and size."""
     t = Tables(spark, root)
     stages = (t.capability_stage, t.behaviour_stage)
-    comps = graph.connected_components(graph.rating_nodes(*stages), graph.rating_edges(*stages))
+    comps = graph.connected_components(graph.rating_pairs(*stages))
     return graph.with_component_sizes(comps)
 
 

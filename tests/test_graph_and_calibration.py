@@ -45,7 +45,7 @@ def test_components_match_union_find(spark):
     rows += [("P053", "P054", 4), ("P054", "P053", 4)]
     stage = _stage(spark, rows)
     got = {r["node_id"]: (r["component"], r["size"]) for r in graph.with_component_sizes(
-        graph.connected_components(graph.rating_nodes(stage), graph.rating_edges(stage))
+        graph.connected_components(graph.rating_pairs(stage))
     ).collect()}
     nodes = {x for p, r, _ in rows for x in (p, r) if x is not None}
     pairs = [(p, r) for p, r, _ in rows if p is not None and r is not None]
