@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rungs.llm import sharding, warc
+from rungs.llm import chunk_dedup, sharding, warc
+from rungs.llm.decontamination import benchmark_hits
 from rungs.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from rungs.session import new_run_dir
 from rungs.sources.tables import table_path
@@ -36,3 +37,19 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies; the first of each group is kept."""
     groups = near_duplicate_groups(table(spark, root, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold."""
+    found = chunk_dedup.deduplicated(table(spark, root, "documents"))
+    return found.select("doc_id", "n_repeated_words",
+                        (F.col("n_repeated_words") > 0).alias("has_repeats"), "text")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words that stand in benchmark passages, and which items."""
+    hits = benchmark_hits(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return hits.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.encode(F.array_join("items", ","), "UTF-8"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "spans")
