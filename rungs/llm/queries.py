@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from rungs.llm import chunk_dedup, sharding, warc
 from rungs.llm.decontamination import benchmark_hits
+from rungs.llm.licences import known_licences, matched_licences
 from rungs.llm.near_duplicates import near_duplicates as near_duplicate_groups
-from rungs.session import new_run_dir
+from rungs.llm.quality_rules import as_expression, fit_rules, text_statistics
+from rungs.llm.toxicity import with_toxicity
+from rungs.session import new_run_dir, stored
 from rungs.sources.tables import table_path
 
 
@@ -53,3 +56,31 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.encode(F.array_join("items", ","), "UTF-8"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the labels is held out to judge it."""
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
+    scored = with_toxicity(table(spark, root, "documents").select("doc_id", "text"),
+                           table(spark, root, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's statistics and whether it is good enough to keep.
+
+    Very short texts and texts that mostly repeat themselves fail outright;
+    the learned rules judge the others.
+    """
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    counts = stored(text_statistics(table(spark, root, "documents")), "statistics")
+    rules = fit_rules(counts.where(~failed), table(spark, root, "labels"))
+    return counts.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & as_expression(rules)).alias("kept"))
+
+
+def licence_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's canonical digest, and the licences it is or names."""
+    return matched_licences(table(spark, root, "documents"), known_licences(spark))
