@@ -2,24 +2,30 @@
 
 Two copies of a licence differ in case, punctuation, line breaks, the names
 in their copyright lines and a few spellings. All that is normalised away,
-what is left is hashed, and the digest is looked up among those of known
-texts: one hash join tells which documents are a licence, word for word. A
-licence notice is usually one line of a longer document, so each line is
-looked up in the same way.
+the words left are hashed to 128 bits, and the digest is looked up among
+those of known texts: one hash join tells which documents are a licence, word
+for word. A licence notice is usually one line of a longer document, so each
+line is looked up in the same way.
 
 The known texts are a small table that users can extend; their digests come
-from the same expressions. Null and empty texts, and texts of copyright
-lines alone, are no licence.
+from the same code. Null and empty texts, and texts of copyright lines alone,
+have no digest and are no licence. Repeated documents are matched each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungs.llm.licence_texts import NOTICES, TEXTS
+from rungs.llm.texts import LOWER, WORD_BYTES, mix, sequence_hashes, span_hashes, text_slices, word_spans
+from rungs.session import checked_broadcast
 
-#: Spellings that count as equal: each on the left is read as that on the right.
+#: Words that count as equal: each on the left is read as that on the right.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "analogue": "analog",
@@ -28,9 +34,10 @@ SPELLINGS = {
     "authorisation": "authorization",
     "authorised": "authorized",
     "cancelled": "canceled",
-    "copyright holder": "copyright owner",
     "favour": "favor",
-    "fulfil ": "fulfill ",
+    "fulfil": "fulfill",
+    "holder": "owner",
+    "holders": "owners",
     "https": "http",
     "initialise": "initialize",
     "judgement": "judgment",
@@ -38,43 +45,78 @@ SPELLINGS = {
     "labour": "labor",
     "licence": "license",
     "licenced": "licensed",
+    "licences": "licenses",
     "modelled": "modeled",
-    "non commercial": "noncommercial",
     "organisation": "organization",
-    "per cent": "percent",
     "practise": "practice",
     "programme": "program",
     "realise": "realize",
     "recognise": "recognize",
     "signalling": "signaling",
-    "sub license": "sublicense",
+    "sublicence": "sublicense",
     "utilisation": "utilization",
     "whilst": "while",
     "wilful": "willful",
 }
 
-_COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright|\(c\)|©).*$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$"
+_DIGESTS = "id string, is_whole boolean, digest string"
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    ends = np.cumsum([len(w.encode()) for w in words])
+    return span_hashes(data, np.append(0, ends[:-1]), ends)
 
 
-def canonical(text: Column) -> Column:
-    """Words of the text in lower case and one spelling, without copyright lines."""
-    plain = F.regexp_replace(text, _COPYRIGHT_LINE, " ")
-    plain = F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " "))
-    for written, read in SPELLINGS.items():
-        plain = F.replace(plain, F.lit(written), F.lit(read))
-    return plain
+_WRITTEN, _READ = _hashes(list(SPELLINGS)), _hashes(list(SPELLINGS.values()))
+_READ, _WRITTEN = _READ[np.argsort(_WRITTEN)], np.sort(_WRITTEN)
+_COPYRIGHT = _hashes(["copyright", "c", "©"])
 
 
-def digest(text: Column) -> Column:
-    """SHA-256 of the canonical text; null where nothing is left."""
-    plain = canonical(text)
-    return F.when(plain != "", F.sha2(F.encode(plain, "UTF-8"), 256))
+def canonical_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and line of every word that counts; lines are numbered on
+    from text to text.
+
+    A copyright line opens with ``copyright``, ``(c)`` or ``©``, and goes on
+    with another of them or a year.
+    """
+    data = LOWER[data]
+    starts, ends, rows = word_spans(data, bounds, WORD_BYTES)
+    hashes = span_hashes(data, starts, ends)
+    at = np.minimum(np.searchsorted(_WRITTEN, hashes), len(_WRITTEN) - 1)
+    hashes = np.where(_WRITTEN[at] == hashes, _READ[at], hashes)
+    lines = np.cumsum(data == 0x0A)[starts] + rows
+    opens = np.append(True, lines[1:] != lines[:-1])[:len(lines)]
+    sign = np.isin(hashes, _COPYRIGHT)
+    year = (data[starts] >= 0x30) & (data[starts] <= 0x39)
+    goes_on = np.append((sign | year)[1:] & ~opens[1:], False)[:len(lines)]
+    owned = np.repeat((opens & sign & goes_on)[opens], np.diff(np.append(np.flatnonzero(opens), len(lines))))
+    return hashes[~owned], rows[~owned], lines[~owned]
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, data, bounds in text_slices(batch.column(1)):
+            words, rows, lines = canonical_words(data, bounds)
+            for whole, groups in ((True, rows), (False, lines)):
+                starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])[:len(groups)])
+                ends = np.append(starts[1:], len(groups)) if len(starts) else starts
+                both = [sequence_hashes(v, starts, ends) for v in (words, mix(words + np.uint64(1)))]
+                hexes = np.stack(both, axis=1).astype(">u8").tobytes().hex()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(first + rows[starts])), pa.array([whole] * len(starts), pa.bool_()),
+                     pa.array([hexes[i:i + 32] for i in range(0, len(hexes), 32)], pa.string())],
+                    ["id", "is_whole", "digest"])
+
+
+def digests(texts: DataFrame, key: str) -> DataFrame:
+    """(id, is_whole, digest) of each whole text and of each of its lines."""
+    return texts.select(F.col(key).cast("string").alias("id"), "text").mapInArrow(_digests, _DIGESTS)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence, text) of the licences and notices that come with the library."""
-    rows = [(name, text) for name, text in TEXTS] + [(name, text) for name, text in NOTICES]
-    return spark.createDataFrame(rows, "licence string, text string")
+    return spark.createDataFrame([*TEXTS, *NOTICES], "licence string, text string")
 
 
 def matched_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -84,13 +126,13 @@ def matched_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     ``known`` (``licence``, ``text``) may hold a text under several names; the
     first in order counts.
     """
-    known = known.select("licence", digest(F.col("text")).alias("known_digest")) \
-        .where("known_digest is not null").groupBy("known_digest").agg(F.min("licence").alias("licence"))
-    whole = documents.select("doc_id", digest(F.col("text")).alias("digest")) \
-        .join(known, F.col("digest") == F.col("known_digest"), "left").drop("known_digest")
-    lines = documents.select(F.col("doc_id").alias("_doc_id"), F.explode(F.split("text", "\n")).alias("line"))
-    notices = lines.select("_doc_id", digest(F.col("line")).alias("line_digest")) \
-        .join(known, F.col("line_digest") == F.col("known_digest")) \
-        .groupBy("_doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
-    return whole.join(notices, F.col("doc_id") == F.col("_doc_id"), "left").select(
-        "doc_id", "digest", "licence", F.coalesce("notices", F.expr("cast(array() as array<string>)")).alias("notices"))
+    known = checked_broadcast(digests(known, "licence").where("is_whole").groupBy("digest")
+                              .agg(F.min("id").alias("licence")))
+    found = digests(documents, "doc_id").join(known, "digest", "left") \
+        .where("is_whole or licence is not null").groupBy("id").agg(
+            F.max(F.when(F.col("is_whole"), F.col("digest"))).alias("digest"),
+            F.max(F.when(F.col("is_whole"), F.col("licence"))).alias("licence"),
+            F.sort_array(F.collect_set(F.when(~F.col("is_whole"), F.col("licence")))).alias("notices"))
+    none = F.expr("cast(array() as array<string>)")
+    return documents.select("doc_id").join(found, F.col("doc_id").cast("string") == F.col("id"), "left") \
+        .select("doc_id", "digest", "licence", F.coalesce("notices", none).alias("notices"))

@@ -92,10 +92,14 @@ def _power(which: str, n: int) -> np.ndarray:
     return _powers[which][:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, the same wherever the span stands."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * _power("up", len(data)), out=sums[1:])
-    shift = _power("down", len(data) + 1)[starts]
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of ``values``, the same wherever it stands."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", len(values)), out=sums[1:])
+    shift = _power("down", len(values) + 1)[starts]
     return mix((sums[ends] - sums[starts]) * shift + (ends - starts).astype(np.uint64))
 
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span's bytes."""
+    return sequence_hashes(BYTE_VALUES[data], starts, ends)
