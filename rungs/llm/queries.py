@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungs.llm import chunk_dedup, sharding, warc
 from rungs.llm.decontamination import benchmark_hits
 from rungs.llm.licences import known_licences, matched_licences
+from rungs.llm.merge_dropout import with_pieces
 from rungs.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from rungs.llm.quality_rules import as_expression, fit_rules, text_statistics
 from rungs.llm.toxicity import with_toxicity
@@ -84,3 +87,15 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def licence_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every document's canonical digest, and the licences it is or names."""
     return matched_licences(table(spark, root, "documents"), known_licences(spark))
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut into subword pieces, with one merge in ten skipped."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    return with_pieces(documents, piece_model()).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "decodes")
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
