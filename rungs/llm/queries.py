@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rungs.llm import chunk_dedup, sharding, warc
 from rungs.llm.decontamination import benchmark_hits
 from rungs.llm.licences import known_licences, matched_licences
+from rungs.llm.masked_lm import masked_scores
 from rungs.llm.merge_dropout import with_pieces
 from rungs.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from rungs.llm.quality_rules import as_expression, fit_rules, text_statistics
@@ -99,3 +100,8 @@ def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
 def piece_model() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def masked_word_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well every document's words fit between their neighbours."""
+    return masked_scores(table(spark, root, "documents"))
