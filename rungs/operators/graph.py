@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungs.operators.pooling import join_group_totals
-from rungs.session import stored
+from rungs.session import last_stored_kept, stored
 
 
 def rating_pairs(*stages: DataFrame) -> DataFrame:
@@ -42,24 +42,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``a`` and ``b``; direction and repeats don't matter,
     and a node linked to itself alone is a component of its own.
     """
-    edges = stored(edges.select("a", "b"), "edges")
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node_id")).distinct()
-    labels = nodes.withColumn("label", F.col("node_id"))
-    links = stored(edges.where(F.col("a") != F.col("b")), "links")
-    while not links.isEmpty():
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = both.groupBy("a").agg(F.min(_ordered("b")).alias("near")).select(
-            F.col("a").alias("old"), F.least("near", _ordered("a"))["id"].alias("new"))
-        moves = stored(moves, "moves")
-        for side in ("a", "b"):
-            links = links.join(moves, F.col(side) == F.col("old")) \
-                .withColumn(side, F.col("new")).drop("old", "new")
-        links = stored(links.where(F.col("a") != F.col("b")).distinct(), "links")
-        labels = labels.join(moves, F.col("label") == F.col("old"), "left").select(
-            "node_id", F.coalesce("new", "label").alias("label"))
-    labels = stored(labels, "labels")
-    smallest = labels.groupBy("label").agg(F.min("node_id").alias("component"))
-    return labels.join(smallest, "label").select("node_id", "component")
+    with last_stored_kept(edges.sparkSession):
+        edges = stored(edges.select("a", "b"), "edges")
+        nodes = edges.select(F.explode(F.array("a", "b")).alias("node_id")).distinct()
+        labels = nodes.withColumn("label", F.col("node_id"))
+        links = stored(edges.where(F.col("a") != F.col("b")), "links")
+        while not links.isEmpty():
+            both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            moves = both.groupBy("a").agg(F.min(_ordered("b")).alias("near")).select(
+                F.col("a").alias("old"), F.least("near", _ordered("a"))["id"].alias("new"))
+            moves = stored(moves, "moves")
+            for side in ("a", "b"):
+                links = links.join(moves, F.col(side) == F.col("old")) \
+                    .withColumn(side, F.col("new")).drop("old", "new")
+            links = stored(links.where(F.col("a") != F.col("b")).distinct(), "links")
+            labels = labels.join(moves, F.col("label") == F.col("old"), "left").select(
+                "node_id", F.coalesce("new", "label").alias("label"))
+        labels = stored(labels, "labels")
+        smallest = labels.groupBy("label").agg(F.min("node_id").alias("component"))
+        return stored(labels.join(smallest, "label").select("node_id", "component"), "components")
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,14 +64,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def remove_stored(spark: SparkSession) -> int:
-    """Delete every folder this process wrote with ``stored``; returns how many."""
-    removed = 0
-    while _stored_paths:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_stored_paths.pop())
-        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        removed += bool(files.delete(path, True))
-    return removed
+def remove_stored(spark: SparkSession, first: int = 0, keep_last: bool = False) -> None:
+    """Delete the folders that this process wrote with ``stored``, from the
+    ``first`` one on."""
+    kept = _stored_paths[-1:] if keep_last and len(_stored_paths) > first else []
+    for name in _stored_paths[first:len(_stored_paths) - len(kept)]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _stored_paths[first:] = kept
+
+
+@contextmanager
+def last_stored_kept(spark: SparkSession) -> Iterator[None]:
+    """Of all tables stored inside, only the last -- the result -- outlives the
+    block; none does if it fails."""
+    first, done = len(_stored_paths), False
+    try:
+        yield
+        done = True
+    finally:
+        remove_stored(spark, first, keep_last=done)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
