@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from rungs.llm.texts import LOWER, NOT_SPACE, mix, span_hashes, text_slices, word_spans
 from rungs.operators.graph import connected_components
-from rungs.session import stored
+from rungs.session import last_stored_kept, stored
 
 SIMILARITY = 0.8
 TOKENS = 64          # minwise tokens of a sketch
@@ -222,21 +222,22 @@ def confirmed(pairs: DataFrame, documents: DataFrame, similarity: float) -> Data
     Sets are only built for documents in pairs. A bit map of fixed largest
     size tells which: a document outside it is surely in no pair.
     """
-    pairs = stored(pairs, "proposed")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    slots = min(MAX_FILTER_SLOTS, 1 << max(10, (8 * pairs.count()).bit_length()))
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
-    bits = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("word")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
-    wanted = np.zeros(slots // 32, np.uint32)
-    wanted[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    sets = documents.select("doc_id", "text", slot.alias("slot")) \
-        .mapInArrow(_sets(wanted), "doc_id long, shingles array<long>")
-    sets = stored(sets, "sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b") \
-        .where(both >= similarity * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
+    with last_stored_kept(documents.sparkSession):
+        pairs = stored(pairs, "proposed")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        slots = min(MAX_FILTER_SLOTS, 1 << max(10, (8 * pairs.count()).bit_length()))
+        slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+        bits = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("word")) \
+            .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
+        wanted = np.zeros(slots // 32, np.uint32)
+        wanted[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+        sets = documents.select("doc_id", "text", slot.alias("slot")) \
+            .mapInArrow(_sets(wanted), "doc_id long, shingles array<long>")
+        sets = stored(sets, "sets")
+        side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+        both = F.size(F.array_intersect("set_a", "set_b"))
+        similar = both >= similarity * (F.size("set_a") + F.size("set_b") - both)
+        return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b"), "links")
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
@@ -246,23 +247,23 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     ``component_id`` is the smallest ``doc_id`` that links lead to.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = stored(documents.mapInArrow(
-        _sketches, "doc_id long, n_shingles long, key_a long, key_b long, sketch binary"), "sketches")
-    keys = ["n_shingles", "key_a", "key_b"]
-    classes = stored(sketches.where("n_shingles > 0").groupBy(*keys)
-                     .agg(F.min("doc_id").alias("first_id")), "classes")
-    distinct = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id") \
-        .select("doc_id", F.col("doc_id").alias("label"), "sketch")
-
-    links = stored(confirmed(likely_pairs(distinct, min(trees, FIRST_TREES), False),
-                             documents, similarity), "links")
-    groups = connected_components(links)
-    labelled = distinct.join(groups, distinct["doc_id"] == groups["node_id"], "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch")
-    rest = confirmed(likely_pairs(labelled, trees, True), documents, similarity)
-    groups = connected_components(links.unionByName(rest))
-
-    classes = classes.join(groups, F.col("first_id") == F.col("node_id"), "left").select(
-        *keys, F.coalesce("component", "first_id").alias("component_id"))
-    return sketches.join(classes, keys, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    with last_stored_kept(documents.sparkSession):
+        sketches = stored(documents.mapInArrow(
+            _sketches, "doc_id long, n_shingles long, key_a long, key_b long, sketch binary"), "sketches")
+        keys = ["n_shingles", "key_a", "key_b"]
+        classes = stored(sketches.where("n_shingles > 0").groupBy(*keys)
+                         .agg(F.min("doc_id").alias("first_id")), "classes")
+        distinct = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id") \
+            .select("doc_id", F.col("doc_id").alias("label"), "sketch")
+
+        links = confirmed(likely_pairs(distinct, min(trees, FIRST_TREES), False), documents, similarity)
+        groups = connected_components(links)
+        labelled = distinct.join(groups, distinct["doc_id"] == groups["node_id"], "left").select(
+            "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch")
+        rest = confirmed(likely_pairs(labelled, trees, True), documents, similarity)
+        groups = connected_components(links.unionByName(rest))
+
+        classes = classes.join(groups, F.col("first_id") == F.col("node_id"), "left").select(
+            *keys, F.coalesce("component", "first_id").alias("component_id"))
+        return stored(sketches.join(classes, keys, "left").select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "groups")
