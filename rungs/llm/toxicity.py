@@ -29,10 +29,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from rungs.llm.texts import LOWER, NOT_SPACE, WORD_BYTES, span_hashes, text_slices, word_spans
 
 #: Labelled documents that the regression is fitted on, at most.
-MAX_LABELLED = 30_000
+MAX_LABELLED = 15_000
 
 #: Words that the regression weighs, and documents a word must occur in.
-MAX_WORDS = 1_000
+MAX_WORDS = 500
 MIN_DOCUMENTS = 5
 
 #: Letters that digits and signs are written for.
