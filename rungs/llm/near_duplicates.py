@@ -40,8 +40,8 @@ TREES = 12
 FIRST_TREES = 3      # connect most groups before the other trees look for the rest
 LEVELS = 6
 SMALL_NODE = 64
-#: Equal tokens from which a pair is confirmed: 3 deviations below 0.8 * 64.
-LIKELY = 41
+#: Equal tokens from which a pair is confirmed: 4 deviations below 0.8 * 64.
+LIKELY = 38
 #: Slots of the filter that spares sets nobody asks for; a full one spares none.
 MAX_FILTER_SLOTS = 1 << 26
 
