@@ -12,9 +12,10 @@ with a chance below one in a thousand.
 
 Sorting all documents by their path lays out a whole tree, so one range
 shuffle serves every level and splits crowded nodes evenly. A node that no
-choice can split -- a large group of near copies -- is compared in blocks,
-and all its members also with its most central document. What the sketches
-propose is confirmed on full sets. Pairs already connected are not proposed
+choice can split -- a large group of near copies -- is compared in blocks.
+All members of a node that is still crowded after three choices are also
+compared with its most central document: copies of one original may be alike
+only through it. What the sketches propose is confirmed on full sets. Pairs already connected are not proposed
 again, so no group is written out as all its pairs.
 
 Null and empty texts have no set and link with nothing. A text of one word
@@ -40,6 +41,7 @@ TREES = 12
 FIRST_TREES = 3      # connect most groups before the other trees look for the rest
 LEVELS = 6
 SMALL_NODE = 64
+HUB_LEVEL = 3        # where crowded nodes get a central document
 #: Equal tokens from which a pair is confirmed: 4 deviations below 0.8 * 64.
 LIKELY = 38
 #: Slots of the filter that spares sets nobody asks for; a full one spares none.
@@ -117,9 +119,9 @@ def _branches(trees: int) -> Callable:
     return paths
 
 
-def small_nodes(path: np.ndarray, limit: int = SMALL_NODE) -> tuple[np.ndarray, np.ndarray]:
-    """First row of each small node of paths in sorted order, and whether no
-    choice could split the node, which is then cut into blocks."""
+def small_nodes(path: np.ndarray, limit: int = SMALL_NODE) -> np.ndarray:
+    """First row of each small node of paths in sorted order. A node that no
+    choice could split is cut into blocks."""
     n = len(path)
     same = np.ones(n, dtype=bool)
     open_rows = np.ones(n, dtype=bool)
@@ -135,7 +137,7 @@ def small_nodes(path: np.ndarray, limit: int = SMALL_NODE) -> tuple[np.ndarray,
             open_rows[np.repeat(small, sizes)] = False
     left = np.arange(n) - np.repeat(begins, np.diff(np.append(begins, n)))
     first |= open_rows & (left % limit == 0)
-    return np.flatnonzero(first), open_rows[first]
+    return np.flatnonzero(first)
 
 
 def _compare(all_pairs: bool) -> Callable:
@@ -148,7 +150,7 @@ def _compare(all_pairs: bool) -> Callable:
             path = _matrix(batch.column(0), LEVELS * 2 + 2).view(np.uint16)
             ids, labels = (batch.column(k).to_numpy() for k in (1, 2))
             tokens = _matrix(batch.column(3), TOKENS * 2).view(np.uint16)
-            firsts, cut = small_nodes(path)
+            firsts = small_nodes(path)
             sizes = np.diff(np.append(firsts, len(ids)))
             ahead = np.repeat(firsts + sizes, sizes) - np.arange(len(ids)) - 1
             best, partner = np.zeros(len(ids), int), np.zeros(len(ids), int)
@@ -158,12 +160,13 @@ def _compare(all_pairs: bool) -> Callable:
                 i = np.flatnonzero(ahead >= step)
                 if not len(i):
                     break
-                i = i[labels[i] != labels[i + step]]
                 equal = np.count_nonzero(tokens[i] == tokens[i + step], axis=1)
                 likely = equal >= LIKELY
                 i, equal = i[likely], equal[likely]
                 total[i] += equal
                 total[i + step] += equal
+                apart = labels[i] != labels[i + step]
+                i, equal = i[apart], equal[apart]
                 if all_pairs:
                     found.append(np.stack([ids[i], ids[i + step]]))
                 better = equal > best[i + step]
@@ -172,10 +175,13 @@ def _compare(all_pairs: bool) -> Callable:
             found.append(np.stack([ids[i], ids[partner[i]]]))
             found = np.concatenate(found, axis=1)
             yield _pair_batch(found[0], found[1], np.zeros(len(found[0]), np.int64), b"")
-            for a, size in zip(firsts[cut], sizes[cut], strict=True):
+            upper = path[:, :HUB_LEVEL + 1]
+            firsts = np.flatnonzero(np.append(True, (upper[1:] != upper[:-1]).any(axis=1)))
+            sizes = np.diff(np.append(firsts, len(ids)))
+            for a, size in zip(firsts[sizes > SMALL_NODE], sizes[sizes > SMALL_NODE], strict=True):
                 hub = a + int(np.argmax(total[a:a + size]))
                 yield _pair_batch(ids[a:a + size], np.full(size, ids[hub]),
-                                  np.full(size, total[hub]), path[a].tobytes())
+                                  np.full(size, total[hub]), upper[a].tobytes())
     return pairs
 
 
@@ -193,9 +199,9 @@ def likely_pairs(sketches: DataFrame, trees: int, all_pairs: bool) -> DataFrame:
     ordered = ordered.repartitionByRange("path", "_spread").sortWithinPartitions("path", "_spread")
     found = stored(ordered.drop("_spread").mapInArrow(
         _compare(all_pairs), "a long, b long, weight long, node binary"), "pairs")
-    in_large = found.where(F.length("node") > 0)
-    hubs = in_large.groupBy("node").agg(F.max(F.struct("weight", "b")).alias("hub"))
-    central = in_large.join(hubs, "node").select("a", F.col("hub.b").alias("b"))
+    crowded = found.where(F.length("node") > 0)
+    hubs = crowded.groupBy("node").agg(F.max(F.struct("weight", "b")).alias("hub"))
+    central = crowded.join(hubs, "node").select("a", F.col("hub.b").alias("b"))
     pairs = found.select("a", "b").unionByName(central)
     return pairs.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
