@@ -1,16 +1,16 @@
 """Rater leniency estimated jointly with person ability.
 
-Model: ``level = mu + ability[person] + leniency[rater] + noise``, fitted by
-least squares with alternating updates (each ability is the mean residual of
-its person's ratings given the current leniencies, and vice versa), with
-leniencies centred to a rating-weighted mean of zero. A positive leniency
-means the rater rates higher than the same people's other raters.
+Model: ``level = ability[person] + leniency[rater] + noise``, fitted by least
+squares. A positive leniency means the rater rates higher than the same
+people's other raters. Leniencies are only comparable among raters linked by
+shared people, so each connected group is centred on its own (rating-weighted
+mean of zero) and named in the result.
 
 The fit never touches raw rows after the first step: ratings are reduced to
-sufficient statistics per (person, rater) pair -- the sum and count of
-levels -- which are checkpointed once. Each round is two joins of the pairs
-with the current estimates (salted for hub raters and people) and two
-aggregations; estimates are checkpointed every round.
+the sum and count of levels per (person, rater). With the abilities
+eliminated, the leniencies solve one linear system, and conjugate gradients
+settle it in a few dozen rounds, each two joins and two aggregations of the
+pair statistics. A fit that does not settle is an error, never a result.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungs.operators.pooling import join_group_totals
-from rungs.session import shared_dir
+from rungs.operators.graph import connected_components
+from rungs.session import last_stored_kept, stored
 
-MAX_ROUNDS = 25
-TOLERANCE = 1e-3
+MAX_ROUNDS = 1_000
+
+#: Largest mean residual of a rater's ratings, in levels, that counts as settled.
+TOLERANCE = 1e-6
 
 
 def pair_statistics(ratings: DataFrame) -> DataFrame:
@@ -33,42 +35,53 @@ def pair_statistics(ratings: DataFrame) -> DataFrame:
         F.sum("level").cast("double").alias("s"), F.count(F.lit(1)).alias("n"))
 
 
-def _update(pairs: DataFrame, other: DataFrame, other_key: str, own_key: str,
-            mu: float, out: str) -> DataFrame:
-    """Mean residual per ``own_key`` given the current effects of ``other_key``."""
-    joined = join_group_totals(pairs, other, [other_key], materialized=True)
-    resid = F.col("s") - F.col("n") * (F.lit(mu) + F.coalesce(F.col("effect"), F.lit(0.0)))
-    return joined.groupBy(own_key).agg(
-        (F.sum(resid) / F.sum("n")).alias(out), F.sum("n").alias("_n"))
+def _explained(pairs: DataFrame, value: str, total: str) -> DataFrame:
+    """Per rater, ``total``: the part of its pairs' ``value`` that the persons' means explain."""
+    means = pairs.groupBy("person_id").agg((F.sum(value) / F.sum("n")).alias("_mean"))
+    return pairs.join(means, "person_id").groupBy("rater_id").agg(
+        F.sum(F.col("n") * F.col("_mean")).alias(total))
+
+
+def _solve(pairs: DataFrame, max_rounds: int, tolerance: float) -> DataFrame:
+    """(rater_id, d, x): ratings and leniency up to a constant per group."""
+    raters = pairs.groupBy("rater_id").agg(F.sum("n").cast("double").alias("d"), F.sum("s").alias("_s"))
+    start = raters.join(_explained(pairs, "s", "_e"), "rater_id").select(
+        "rater_id", "d", F.lit(0.0).alias("x"), (F.col("_s") - F.col("_e")).alias("r"))
+    state = stored(start.withColumn("p", F.col("r") / F.col("d")), "leniency")
+    size = lambda df: df.agg(F.sum(F.col("r") * F.col("r") / F.col("d")).alias("size"),
+                             F.max(F.abs(F.col("r") / F.col("d"))).alias("worst")).first()
+    now = size(state)
+    for _ in range(max_rounds):
+        if now["worst"] is None or now["worst"] < tolerance:
+            return state.select("rater_id", "d", "x")
+        moved = pairs.join(state.select("rater_id", "p"), "rater_id").withColumn("_np", F.col("n") * F.col("p"))
+        step = stored(state.join(_explained(moved, "_np", "_w"), "rater_id").withColumn(
+            "q", F.col("d") * F.col("p") - F.col("_w")).drop("_w"), "leniency")
+        length = now["size"] / step.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        state = step.select("rater_id", "d", (F.col("x") + length * F.col("p")).alias("x"),
+                            (F.col("r") - length * F.col("q")).alias("r"), "p")
+        after = size(state)
+        state = state.withColumn("p", F.col("r") / F.col("d") + F.lit(after["size"] / now["size"]) * F.col("p"))
+        now = after
+    raise RuntimeError(f"leniencies did not settle within {max_rounds} rounds")
 
 
 def fit_leniency(ratings: DataFrame, max_rounds: int = MAX_ROUNDS,
                  tolerance: float = TOLERANCE) -> DataFrame:
-    """Per rater: ratings, persons, raw mean level and estimated leniency."""
-    shared_dir(ratings.sparkSession)
-    pairs = pair_statistics(ratings).checkpoint()
-    totals = pairs.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
-    if not totals["n"]:
-        return ratings.sparkSession.createDataFrame(
-            [], "rater_id string, ratings long, persons long, mean_level double, "
-                "leniency double")
-    mu = totals["s"] / totals["n"]
-    leniency = pairs.groupBy("rater_id").agg(
-        F.lit(0.0).alias("effect"), F.sum("n").alias("_n")).checkpoint()
-    for _ in range(max_rounds):
-        ability = _update(pairs, leniency, "rater_id", "person_id", mu, "effect").checkpoint()
-        raw = _update(pairs, ability, "person_id", "rater_id", mu, "raw").checkpoint()
-        centre = raw.agg(F.sum(F.col("raw") * F.col("_n")) / F.sum("_n")).scalar()
-        fresh = raw.select("rater_id", (F.col("raw") - centre).alias("effect"), "_n") \
-            .checkpoint()
-        moved = fresh.join(leniency.select("rater_id", F.col("effect").alias("_old")),
-                           "rater_id").agg(F.max(F.abs(F.col("effect") - F.col("_old")))
-                                           .alias("d")).first()["d"]
-        leniency = fresh
-        if moved is None or moved < tolerance:
-            break
-    per_rater = pairs.groupBy("rater_id").agg(
-        F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("persons"),
-        (F.sum("s") / F.sum("n")).alias("mean_level"))
-    return per_rater.join(leniency.select("rater_id", F.col("effect").alias("leniency")),
-                          "rater_id")
+    """Per rater: ratings, persons, raw mean level, estimated leniency, and the
+    smallest rater id of the group in which leniencies are comparable."""
+    with last_stored_kept(ratings.sparkSession):
+        pairs = stored(pair_statistics(ratings), "rating-pairs")
+        solved = _solve(pairs, max_rounds, tolerance)
+        # Persons and raters are different nodes, even where one is both.
+        links = pairs.select(F.concat(F.lit("r"), "rater_id").alias("a"), F.concat(F.lit("s"), "person_id").alias("b"))
+        groups = connected_components(links).where(F.col("node_id").startswith("r")).select(
+            F.expr("substring(node_id, 2)").alias("rater_id"), F.expr("substring(component, 2)").alias("rater_group"))
+        solved = solved.join(groups, "rater_id")
+        centres = solved.groupBy("rater_group").agg((F.sum(F.col("d") * F.col("x")) / F.sum("d")).alias("_centre"))
+        per_rater = pairs.groupBy("rater_id").agg(
+            F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("persons"),
+            (F.sum("s") / F.sum("n")).alias("mean_level"))
+        return stored(per_rater.join(solved.join(centres, "rater_group"), "rater_id").select(
+            "rater_id", "ratings", "persons", "mean_level",
+            (F.col("x") - F.col("_centre")).alias("leniency"), "rater_group"), "leniencies")

@@ -8,12 +8,10 @@ map-side, so a person with millions of ratings is collapsed before the
 shuffle), the partials are summed per group, and the totals are joined back.
 
 Joining totals back to rows would still send every row of a hot group (a
-placeholder person can hold a large share of all ratings) to one task. The
-largest groups above ``HOT_GROUP_ROWS`` rows -- at most ``MAX_HOT_GROUPS``
-of them, chosen deterministically by size and then key -- are salted: their
-rows are spread over ``SALT_BUCKETS`` buckets and their single total row is
-replicated to each. The hot-key list is therefore a broadcast of proven
-size; a group left off it is still joined correctly, only unsalted.
+placeholder person can hold a large share of all ratings) to one task. Every
+group above ``HOT_GROUP_ROWS`` rows is therefore salted: its rows are spread
+over ``SALT_BUCKETS`` buckets by a hash of the row, the same in a retried
+task, and its single total row is replicated to each.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from pyspark.sql import functions as F
 from rungs.session import shared_dir
 
 HOT_GROUP_ROWS = 100_000
-MAX_HOT_GROUPS = 100
 SALT_BUCKETS = 32
 
 
@@ -48,20 +45,14 @@ def join_group_totals(rows: DataFrame, totals: DataFrame, keys: list[str],
     if not materialized:
         shared_dir(totals.sparkSession)
         totals = totals.checkpoint()
-    # A deterministic top-k (ties broken by key), so both sides see one list.
-    hot = F.broadcast(
-        totals.where(F.col("_n") > hot_rows)
-        .orderBy(F.col("_n").desc(), *[F.col(k).asc_nulls_first() for k in keys])
-        .limit(MAX_HOT_GROUPS)
-        .select(*[F.col(k).alias(f"_h_{k}") for k in keys])
+    hot = totals.where(F.col("_n") > hot_rows).select(*[F.col(k).alias(f"_h_{k}") for k in keys]) \
         .withColumn("_hot", F.lit(True))
-    )
     pairs = [(k, f"_h_{k}") for k in keys]
     flagged = rows.join(hot, null_safe_join_cond(rows, hot, pairs), "left").drop(
         *[f"_h_{k}" for k in keys])
     salted_rows = flagged.withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.floor(F.rand(17) * buckets).cast("int")).otherwise(F.lit(0)),
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)).cast("int")).otherwise(F.lit(0)),
     ).drop("_hot")
 
     t = totals.join(hot, null_safe_join_cond(totals, hot, pairs), "left").drop(

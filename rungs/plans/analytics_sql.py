@@ -3,7 +3,6 @@
 from rungs.plans.warehouse_sql import (
     CURRENT_CATALOG_CTE,
     VALID_LOADS_CTE,
-    WAREHOUSE_REPLAY_REQUESTS_SQL,
 )
 
 DEFINING_CTE = VALID_LOADS_CTE + """,
@@ -55,7 +54,7 @@ UNRATED_REQUIRED_CAPABILITIES_SQL = "WITH " + CURRENT_CATALOG_CTE + """,
 p AS (SELECT DISTINCT load_id, person_id, chapter, role FROM capability_stage
       WHERE load_id IS NOT NULL AND person_id IS NOT NULL AND chapter IS NOT NULL
         AND role IS NOT NULL),
-req AS (SELECT chapter, role, capability, min(category) AS category FROM tc
+req AS (SELECT chapter, role, capability, min(category) AS category FROM now
         WHERE capability IS NOT NULL GROUP BY chapter, role, capability)
 SELECT p.load_id, p.person_id, p.chapter, p.role, req.capability, req.category
 FROM p JOIN req ON p.chapter = req.chapter AND p.role = req.role
@@ -109,25 +108,6 @@ SELECT * FROM (
     END AS reason
   FROM capability_stage) WHERE reason IS NOT NULL"""
 
-LEVEL_DISTRIBUTION_SQL = """
-SELECT period, chapter_key, level, count(DISTINCT person_id) AS persons, count(*) AS identities
-FROM (""" + WAREHOUSE_REPLAY_REQUESTS_SQL + """) GROUP BY period, chapter_key, level"""
-
-LEVEL_TRANSITIONS_SQL = """
-WITH e AS (""" + WAREHOUSE_REPLAY_REQUESTS_SQL + """),
-p AS (SELECT person_id, period, max(level) AS level FROM e WHERE person_id IS NOT NULL
-      GROUP BY person_id, period)
-SELECT a.person_id, a.period, a.level,
-       (SELECT max(b.period) FROM p b WHERE b.person_id = a.person_id AND b.period < a.period)
-         AS prev_period,
-       (SELECT c.level FROM p c WHERE c.person_id = a.person_id AND c.period =
-          (SELECT max(b.period) FROM p b WHERE b.person_id = a.person_id AND b.period < a.period))
-         AS prev_level,
-       a.level - (SELECT c.level FROM p c WHERE c.person_id = a.person_id AND c.period =
-          (SELECT max(b.period) FROM p b WHERE b.person_id = a.person_id AND b.period < a.period))
-         AS change
-FROM p a"""
-
 APPROX_TOP_RATERS_SQL = """
 SELECT period, rater_id, share FROM (
   SELECT period, rater_id,

@@ -9,24 +9,26 @@ probed row by row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fixed prefix of published result files.
-RESULT_PREFIX = "Resultados_Expertise"
+from rungs.settings import setting
+
 # The three results published per workbook.
 RESULT_NAMES = ["f_resultado_capacidad", "f_resultado_comportamiento", "f_resultado_expertise"]
 
 
-def result_file_name(version: F.Column, source: F.Column) -> F.Column:
-    return F.concat(F.lit(RESULT_PREFIX + "_"), version.cast("string"), F.lit("_"), source,
+def result_file_name(version: F.Column, source: F.Column, prefix: str | None = None) -> F.Column:
+    return F.concat(F.lit((prefix or setting("result_file_prefix")) + "_"), version.cast("string"), F.lit("_"), source,
                     F.lit(".xlsx"))
 
 
-def used_versions(listing: DataFrame) -> DataFrame:
+def used_versions(listing: DataFrame, prefix: str | None = None) -> DataFrame:
     """(source, version) of every listed result file, exact and case-sensitive;
     the number must be plain decimal (no sign, no leading zero)."""
-    pattern = "^" + RESULT_PREFIX + r"_([1-9][0-9]{0,8})_(.+)\.xlsx$"
+    pattern = "^" + re.escape(prefix or setting("result_file_prefix")) + r"_([1-9][0-9]{0,8})_(.+)\.xlsx$"
     parsed = listing.select(
         F.regexp_extract("file_name", pattern, 2).alias("source"),
         F.regexp_extract("file_name", pattern, 1).alias("_n"),
@@ -34,9 +36,9 @@ def used_versions(listing: DataFrame) -> DataFrame:
     return parsed.select("source", F.col("_n").cast("int").alias("version")).distinct()
 
 
-def next_versions(sources: DataFrame, listing: DataFrame) -> DataFrame:
+def next_versions(sources: DataFrame, listing: DataFrame, prefix: str | None = None) -> DataFrame:
     """Per distinct source: the first unused version and its file name."""
-    used = used_versions(listing)
+    used = used_versions(listing, prefix)
     srcs = sources.select("source").distinct()
     candidates = srcs.withColumn("version", F.lit(1)).unionByName(
         used.select("source", (F.col("version") + 1).alias("version"))
@@ -45,5 +47,5 @@ def next_versions(sources: DataFrame, listing: DataFrame) -> DataFrame:
     chosen = free.groupBy("source").agg(F.min("version").alias("version"))
     return srcs.join(chosen, "source", "left").select(
         "source", F.col("version").cast("int").alias("version"),
-        result_file_name(F.col("version"), F.col("source")).alias("file_name"),
+        result_file_name(F.col("version"), F.col("source"), prefix).alias("file_name"),
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from rungs.operators.loads import (
     StagedLoads,
@@ -22,6 +22,7 @@ from rungs.operators.loads import (
     latest_load_per_period,
     load_validation,
     valid_load_ids,
+    valid_loads,
 )
 from rungs.plans import warehouse as wh
 from rungs.session import checked_broadcast, new_run_dir, shared_dir
@@ -47,10 +48,13 @@ EXPERTISE_FACT = StructType([
     StructField("level_label", _S), StructField("period", _I),
 ])
 JOURNAL = StructType([
-    StructField("load_id", _L), StructField("requested_at", StringType()),
+    StructField("load_id", _L), StructField("requested_at", TimestampType()),
     StructField("outcome", _S), StructField("period", _I),
 ])
 
+#: Periods whose three tables are written before their requests count as finished.
+PERIODS_PER_BATCH = 12
+
 TABLE_NAMES = {"capability": "capability_fact", "behaviour": "behaviour_fact",
                "expertise": "expertise_fact"}
 COLUMNS = {"capability": wh.CAPABILITY_FACT_COLUMNS, "behaviour": wh.BEHAVIOUR_FACT_COLUMNS,
@@ -113,16 +117,18 @@ def request_outcomes(load_requests: DataFrame, capability_stage: DataFrame,
               F.lit("applied"))
         .otherwise(F.lit("superseded"))
     )
-    return out.select("load_id", F.col("requested_at").cast("string").alias("requested_at"),
+    return out.select("load_id", "requested_at",
                       outcome.alias("outcome"), "period")
 
 
 def replay_requests(load_requests: DataFrame, capability_stage: DataFrame,
                     behaviour_stage: DataFrame, chapter_dim: DataFrame,
                     capability_dim: DataFrame, behaviour_dim: DataFrame, catalog: DataFrame,
-                    target: str) -> DataFrame:
+                    target: str, periods_per_batch: int = PERIODS_PER_BATCH) -> DataFrame:
     """Apply every expertise request in request order to the fact tables under
-    ``target``; returns the expertise fact table afterwards."""
+    ``target``; returns the expertise fact table afterwards. Periods are
+    replaced in batches, each recorded in the journal once its three tables
+    are written."""
     spark = capability_stage.sparkSession
     journal_path = f"{target}/request_journal"
     outcomes = request_outcomes(load_requests, capability_stage, behaviour_stage)
@@ -132,30 +138,33 @@ def replay_requests(load_requests: DataFrame, capability_stage: DataFrame,
     # One row per request, read several times below: computed once.
     shared_dir(spark)
     pending = pending.checkpoint()
-    applied = pending.where(F.col("outcome") == "applied").select("load_id")
-    ids = sorted(r["load_id"] for r in applied.distinct().collect())
-    if ids:
-        sel = F.col("load_id").isin(ids)
+    # One row per period, in request order.
+    applied = pending.where(F.col("outcome") == "applied").select("period", "load_id", "requested_at") \
+        .distinct().orderBy("requested_at", "load_id").collect()
+    journal = ["load_id", "requested_at", "outcome", "period"]
+    for first in range(0, len(applied), periods_per_batch):
+        batch = applied[first:first + periods_per_batch]
+        periods = [r["period"] for r in batch]
+        sel = F.col("load_id").isin([r["load_id"] for r in batch])
         staged = StagedLoads(capability_stage.where(sel), behaviour_stage.where(sel))
-        periods = [r["period"] for r in pending.where(F.col("outcome") == "applied")
-                   .select("period").distinct().collect()]
-        in_runs = F.col("period").isin(periods)
+        staged_periods = spark.createDataFrame([(r["period"], r["load_id"]) for r in batch],
+                                               "period int, load_id long")
 
-        def write(name: str, df: DataFrame) -> DataFrame:
-            replace_periods(df.select(*COLUMNS[name]), f"{target}/{TABLE_NAMES[name]}")
-            back = fact_table(spark, target, name).where(in_runs)
+        def write(name: str, df: DataFrame, periods=periods, loads=staged_periods) -> DataFrame:
+            replace_periods(df.select(*COLUMNS[name]), f"{target}/{TABLE_NAMES[name]}", periods)
+            back = fact_table(spark, target, name).where(F.col("period").isin(periods))
             # Each replayed period holds exactly one load: put its id back.
-            return back.join(checked_broadcast(staged_periods), "period")
+            return back.join(F.broadcast(loads), "period")
 
-        staged_periods = pending.where(F.col("outcome") == "applied").select(
-            "period", "load_id").distinct()
         written = write("capability", wh.capability_fact(staged, chapter_dim, capability_dim))
         domain = wh.domain_levels_from_fact(written, chapter_dim, capability_dim, catalog)
         written = write("behaviour", wh.behaviour_fact(staged, chapter_dim, capability_dim,
                                                        behaviour_dim, catalog, domain))
         write("expertise", wh.expertise_levels(written))
-    finished = pending.select("load_id", "requested_at", "outcome", "period")
-    append_rows(finished, journal_path, ["load_id", "requested_at", "outcome", "period"])
+        # The batch's requests are finished only now: a stopped run resumes here.
+        append_rows(pending.where(F.col("period").isin(periods) & F.col("outcome").isin("applied", "superseded")),
+                    journal_path, journal)
+    append_rows(pending.where(~F.col("outcome").isin("applied", "superseded")), journal_path, journal)
     return fact_table(spark, target, "expertise")
 
 
@@ -173,7 +182,9 @@ def replace_period_all_loads(capability_stage: DataFrame, behaviour_stage: DataF
                          behaviour_stage.join(latest, "load_id", "left_semi"))
     fact = wh.capability_fact(staged, chapter_dim, capability_dim)
     path = f"{target}/capability_fact_by_load"
-    replace_periods(fact.select("load_id", *wh.CAPABILITY_FACT_COLUMNS), path)
+    periods = [r["period"] for r in valid_loads(capability_stage, behaviour_stage)
+               .select("period").distinct().collect()]
+    replace_periods(fact.select("load_id", *wh.CAPABILITY_FACT_COLUMNS), path, periods)
     schema = StructType([StructField("load_id", _L), *CAPABILITY_FACT.fields])
     return read_fact(spark, path, schema, ["load_id", *wh.CAPABILITY_FACT_COLUMNS])
 

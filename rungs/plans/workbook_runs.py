@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rungs.plans import versions as ver
 from rungs.plans import workbook as wb
-from rungs.session import checked_broadcast, new_run_dir
+from rungs.session import checked_broadcast, new_run_dir, stored
 from rungs.sources.sinks import read_if_exists
 from rungs.sources.tables import Tables
 
@@ -60,12 +60,13 @@ def batch_run(sheet_capabilities: DataFrame, sheet_behaviours: DataFrame,
         names = names.unionByName(existing)
     sources = sheet_capabilities.select("source").unionByName(
         sheet_behaviours.select("source")).distinct()
-    chosen = checked_broadcast(ver.next_versions(sources, names))
+    chosen = checked_broadcast(stored(ver.next_versions(sources, names), "versions"))
     keys = chosen.select("source", "version")
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        df.join(keys, "source").write.mode("append").partitionBy("source", "version") \
-            .parquet(f"{out}/{name}")
+        # Rebalanced by workbook: few files each, and a large workbook is split.
+        df.join(keys, "source").hint("rebalance", "source", "version").write.mode("append") \
+            .partitionBy("source", "version").parquet(f"{out}/{name}")
         full = StructType(list(df.schema.fields) + [StructField("version", IntegerType())])
         back = spark.read.schema(full).parquet(f"{out}/{name}")
         return back.join(keys, ["source", "version"], "left_semi")
@@ -83,10 +84,12 @@ def batch_run(sheet_capabilities: DataFrame, sheet_behaviours: DataFrame,
                          ("f_resultado_comportamiento", behaviours),
                          ("f_resultado_expertise", expertise))
     ]
-    manifest = reduce(DataFrame.unionByName, counts).join(
-        chosen.select("source", "file_name"), "source"
-    ).select("source", F.col("version").cast("int").alias("version"), "file_name", "result",
-             "rows")
+    # Three rows for every workbook, also where a result has no rows.
+    expected = chosen.withColumn("result", F.explode(F.array(*map(F.lit, ver.RESULT_NAMES))))
+    manifest = expected.join(reduce(DataFrame.unionByName, counts).drop("version"),
+                             ["source", "result"], "left").select(
+        "source", F.col("version").cast("int").alias("version"), "file_name", "result",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
     # The manifest is the commit: appended last, it makes the version visible.
     manifest.write.mode("append").parquet(f"{out}/{MANIFEST}")
     committed = spark.read.parquet(f"{out}/{MANIFEST}").join(keys, ["source", "version"],

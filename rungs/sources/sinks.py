@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rungs.session import stored
+
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written yet."""
@@ -22,8 +24,10 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         df = reader.parquet(path)
         df.limit(0).collect()
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_rows(df: DataFrame, path: str, columns: list[str], partition_by: list[str] | None = None) -> None:
@@ -44,11 +48,18 @@ def replace_period(df: DataFrame, path: str, period: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/period={period}")
 
 
-def replace_periods(df: DataFrame, path: str) -> None:
-    """Replace the periods present in ``df``; other periods stay untouched
-    (dynamic partition overwrite)."""
+def replace_periods(df: DataFrame, path: str, periods: list[int]) -> None:
+    """Replace every row of ``periods`` with the rows of ``df``, one job for all.
+
+    Periods present in ``df`` are overwritten by dynamic partition overwrite;
+    those of ``periods`` for which it has no rows are cleared. Others stay.
+    """
+    df = stored(df, "periods")
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period").parquet(path))
+    filled = {r["period"] for r in df.select("period").distinct().collect()}
+    for period in set(periods) - filled:
+        replace_period(df.limit(0), path, period)
 
 
 def read_fact(spark: SparkSession, path: str, schema: StructType, columns: list[str]) -> DataFrame:

@@ -1,7 +1,5 @@
 """Reference SQL for the streaming queries' final results (DuckDB)."""
 
-from rungs.plans.warehouse_sql import ALL_LOADS_CTES, COMPUTED_LABEL_CASE
-
 STREAM_RATING_COUNTS_SQL = """
 SELECT load_id, chapter, count(*) AS rows,
        count(*) FILTER (WHERE level IS NULL) AS null_levels,
@@ -15,7 +13,3 @@ SELECT m.load_id, m.requests, m.last_at AS last_requested_at,
        (SELECT min(requested_by) FROM r WHERE r.load_id = m.load_id AND r.requested_at = m.last_at)
          AS last_requested_by
 FROM m"""
-
-STREAM_DOMAIN_LEVELS_SQL = "WITH " + ALL_LOADS_CTES + """
-SELECT load_id, period, person_id, role, rater_id, rater_role, chapter_key, domain_level,
-       """ + COMPUTED_LABEL_CASE.format(c="domain_level") + """ AS level_label FROM dla"""

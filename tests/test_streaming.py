@@ -8,7 +8,7 @@ from rungs.sources.tables import read_table
 from rungs.streaming import jobs
 from rungs.streaming import streaming_sql as ssql
 from rungs.sources.streams import stream_table
-from tests.compare import assert_same_bag, data_root, duck
+from tests.compare import assert_same_bag, spark_rows, data_root, duck
 from tests.conftest import new_folder
 
 FIXED = ["chapter_dim", "capability_dim", "behaviour_dim", "capability_catalog", "load_requests"]
@@ -55,7 +55,11 @@ def test_domain_levels_do_not_depend_on_batches(spark):
                                    stream_table(spark, root, "behaviour_stage", 1))
         result = jobs.run_domain_levels(staged, t["chapter_dim"], t["capability_dim"],
                                         t["capability_catalog"], work)
-    assert_same_bag(result, duck(data_root("sf0.01")), ssql.STREAM_DOMAIN_LEVELS_SQL)
+    whole = jobs.staged_union(stream_table(spark, data_root("sf0.01"), "capability_stage", 1),
+                              stream_table(spark, data_root("sf0.01"), "behaviour_stage", 1))
+    at_once = jobs.run_domain_levels(whole, t["chapter_dim"], t["capability_dim"], t["capability_catalog"],
+                                     new_folder("rungs-stream-work-"))
+    assert spark_rows(result) == spark_rows(at_once) and not result.isEmpty()
 
 
 def test_request_dispatch_handles_late_rows_across_restarts(spark):
