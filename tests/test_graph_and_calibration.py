@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rungs.operators import calibration, graph, pooling
@@ -74,3 +75,19 @@ def test_salted_join_equals_plain_join(spark):
     plain = rows.join(right, F.col("k").eqNullSafe(F.col("k2")), "left").select("k", "v", "total")
     from collections import Counter
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_leniency_along_a_chain_equals_least_squares(spark):
+    """Each person links two raters only, so that effects travel far."""
+    rng = random.Random(4)
+    rows = [(f"P{i}", f"R{i + k}", rng.randint(0, 5)) for i in range(12) if i != 6 for k in (0, 1)]
+    got = {r["rater_id"]: r for r in calibration.fit_leniency(_stage(spark, [*rows, (None, "R3", 5)])).collect()}
+    people, raters = (sorted({r[k] for r in rows}) for k in (0, 1))
+    design = np.array([[p == q for q in people] + [r == q for q in raters] for p, r, _ in rows], float)
+    fitted = np.linalg.lstsq(design, np.array([r[2] for r in rows], float))[0][len(people):]
+    for first, last in ((0, 6), (7, 12)):
+        group = [f"R{i}" for i in range(first, last + 1)]
+        values = np.array([fitted[raters.index(r)] for r in group])
+        weights = np.array([got[r]["ratings"] for r in group])
+        assert np.allclose([got[r]["leniency"] for r in group], values - np.average(values, weights=weights), atol=1e-3)
+        assert {got[r]["rater_group"] for r in group} == {min(group)}

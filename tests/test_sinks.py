@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+
+import pytest
 from pyspark.sql import functions as F
 
 from rungs.plans import warehouse_runs as wr
 from rungs.plans import workbook_runs as br
+from rungs.sources.sinks import replace_periods
+from rungs.sources.tables import Tables
 from tests.compare import data_root, spark_rows
 from tests.conftest import new_folder
 
@@ -76,3 +81,35 @@ def test_load_run_after_a_stopped_run_leaves_the_same_tables(spark):
     wr.warehouse_load_run(spark, root, load_id=3, target=stopped).collect()
     for name in ("capability", "behaviour", "expertise"):
         assert _table(spark, stopped, name) == _table(spark, clean, name), name
+
+
+def test_an_empty_result_clears_its_period(spark):
+    path = new_folder("rungs-fact-")
+    rows = spark.createDataFrame([(1, 20230630), (2, 20231231), (3, 20240630)], "v int, period int")
+    replace_periods(rows, path, [20230630, 20231231, 20240630])
+    replace_periods(rows.where("v = 2"), path, [20230630, 20231231])
+    assert {r["v"] for r in spark.read.parquet(path).collect()} == {2, 3}
+
+
+def test_a_stopped_replay_resumes_at_its_first_unfinished_batch(spark, monkeypatch):
+    t, target = Tables(spark, data_root("sf0.01")), new_folder("rungs-wh-")
+    tables = (t.load_requests, t.capability_stage, t.behaviour_stage, t.chapter_dim, t.capability_dim,
+              t.behaviour_dim, t.capability_catalog)
+    append, batches = wr.append_rows, []
+
+    def stop_at_the_second(*args):
+        batches.append(1)
+        if len(batches) == 2:
+            raise InterruptedError
+        append(*args)
+
+    monkeypatch.setattr(wr, "append_rows", stop_at_the_second)
+    with pytest.raises(InterruptedError):
+        wr.replay_requests(*tables, target, periods_per_batch=2)
+    monkeypatch.undo()
+    done = {r["period"] for r in spark.read.parquet(f"{target}/request_journal").collect()}
+    files = lambda: {f for p in done for f in glob.glob(f"{target}/*_fact/period={p}/*.parquet")}
+    before = files()
+    resumed = spark_rows(wr.replay_requests(*tables, target, periods_per_batch=12))
+    assert before and files() == before
+    assert resumed == spark_rows(wr.replay_requests(*tables, new_folder("rungs-wh-")))
