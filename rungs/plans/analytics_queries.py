@@ -9,7 +9,6 @@ from rungs.operators import analytics, calibration, graph, quality, sketches
 from rungs.operators.lookups import current_catalog
 from rungs.plans import warehouse_runs
 from rungs.session import new_run_dir
-from rungs.sources.sinks import append_rows
 from rungs.sources.tables import Tables
 
 
@@ -74,7 +73,7 @@ def stage_quarantine(spark: SparkSession, root: str, target: str | None = None)
     target = target or new_run_dir(spark, "quarantine")
     rows = quality.quarantine_reasons(t.capability_stage, t.chapter_dim, t.capability_dim)
     cols = ["load_id", "period", "person_id", "chapter", "capability", "level", "reason"]
-    append_rows(rows, f"{target}/capability_quarantine", cols)
+    rows.select(*cols).write.mode("overwrite").parquet(f"{target}/capability_quarantine")
     return spark.read.schema(rows.schema).parquet(f"{target}/capability_quarantine")
 
 

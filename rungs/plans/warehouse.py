@@ -195,18 +195,6 @@ def expertise_levels(fact: DataFrame) -> DataFrame:
     )
 
 
-def score_loads(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
-                behaviour_dim: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The three fact results of every valid load, sharing one domain plan."""
-    capability = capability_fact(staged, chapter_dim, capability_dim)
-    domain = domain_levels(staged, chapter_dim, capability_dim, catalog)
-    behaviour = behaviour_fact(staged, chapter_dim, capability_dim, behaviour_dim, catalog,
-                               domain)
-    expertise = expertise_levels(behaviour)
-    return {"capability": capability, "domain": domain, "behaviour": behaviour,
-            "expertise": expertise}
-
-
 def profile_disagreement(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
                          catalog: DataFrame) -> DataFrame:
     """Persons of each valid load whose domain level under the workbook rules
