@@ -112,28 +112,23 @@ def domain_rows(sheet_capabilities: DataFrame, sheet_catalog: DataFrame) -> Data
         *IDENTITY,
         F.lit(DOMAIN_BEHAVIOUR).alias("behaviour"),
         F.col("domain_level").cast("double").alias("level"),
-        F.lit(None).cast("string").alias("note"),
     )
 
 
-BEHAVIOUR_COLUMNS = ["source", "person_id", "role", "rater_id", "rater_role", "chapter",
-                     "behaviour", "level", "note"]
-
-
 def domain_rows_from_capabilities(capabilities: DataFrame) -> DataFrame:
     """Domain rows from an already computed (or written) capability result."""
     return capabilities.select(*IDENTITY, "domain_level").distinct().select(
         *IDENTITY,
         F.lit(DOMAIN_BEHAVIOUR).alias("behaviour"),
         F.col("domain_level").cast("double").alias("level"),
-        F.lit(None).cast("string").alias("note"),
     )
 
 
 def with_behaviour_rows(domain: DataFrame, sheet_behaviours: DataFrame) -> DataFrame:
-    """Domain rows plus every behaviour sheet row (NaN levels as null)."""
-    staged = with_clean_levels(sheet_behaviours).select(*BEHAVIOUR_COLUMNS)
-    return domain.select(*BEHAVIOUR_COLUMNS).unionByName(staged)
+    """Domain rows plus every behaviour sheet row (NaN levels as null), with
+    the sheet's columns; those a domain row lacks are null there."""
+    rows = with_clean_levels(sheet_behaviours).unionByName(domain, allowMissingColumns=True)
+    return rows.select(*sheet_behaviours.columns)
 
 
 def behaviours_result(sheet_capabilities: DataFrame, sheet_behaviours: DataFrame,

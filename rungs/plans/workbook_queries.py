@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from rungs.operators.lookups import concat_key_expr
 from rungs.plans import versions
 from rungs.plans import workbook as wb
+from rungs.session import new_run_dir
 from rungs.sources.tables import Tables
-
-SHEET_CAPABILITY_COLUMNS = ["source", "person_id", "role", "rater_id", "rater_role", "chapter",
-                            "capability", "level", "evidence_note"]
+from rungs.sources.workbooks import RatingWorkbooks
 
 
 def categorize_by_concat_key(spark: SparkSession, root: str) -> DataFrame:
@@ -109,12 +108,29 @@ def next_output_version(spark: SparkSession, root: str) -> DataFrame:
     return versions.next_versions(_sources(t), t.result_folder_files)
 
 
-def workbook_ingest_capabilities(spark: SparkSession, root: str) -> DataFrame:
-    """Capability sheet rows of every workbook, typed; unusable level cells
-    (fractional or beyond the int range) are left out."""
-    return wb.typed_sheet(Tables(spark, root).sheet_capabilities)
+def _ingested(sheet: DataFrame, target: str) -> DataFrame:
+    """Typed rows of ``sheet``; those with an unusable level cell (fractional
+    or beyond the int range) are written to ``target`` with the reason."""
+    wb.quarantined_cells(sheet).write.mode("overwrite").parquet(target)
+    return wb.typed_sheet(sheet)
+
+
+def workbook_ingest_capabilities(spark: SparkSession, root: str,
+                                 target: str | None = None) -> DataFrame:
+    """Capability sheet rows of every workbook, typed; unusable ones go to a
+    quarantine table under ``target``."""
+    target = target or new_run_dir(spark, "quarantine")
+    return _ingested(Tables(spark, root).sheet_capabilities, f"{target}/sheet_capabilities")
+
+
+def workbook_ingest_behaviours(spark: SparkSession, root: str,
+                               target: str | None = None) -> DataFrame:
+    """Behaviour sheet rows of every workbook, likewise."""
+    target = target or new_run_dir(spark, "quarantine")
+    return _ingested(Tables(spark, root).sheet_behaviours, f"{target}/sheet_behaviours")
 
 
-def workbook_ingest_behaviours(spark: SparkSession, root: str) -> DataFrame:
-    """Behaviour sheet rows of every workbook, typed likewise."""
-    return wb.typed_sheet(Tables(spark, root).sheet_behaviours)
+def workbook_files_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Capability rows of the workbook files, typed; see ``workbook_folder_run``
+    for the rows and workbooks that are set aside."""
+    return wb.typed_sheet(RatingWorkbooks(Tables(spark, root).workbook_files).capabilities)

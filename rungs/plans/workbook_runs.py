@@ -7,6 +7,9 @@ used by the results folder listing nor by anything already under ``<out>``
 written into again). A manifest row per (source, result) is appended last:
 readers see a version only once its manifest rows exist, so a stop leaves no
 partly written version visible and a rerun publishes the next version.
+
+Rating rows that can't be scored are written beside the results, under the
+same version, and rejected workbooks are logged with the reason.
 """
 
 from __future__ import annotations
@@ -22,8 +25,11 @@ from rungs.plans import workbook as wb
 from rungs.session import checked_broadcast, new_run_dir, stored
 from rungs.sources.sinks import read_if_exists
 from rungs.sources.tables import Tables
+from rungs.sources.workbooks import RatingWorkbooks, catalog_sheet
 
 MANIFEST = "_manifest"
+SET_ASIDE = "set_aside_rows"
+REJECTED = "rejected_workbooks"
 # Partition columns are read with declared types, never inferred from folder
 # names (a source named "007" must stay a string).
 KEYS_SCHEMA = "source string, version int"
@@ -34,7 +40,7 @@ EXPERTISE_OUTPUT = ["source", "version", "person_id", "role", "rater_id", "rater
 def _already_written(spark: SparkSession, out: str) -> DataFrame | None:
     """File-name-like entries for every (source, version) present under ``out``."""
     parts = []
-    for name in ver.RESULT_NAMES:
+    for name in [*ver.RESULT_NAMES, SET_ASIDE]:
         df = read_if_exists(spark, f"{out}/{name}", KEYS_SCHEMA)
         if df is not None:
             parts.append(df.select("source", F.col("version").cast("int").alias("version")))
@@ -45,11 +51,16 @@ def _already_written(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def batch_run(sheet_capabilities: DataFrame, sheet_behaviours: DataFrame,
-              sheet_catalog: DataFrame, listing: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+              sheet_catalog: DataFrame, listing: DataFrame, out: str,
+              sources: DataFrame | None = None,
+              set_aside: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Score every workbook and publish its three results under its next
     version; returns the manifest rows of this publish (source, version,
     file_name, result, rows) and the published expertise rows.
 
+    ``sources`` lists the workbooks where some may have no rows at all;
+    ``set_aside`` holds rows to keep beside the results without scoring them.
+
     Each result is computed from the one written before it, read back, as the
     scoring stages follow each other; nothing upstream is recomputed.
     """
@@ -58,8 +69,9 @@ def batch_run(sheet_capabilities: DataFrame, sheet_behaviours: DataFrame,
     names = listing.select("file_name")
     if existing is not None:
         names = names.unionByName(existing)
-    sources = sheet_capabilities.select("source").unionByName(
-        sheet_behaviours.select("source")).distinct()
+    if sources is None:
+        sources = sheet_capabilities.select("source").unionByName(
+            sheet_behaviours.select("source")).distinct()
     chosen = checked_broadcast(stored(ver.next_versions(sources, names), "versions"))
     keys = chosen.select("source", "version")
 
@@ -71,6 +83,8 @@ def batch_run(sheet_capabilities: DataFrame, sheet_behaviours: DataFrame,
         back = spark.read.schema(full).parquet(f"{out}/{name}")
         return back.join(keys, ["source", "version"], "left_semi")
 
+    if set_aside is not None:
+        write(SET_ASIDE, set_aside)
     capabilities = write("f_resultado_capacidad",
                          wb.capabilities_result(sheet_capabilities, sheet_catalog))
     behaviours = write("f_resultado_comportamiento", wb.with_behaviour_rows(
@@ -124,3 +138,23 @@ def publish_workbooks(spark: SparkSession, root: str, out: str | None = None) ->
     manifest, _ = batch_run(t.sheet_capabilities, t.sheet_behaviours, t.sheet_catalog,
                             t.result_folder_files, out)
     return manifest
+
+
+def publish_workbook_files(files: DataFrame, listing: DataFrame, out: str) -> DataFrame:
+    """Score the rating workbooks among ``files`` (path, content) with their
+    catalog workbook and publish under ``out``; the expertise rows with their
+    version. ``listing`` names the result files that exist already."""
+    ratings = RatingWorkbooks(files)
+    catalog = catalog_sheet(files)
+    ratings.rejected.withColumn("rejected_at", F.current_timestamp()) \
+        .write.mode("append").parquet(f"{out}/{REJECTED}")
+    _, expertise = batch_run(ratings.capabilities, ratings.behaviours, catalog, listing, out,
+                             ratings.sources, ratings.set_aside)
+    return expertise
+
+
+def workbook_folder_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Score and publish the workbook files, each workbook on its own."""
+    t = Tables(spark, root)
+    return publish_workbook_files(t.workbook_files, t.result_folder_files,
+                                  out or new_run_dir(spark, "workbook-results"))

@@ -5,6 +5,7 @@ an unexpected type fails at the scan instead of deep inside a plan.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     DoubleType,
     IntegerType,
     LongType,
@@ -50,6 +51,8 @@ SHEET_CAPABILITIES = _schema(
 SHEET_BEHAVIOURS = _schema(
     ("source", S), *WHO, ("chapter", S), ("behaviour", S), ("level", D), ("note", S),
 )
+WORKBOOK_FILES = _schema(("path", S), ("content", BinaryType()))
+LOAD_COMPLETIONS = _schema(("load_id", L), ("completed_at", TS))
 RESULT_FOLDER_FILES = _schema(
     ("file_name", S), ("size_bytes", L), ("modified_at", TS),
 )
@@ -58,6 +61,7 @@ TABLES: dict[str, StructType] = {
     "capability_stage": CAPABILITY_STAGE,
     "behaviour_stage": BEHAVIOUR_STAGE,
     "load_requests": LOAD_REQUESTS,
+    "load_completions": LOAD_COMPLETIONS,
     "chapter_dim": CHAPTER_DIM,
     "capability_dim": CAPABILITY_DIM,
     "behaviour_dim": BEHAVIOUR_DIM,
@@ -66,4 +70,5 @@ TABLES: dict[str, StructType] = {
     "sheet_capabilities": SHEET_CAPABILITIES,
     "sheet_behaviours": SHEET_BEHAVIOURS,
     "result_folder_files": RESULT_FOLDER_FILES,
+    "workbook_files": WORKBOOK_FILES,
 }
