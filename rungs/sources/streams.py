@@ -18,8 +18,9 @@ def stream_table(spark: SparkSession, root: str, name: str,
     """``<root>/<name>.parquet`` as a streaming DataFrame with its declared schema."""
     path = table_path(root, name)
     schema = TABLES[name]
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    single_file = file_system.getFileStatus(location).isFile()
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -9,13 +9,19 @@ rows. Readers take, per key, the row of the latest batch that touched it.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rungs.functions.scale import count_where
 from rungs.operators.loads import EXPERTISE_ACTION, StagedLoads
 from rungs.plans import warehouse as wh
 from rungs.schemas import BEHAVIOUR_STAGE, CAPABILITY_STAGE
+from rungs.session import checked_broadcast, stored
+from rungs.sources.sinks import read_if_exists
 
 
 def _run(stream: DataFrame, write_batch, checkpoint: str, output_mode: str = "update",
@@ -94,57 +100,60 @@ def run_request_dispatch(stream: DataFrame, work: str) -> DataFrame:
     return latest_per_key(spark, f"{work}/dispatch", dispatch.schema, ["load_id"])
 
 
-# --- domain levels as staged rows arrive ---------------------------------------------
+# --- domain levels of each load once it is complete ----------------------------------
+
+_STAGED = StructType([
+    *CAPABILITY_STAGE.fields, StructField("behaviour", StringType()),
+    StructField("kind", StringType()), StructField("batch", LongType()),
+])
+
 
-_COMMON = ["load_id", "period", "person_id", "role", "rater_id", "rater_role", "chapter",
-           "item", "level", "knowledge_flag", "rater_comment", "kind"]
+def staged_union(capability_stream: DataFrame, behaviour_stream: DataFrame,
+                 completion_stream: DataFrame) -> DataFrame:
+    """Staged rows and completion markers as one stream, told apart by ``kind``."""
+    streams = {"capability": capability_stream, "behaviour": behaviour_stream,
+               "completion": completion_stream.select("load_id")}
+    tagged = [stream.withColumn("kind", F.lit(kind)) for kind, stream in streams.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
-def staged_union(capability_stream: DataFrame, behaviour_stream: DataFrame) -> DataFrame:
-    """Both staging streams as one, so their micro-batches are processed in order."""
-    cap = capability_stream.withColumnRenamed("capability", "item").withColumn(
-        "kind", F.lit("capability"))
-    beh = behaviour_stream.withColumnRenamed("behaviour", "item").withColumn(
-        "knowledge_flag", F.lit(None).cast("int")).withColumn(
-        "rater_comment", F.lit(None).cast("string")).withColumn("kind", F.lit("behaviour"))
-    return cap.select(*_COMMON).unionByName(beh.select(*_COMMON))
+def _due_loads(staged: DataFrame, scored: DataFrame | None) -> DataFrame:
+    """(load_id, batch): complete loads with a row or marker newer than their last scoring."""
+    loads = staged.groupBy("load_id").agg(
+        F.max("batch").alias("batch"), F.bool_or(F.col("kind") == "completion").alias("complete")
+    ).where("complete").select("load_id", "batch")
+    return loads if scored is None else loads.join(scored, ["load_id", "batch"], "left_anti")
 
 
 def run_domain_levels(staged: DataFrame, chapter_dim: DataFrame, capability_dim: DataFrame,
                       catalog: DataFrame, work: str) -> DataFrame:
-    """Accumulate arriving rows and rescore the loads each micro-batch touches.
-
-    Per batch: the rows are appended to the accumulated staging (one folder
-    per batch), the loads they touch are scored from everything accumulated
-    so far, and their domain levels are written under that batch. A load's
-    current result is the one of the latest batch that touched it; a load
-    that turned invalid has no rows there. The result does not depend on
-    arrival order or batch boundaries.
+    """Domain levels of every load whose completion marker has arrived.
+
+    Micro-batches only append what arrives. When the available input ends,
+    each complete load that changed is scored once, from all its rows, and a
+    journal then records how far it was scored. A marker can come before some
+    of its load's rows: these make the load due again. A run stopped at any
+    point goes on from the journal, so no load is lost or repeated, and the
+    result depends neither on arrival order nor on batch boundaries.
     """
     spark = staged.sparkSession
-    acc_cap, acc_beh = f"{work}/capability_stage", f"{work}/behaviour_stage"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cap = batch.where(F.col("kind") == "capability").withColumnRenamed("item", "capability")
-        beh = batch.where(F.col("kind") == "behaviour").withColumnRenamed("item", "behaviour")
-        cap.select(*CAPABILITY_STAGE.fieldNames()).write.mode("overwrite").parquet(
-            f"{acc_cap}/batch={batch_id}")
-        beh.select(*BEHAVIOUR_STAGE.fieldNames()).write.mode("overwrite").parquet(
-            f"{acc_beh}/batch={batch_id}")
-        touched = [r["load_id"] for r in batch.select("load_id").distinct().collect()]
-        spark.createDataFrame([(t,) for t in touched], "load_id long").write.mode(
-            "overwrite").parquet(f"{work}/touched/batch={batch_id}")
-        sel = F.col("load_id").isin(touched)
-        loads = StagedLoads(
-            spark.read.schema(CAPABILITY_STAGE).parquet(acc_cap).where(sel),
-            spark.read.schema(BEHAVIOUR_STAGE).parquet(acc_beh).where(sel))
+    arrived, journal = f"{work}/arrived", f"{work}/scored"
+    _run(staged, _batch_writer(arrived), f"{work}/checkpoint", output_mode="append")
+    rows = spark.read.schema(_STAGED).parquet(arrived)
+    scored = read_if_exists(spark, journal, "load_id long, batch long, scoring string")
+    due = stored(_due_loads(rows, None if scored is None else scored.drop("scoring")), "due-loads")
+    if scored is None or not due.isEmpty():
+        scoring = uuid.uuid4().hex
+        ids = checked_broadcast(due.select("load_id"))
+        loads = StagedLoads(*(
+            rows.where(F.col("kind") == kind).join(ids, "load_id", "left_semi")
+            .select(*schema.fieldNames())
+            for kind, schema in (("capability", CAPABILITY_STAGE), ("behaviour", BEHAVIOUR_STAGE))))
         domain = wh.domain_levels(loads, chapter_dim, capability_dim, catalog)
-        domain.select("load_id", *wh.DOMAIN_COLUMNS).write.mode("overwrite").parquet(
-            f"{work}/domain/batch={batch_id}")
-
-    _run(staged, write_batch, f"{work}/checkpoint", output_mode="append")
-    touched = spark.read.schema("load_id long, batch long").parquet(f"{work}/touched")
-    current = touched.groupBy("load_id").agg(F.max("batch").alias("batch"))
-    domain = spark.read.parquet(f"{work}/domain")
-    return domain.join(current, ["load_id", "batch"], "left_semi").select(
-        "load_id", *wh.DOMAIN_COLUMNS)
+        domain.select("load_id", *wh.DOMAIN_COLUMNS).write.parquet(f"{work}/domain/scoring={scoring}")
+        # Only the journal makes a scoring count.
+        due.withColumn("scoring", F.lit(scoring)).write.mode("append").parquet(journal)
+    current = spark.read.schema("load_id long, batch long, scoring string").parquet(journal) \
+        .groupBy("load_id").agg(F.max_by("scoring", "batch").alias("scoring"))
+    return spark.read.parquet(f"{work}/domain").join(
+        current, ["load_id", "scoring"], "left_semi").select("load_id", *wh.DOMAIN_COLUMNS)

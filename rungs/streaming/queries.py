@@ -28,10 +28,10 @@ def stream_request_dispatch(spark: SparkSession, root: str, work: str | None = N
 
 
 def stream_domain_levels(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Domain levels of every valid load, scored as staged rows arrive."""
+    """Domain levels of every valid load, once its completion marker has arrived."""
     t = Tables(spark, root)
     work = work or new_run_dir(spark, "stream-domain")
-    staged = jobs.staged_union(stream_table(spark, root, "capability_stage"),
-                               stream_table(spark, root, "behaviour_stage"))
+    staged = jobs.staged_union(*(stream_table(spark, root, name) for name in
+                                 ("capability_stage", "behaviour_stage", "load_completions")))
     return jobs.run_domain_levels(staged, t.chapter_dim, t.capability_dim,
                                   t.capability_catalog, work)

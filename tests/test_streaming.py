@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rungs.operators.loads import StagedLoads
+from rungs.plans import warehouse as wh
 from rungs.sources.tables import read_table
 from rungs.streaming import jobs
 from rungs.streaming import streaming_sql as ssql
@@ -45,21 +47,31 @@ def test_counts_survive_restart_without_double_counting(spark):
     assert_same_bag(final, duck(data_root("sf0.01")), ssql.STREAM_RATING_COUNTS_SQL)
 
 
-def test_domain_levels_do_not_depend_on_batches(spark):
+def test_domain_levels_wait_for_completion_and_survive_restarts(spark):
+    src = data_root("sf0.01")
     root, slices = _split_copy(spark, 3)
     work = new_folder("rungs-stream-work-")
-    t = {n: read_table(spark, root, n) for n in FIXED}
+    t = {n: read_table(spark, src, n) for n in FIXED}
+    completions = read_table(spark, src, "load_completions")
+    first = completions.agg(F.min("load_id")).first()[0]
+    # No marker at first; one before the last rows of its load; then all, twice.
+    markers = [completions.where("false"), completions.where(F.col("load_id") == first),
+               completions.unionByName(completions)]
     for i in range(3):
         _add(slices, root, ["capability_stage", "behaviour_stage"], i)
-        staged = jobs.staged_union(stream_table(spark, root, "capability_stage", 1),
-                                   stream_table(spark, root, "behaviour_stage", 1))
+        markers[i].coalesce(1).write.mode("append").parquet(f"{root}/load_completions.parquet")
+        staged = jobs.staged_union(*(stream_table(spark, root, n, 1) for n in (
+            "capability_stage", "behaviour_stage", "load_completions")))
         result = jobs.run_domain_levels(staged, t["chapter_dim"], t["capability_dim"],
                                         t["capability_catalog"], work)
-    whole = jobs.staged_union(stream_table(spark, data_root("sf0.01"), "capability_stage", 1),
-                              stream_table(spark, data_root("sf0.01"), "behaviour_stage", 1))
-    at_once = jobs.run_domain_levels(whole, t["chapter_dim"], t["capability_dim"], t["capability_catalog"],
-                                     new_folder("rungs-stream-work-"))
-    assert spark_rows(result) == spark_rows(at_once) and not result.isEmpty()
+        loads = {r["load_id"] for r in result.select("load_id").distinct().collect()}
+        assert loads <= {r["load_id"] for r in markers[i].collect()}
+
+    done = completions.select("load_id").distinct()
+    staged = StagedLoads(*(read_table(spark, src, n).join(done, "load_id", "left_semi")
+                           for n in ("capability_stage", "behaviour_stage")))
+    want = wh.domain_levels(staged, t["chapter_dim"], t["capability_dim"], t["capability_catalog"])
+    assert spark_rows(result) == spark_rows(want.select(*result.columns)) and len(loads) > 1
 
 
 def test_request_dispatch_handles_late_rows_across_restarts(spark):
