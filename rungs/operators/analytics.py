@@ -7,6 +7,8 @@ overloaded rater is collapsed before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -140,3 +142,61 @@ def level_transitions(expertise: DataFrame) -> DataFrame:
         prev_level.cast("int").alias("prev_level"),
     ).withColumn("change", (F.col("level") - F.col("prev_level")).cast("int"))
 
+
+def restage_impact(expertise: DataFrame) -> DataFrame:
+    """Where several loads hold a person in one period: the person's overall
+    level in each later load beside the load before it.
+
+    ``expertise`` holds the levels of all loads. The window spans the loads of
+    one person and period, a small bounded group.
+    """
+    per_load = expertise.where(F.col("person_id").isNotNull()).groupBy(
+        "load_id", "person_id", "period").agg(F.max("level").alias("level"))
+    w = Window.partitionBy("person_id", "period").orderBy("load_id")
+    return per_load.select(
+        "load_id", "person_id", "period", F.lag("load_id").over(w).alias("prev_load_id"),
+        F.lag("level").over(w).alias("prev_level"), "level",
+    ).where(F.col("prev_load_id").isNotNull()).withColumn(
+        "change", F.col("level") - F.col("prev_level"))
+
+
+def level_change_by_rater(expertise: DataFrame) -> DataFrame:
+    """Per rater, the mean change since the previous assessed period of the
+    people they rated; a person counts once a period."""
+    pairs = expertise.where(F.col("rater_id").isNotNull()).select(
+        "rater_id", "person_id", "period").distinct()
+    changes = level_transitions(expertise).where(F.col("change").isNotNull()).select(
+        "person_id", "period", "change")
+    per_person = pairs.join(changes, ["person_id", "period"]).groupBy("rater_id", "person_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("change").alias("s"))
+    return per_person.groupBy("rater_id").agg(
+        F.sum("n").alias("changes"), F.count(F.lit(1)).alias("persons"),
+        (F.sum("s") / F.sum("n")).alias("mean_change"))
+
+
+def component_coverage(components: DataFrame, chapter_dim: DataFrame,
+                       *stages: DataFrame) -> DataFrame:
+    """Raters, persons and known chapters of each calibration group.
+
+    Rows are first reduced to one per id and chapter, so neither a hub rater
+    nor a giant component is ever gathered row by row.
+    """
+    rows = reduce(DataFrame.unionByName,
+                  [stage.select("person_id", "rater_id", "chapter") for stage in stages])
+    ids = F.explode(F.array(
+        F.struct(F.col("rater_id").alias("node_id"), F.lit(True).alias("rates")),
+        F.struct(F.col("person_id").alias("node_id"), F.lit(False).alias("rates"))))
+    uses = rows.select("chapter", ids.alias("id")).select("chapter", "id.*") \
+        .where(F.col("node_id").isNotNull()).groupBy("node_id", "chapter").agg(
+        F.bool_or("rates").alias("rater"), F.bool_or(~F.col("rates")).alias("person"))
+    placed = uses.join(components.select("node_id", "component"), "node_id")
+    people = placed.groupBy("component", "node_id").agg(
+        F.bool_or("rater").alias("rater"), F.bool_or("person").alias("person")
+    ).groupBy("component").agg(F.count_if("rater").alias("raters"),
+                               F.count_if("person").alias("persons"))
+    known = checked_broadcast(chapter_dim.select(F.col("description").alias("chapter")))
+    chapters = placed.select("component", "chapter").distinct().join(
+        known, "chapter", "left_semi").groupBy("component").agg(F.count(F.lit(1)).alias("chapters"))
+    return people.join(chapters, "component", "left").select(
+        "component", "raters", "persons", F.coalesce("chapters", F.lit(0)).cast("long").alias("chapters")
+    ).withColumn("several_chapters", F.col("chapters") > 1)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rungs.operators import analytics, calibration, graph, quality, sketches
 from rungs.operators.lookups import current_catalog
-from rungs.plans import warehouse_runs
-from rungs.session import new_run_dir
+from rungs.plans import warehouse_queries, warehouse_runs
+from rungs.session import new_run_dir, stored
 from rungs.sources.tables import Tables
 
 
@@ -77,15 +77,33 @@ def stage_quarantine(spark: SparkSession, root: str, target: str | None = None)
     return spark.read.schema(rows.schema).parquet(f"{target}/capability_quarantine")
 
 
-def level_distribution(spark: SparkSession, root: str) -> DataFrame:
+def _published_expertise(spark: SparkSession, root: str, target: str | None) -> DataFrame:
+    """The expertise table under ``target``; without one, the requests are replayed first."""
+    if target:
+        return warehouse_runs.fact_table(spark, target, "expertise")
+    return warehouse_runs.warehouse_replay_requests(spark, root)
+
+
+def level_distribution(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """People reaching each overall level per period and chapter in the
     published expertise table."""
-    return analytics.level_distribution(warehouse_runs.warehouse_replay_requests(spark, root))
+    return analytics.level_distribution(_published_expertise(spark, root, target))
 
 
-def level_transitions(spark: SparkSession, root: str) -> DataFrame:
+def level_transitions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Each person's overall level per period beside the previous period's."""
-    return analytics.level_transitions(warehouse_runs.warehouse_replay_requests(spark, root))
+    return analytics.level_transitions(_published_expertise(spark, root, target))
+
+
+def level_change_by_rater(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Mean level change of the people each rater rated, to spot drifting raters."""
+    return analytics.level_change_by_rater(_published_expertise(spark, root, target))
+
+
+def restage_impact(spark: SparkSession, root: str) -> DataFrame:
+    """People whose period was staged again, with their level before and after."""
+    return analytics.restage_impact(
+        stored(warehouse_queries.warehouse_backfill_all_loads(spark, root), "expertise"))
 
 
 def approx_distinct_raters(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +130,15 @@ def rater_network_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.with_component_sizes(comps)
 
 
+def rater_component_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Raters, persons and chapters of each calibration group, to decide where
+    leniency estimates are comparable."""
+    t = Tables(spark, root)
+    stages = (t.capability_stage, t.behaviour_stage)
+    return analytics.component_coverage(
+        graph.connected_components(graph.rating_pairs(*stages)), t.chapter_dim, *stages)
+
+
 def rater_severity_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Each rater's leniency (positive) or severity (negative), estimated
     jointly with person ability over the rows that currently define each
