@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 # Largest number of rows a lookup table may have to be shipped to every
 # executor. Dimensions, catalogs and per-load summaries sit far below it.
 BROADCAST_MAX_ROWS = 1_000_000
+# Largest size of such a table, as the length of its rows written as JSON.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
-# Size verdicts by plan: the same lookup plan is checked once per process.
-_small_plans: dict[tuple[int, int], bool] = {}
+# Size verdicts by plan and by the size Spark estimates for its files: the same
+# lookup is checked once, and again when its files have changed size.
+_small_plans: dict[tuple, bool] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -86,14 +89,21 @@ def last_stored_kept(spark: SparkSession) -> Iterator[None]:
         remove_stored(spark, first, keep_last=done)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after checking that it holds at most ``max_rows``
+    rows and ``max_bytes`` bytes.
 
-    The check is a bounded action (``limit(max_rows + 1).count()``). A larger
-    table is returned unchanged, and the join falls back to a shuffle join
-    (which adaptive execution may still turn into a broadcast at run time).
+    The check reads ``max_rows + 1`` rows at most. A larger table is returned
+    unchanged, and the join falls back to a shuffle join (which adaptive
+    execution may still turn into a broadcast at run time).
     """
-    key = (df.semanticHash(), max_rows)
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    key = (df.semanticHash(), estimate, max_rows, max_bytes)
     if key not in _small_plans:
-        _small_plans[key] = df.limit(max_rows + 1).count() <= max_rows
+        size = df.limit(max_rows + 1).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)).alias("bytes"),
+        ).first()
+        _small_plans[key] = size["rows"] <= max_rows and size["bytes"] <= max_bytes
     return F.broadcast(df) if _small_plans[key] else df
