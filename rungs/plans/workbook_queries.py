@@ -131,6 +131,6 @@ def workbook_ingest_behaviours(spark: SparkSession, root: str,
 
 
 def workbook_files_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Capability rows of the workbook files, typed; see ``workbook_folder_run``
-    for the rows and workbooks that are set aside."""
+    """Capability rows of the workbook files whose level is empty or a whole
+    number, typed."""
     return wb.typed_sheet(RatingWorkbooks(Tables(spark, root).workbook_files).capabilities)
