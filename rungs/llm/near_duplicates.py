@@ -11,12 +11,17 @@ trees are repeated until a link at the threshold is missed by all of them
 with a chance below one in a thousand.
 
 Sorting all documents by their path lays out a whole tree, so one range
-shuffle serves every level and splits crowded nodes evenly. A node that no
-choice can split -- a large group of near copies -- is compared in blocks.
-All members of a node that is still crowded after three choices are also
-compared with its most central document: copies of one original may be alike
-only through it. What the sketches propose is confirmed on full sets. Pairs already connected are not proposed
-again, so no group is written out as all its pairs.
+shuffle serves every level and splits crowded nodes evenly. The first trees
+compare a node that no choice can split -- a large group of near copies -- in
+blocks, and all members of a node that is still crowded after three choices
+with its most central document; this connects large groups cheaply. What is
+then still apart in such a node goes through an exact join: filled-in copies
+of one template crowd together although few of them are alike. Two similar
+sets share one of their rarest shingles, so only those are joined, and where
+they stand among the others bounds how much the sets can have in common.
+
+What is proposed is confirmed on full sets. Pairs already connected are not
+proposed again, so no group is written out as all its pairs.
 
 Null and empty texts have no set and link with nothing. A text of one word
 has that word as its set.
@@ -41,11 +46,15 @@ TREES = 12
 FIRST_TREES = 3      # connect most groups before the other trees look for the rest
 LEVELS = 6
 SMALL_NODE = 64
-HUB_LEVEL = 3        # where crowded nodes get a central document
+CROWDED_LEVEL = 3    # choices after which a node should be small
 #: Equal tokens from which a pair is confirmed: 4 deviations below 0.8 * 64.
 LIKELY = 38
 #: Slots of the filter that spares sets nobody asks for; a full one spares none.
 MAX_FILTER_SLOTS = 1 << 26
+#: Slots in which shingles are counted to tell rare from common ones.
+COUNT_SLOTS = 1 << 20
+#: Holders of a shingle that are joined in one task, about.
+HOLDERS = 10_000
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -142,7 +151,11 @@ def small_nodes(path: np.ndarray, limit: int = SMALL_NODE) -> np.ndarray:
 
 def _compare(all_pairs: bool) -> Callable:
     """Likely pairs within small nodes whose labels differ: each document's best
-    earlier partner, or every one of them."""
+    earlier partner, or every one of them.
+
+    Rows with a ``node`` are the members of crowded ones: with the most central
+    document seen, or with their labels if every pair is wanted.
+    """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
@@ -175,12 +188,12 @@ def _compare(all_pairs: bool) -> Callable:
             found.append(np.stack([ids[i], ids[partner[i]]]))
             found = np.concatenate(found, axis=1)
             yield _pair_batch(found[0], found[1], np.zeros(len(found[0]), np.int64), b"")
-            upper = path[:, :HUB_LEVEL + 1]
+            upper = path[:, :CROWDED_LEVEL + 1]
             firsts = np.flatnonzero(np.append(True, (upper[1:] != upper[:-1]).any(axis=1)))
             sizes = np.diff(np.append(firsts, len(ids)))
             for a, size in zip(firsts[sizes > SMALL_NODE], sizes[sizes > SMALL_NODE], strict=True):
                 hub = a + int(np.argmax(total[a:a + size]))
-                yield _pair_batch(ids[a:a + size], np.full(size, ids[hub]),
+                yield _pair_batch(ids[a:a + size], labels[a:a + size] if all_pairs else np.full(size, ids[hub]),
                                   np.full(size, total[hub]), upper[a].tobytes())
     return pairs
 
@@ -191,22 +204,109 @@ def _pair_batch(a: np.ndarray, b: np.ndarray, weight: np.ndarray, node: bytes) -
         ["a", "b", "weight", "node"])
 
 
-def likely_pairs(sketches: DataFrame, trees: int, all_pairs: bool) -> DataFrame:
-    """Distinct (a, b), a < b, that the trees propose among different labels."""
+def compared(sketches: DataFrame, trees: int, all_pairs: bool) -> DataFrame:
+    """What the trees find among documents of different labels; see ``_compare``."""
     ordered = sketches.select("doc_id", "label", "sketch") \
         .mapInArrow(_branches(trees), "path binary, doc_id long, label long, sketch binary") \
         .withColumn("_spread", F.xxhash64("doc_id", "path"))
     ordered = ordered.repartitionByRange("path", "_spread").sortWithinPartitions("path", "_spread")
-    found = stored(ordered.drop("_spread").mapInArrow(
+    return stored(ordered.drop("_spread").mapInArrow(
         _compare(all_pairs), "a long, b long, weight long, node binary"), "pairs")
+
+
+def with_central(found: DataFrame) -> DataFrame:
+    """The pairs found, and each crowded node's members with its central document."""
     crowded = found.where(F.length("node") > 0)
     hubs = crowded.groupBy("node").agg(F.max(F.struct("weight", "b")).alias("hub"))
     central = crowded.join(hubs, "node").select("a", F.col("hub.b").alias("b"))
-    pairs = found.select("a", "b").unionByName(central)
+    return found.select("a", "b").unionByName(central)
+
+
+def _distinct(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) % np.uint64(COUNT_SLOTS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_slots(batch.column(0).flatten().to_numpy()), minlength=COUNT_SLOTS)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["slot", "n"])
+
+
+def _rarest(counts: np.ndarray, similarity: float) -> Callable:
+    """The rarest shingles of each set, one of which any similar set shares.
+
+    ``place`` counts from the rarest on. Of the smaller set of a pair the
+    ``leading`` ones are enough.
+    """
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = batch.column(2).flatten().to_numpy()
+            sizes = batch.column(2).value_lengths().to_numpy()
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            holders = counts[_slots(shingles)]
+            order = np.lexsort((shingles, holders, rows))
+            place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            size = sizes[rows].astype(np.int64)
+            first = place <= size - np.ceil(similarity * size - 1e-6)
+            leading = place <= size - np.ceil(2 * similarity / (1 + similarity) * size - 1e-6)
+            order, rows = order[first], rows[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[order]), batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
+                 pa.array(size[first]), pa.array(place[first]), pa.array(leading[first]),
+                 pa.array(1 + holders[order] // HOLDERS)],
+                ["shingle", "doc_id", "label", "size", "place", "leading", "parts"])
+    return rarest
+
+
+def crowded_pairs(found: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different labels in crowded nodes that may be similar enough.
+
+    Exact: no similar pair is left out. A shingle's holders are first matched
+    with the labels it occurs under, so that a large group that is already
+    connected is not paired with itself.
+    """
+    crowded = found.where(F.length("node") > 0)
+    mixed = crowded.groupBy("node").agg(F.min("b").alias("least"), F.max("b").alias("most")).where("least != most")
+    members = stored(crowded.join(mixed, "node", "left_semi").select(
+        F.col("a").alias("doc_id"), F.col("b").alias("label")).distinct(), "crowded")
+    sets = stored(sets_of(members.select("doc_id"), documents).join(members, "doc_id")
+                  .select("doc_id", "label", "shingles"), "crowded-sets")
+    counted = sets.select("shingles").mapInArrow(_count_slots, "slot long, n long") \
+        .groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    rarest = stored(sets.mapInArrow(
+        _rarest(counts, similarity), "shingle long, doc_id long, label long, size long, place long, "
+        "leading boolean, parts long"), "rarest")
+
+    # Similar sets have at least this share of their summed sizes in common, and
+    # no more than what stands from their first common shingle on.
+    share = similarity / (1 + similarity) - 1e-9
+    reach = (1 - share) * F.col("size") - F.col("place")
+    labels = rarest.groupBy("shingle", F.col("label").alias("other")).agg(
+        F.max(reach).alias("reach"), F.min("size").alias("least"), F.max("parts").alias("parts")) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    smaller = rarest.where("leading").select(
+        "shingle", F.col("doc_id").alias("a"), "label", F.col("size").alias("size_a"),
+        ((F.col("size") - F.col("place")) / share - F.col("size")).alias("most"),
+        F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"))
+    matched = smaller.join(labels, ["shingle", "part"]).where(
+        (F.col("label") != F.col("other")) & (F.col("reach") >= share * F.col("size_a"))
+        & (F.col("least") <= F.col("most"))).select("shingle", "other", "a", "size_a", "most")
+    larger = rarest.select("shingle", F.col("label").alias("other"), F.col("doc_id").alias("b"), "size",
+                           reach.alias("reach"))
+    return matched.join(larger, ["shingle", "other"]).where(
+        (F.col("size") >= F.col("size_a")) & (F.col("size") <= F.col("most"))
+        & (F.col("reach") >= share * F.col("size_a"))).select("a", "b")
+
+
 def _sets(wanted: np.ndarray) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,24 +322,27 @@ def _sets(wanted: np.ndarray) -> Callable:
     return sets
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full sets are similar enough.
+def sets_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``ids``, and perhaps a few more.
 
-    Sets are only built for documents in pairs. A bit map of fixed largest
-    size tells which: a document outside it is surely in no pair.
+    A bit map of fixed largest size tells whose sets to build: a document
+    outside it is surely not asked for.
     """
+    slots = min(MAX_FILTER_SLOTS, 1 << max(10, (4 * ids.count()).bit_length()))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+    bits = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
+    wanted = np.zeros(slots // 32, np.uint32)
+    wanted[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    return documents.select("doc_id", "text", slot.alias("slot")) \
+        .mapInArrow(_sets(wanted), "doc_id long, shingles array<long>")
+
+
+def confirmed(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     with last_stored_kept(documents.sparkSession):
         pairs = stored(pairs, "proposed")
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-        slots = min(MAX_FILTER_SLOTS, 1 << max(10, (8 * pairs.count()).bit_length()))
-        slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
-        bits = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("word")) \
-            .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
-        wanted = np.zeros(slots // 32, np.uint32)
-        wanted[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-        sets = documents.select("doc_id", "text", slot.alias("slot")) \
-            .mapInArrow(_sets(wanted), "doc_id long, shingles array<long>")
-        sets = stored(sets, "sets")
+        sets = stored(sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), documents), "sets")
         side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
         both = F.size(F.array_intersect("set_a", "set_b"))
         similar = both >= similarity * (F.size("set_a") + F.size("set_b") - both)
@@ -262,11 +365,15 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
         distinct = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id") \
             .select("doc_id", F.col("doc_id").alias("label"), "sketch")
 
-        links = confirmed(likely_pairs(distinct, min(trees, FIRST_TREES), False), documents, similarity)
+        found = compared(distinct, min(trees, FIRST_TREES), False)
+        links = confirmed(_distinct(with_central(found)), documents, similarity)
         groups = connected_components(links)
         labelled = distinct.join(groups, distinct["doc_id"] == groups["node_id"], "left").select(
             "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch")
-        rest = confirmed(likely_pairs(labelled, trees, True), documents, similarity)
+        found = compared(labelled, trees, True)
+        pairs = found.where(F.length("node") == 0).select("a", "b") \
+            .unionByName(crowded_pairs(found, documents, similarity))
+        rest = confirmed(_distinct(pairs), documents, similarity)
         groups = connected_components(links.unionByName(rest))
 
         classes = classes.join(groups, F.col("first_id") == F.col("node_id"), "left").select(

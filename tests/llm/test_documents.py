@@ -88,6 +88,20 @@ def test_near_duplicates_of_a_large_group_and_odd_texts(spark):
     assert {r[0]: (r[1], r[2]) for r in got} == brute_groups(list(enumerate(texts)))
 
 
+def test_near_duplicates_among_filled_in_templates(spark):
+    """Made-up forms, alike to 0.69 by their template; every tenth is a copy of
+    the one before with three of nine entries changed, alike to 0.89."""
+    rng = random.Random(8)
+    template, entries, texts = [f"w{i}" for i in range(100)], range(5, 95, 10), []
+    for i in range(3000):
+        words = list(template) if i % 10 != 1 else texts[-1].split()
+        for at in entries if i % 10 != 1 else rng.sample(entries, 3):
+            words[at] = f"e{rng.getrandbits(60)}"
+        texts.append(" ".join(words))
+    got = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - (i % 10 == 1) for i in range(3000)}
+
+
 def test_benchmark_passages_equal_a_scan(spark, folder):
     items = defaultdict(set)
     for item, text in spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text").collect():
