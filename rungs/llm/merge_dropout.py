@@ -2,11 +2,11 @@
 
 Encodes with the merge rules of a SentencePiece BPE model. The agenda holds
 every possible merge of neighbouring pieces, best score first; with dropout,
-a merge is skipped when a hash of the seed, the word, its place and the new
-piece says so. A language model then sees the same text cut in different
-ways, yet each seed is reproducible: a retried task, or the same word in
-another task, is cut the same way. Documents are dealt into ``VARIANTS``
-groups with different cuts, so a word varies within one pass too.
+a merge is skipped when a hash of the seed, the document, the word and its
+place in it, and the new piece says so. Each occurrence of a word is thus cut
+on its own, yet each seed is reproducible: a retried task cuts the same way.
+Every distinct word is merged once without dropout; only the occurrences for
+which one of those merges is skipped are merged again.
 
 Characters without a piece, and the mark that stands for a space, are
 written as bytes; decoding gives back every text exactly. An empty text has
@@ -29,13 +29,12 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField,
 from rungs.llm.texts import mix, sequence_hashes, text_slices
 
 DROPOUT = 0.1
-VARIANTS = 2
 
 #: Words up to this many characters are merged together, longer ones alone.
 SHORT_WORD = 48
 
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 SPACE = "\u2581"
 _NEVER = np.iinfo(np.int64).max
@@ -128,9 +127,12 @@ class MergeTable:
                 consider(before[i], i)
         return [p for p in parts if p >= 0]
 
-    def merge_words(self, parts: np.ndarray, sizes: np.ndarray, keys: np.ndarray, limit: int
-                    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of many short words: each round takes every word's best merge."""
+    def merge_words(self, parts: np.ndarray, sizes: np.ndarray, keys: np.ndarray, limit: int,
+                    made: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of many short words: each round takes every word's best merge.
+
+        The merges are added to ``made`` as arrays of word, place and piece.
+        """
         word = np.repeat(np.arange(len(sizes)), sizes)
         place = _gather(np.zeros(len(sizes), np.int64), sizes)
         best = self._merges_after(parts, word)
@@ -150,6 +152,8 @@ class MergeTable:
             skipped = _drawn(keys[word[at]], place[at].astype(np.uint64), piece.astype(np.uint64)) < limit
             best[at[skipped]] = _NEVER
             at, piece = at[~skipped], piece[~skipped]
+            if made is not None:
+                made.append(np.stack([word[at], place[at], piece]))
             parts[at] = piece
             stays = np.ones(len(parts), bool)
             stays[at + 1] = False
@@ -179,9 +183,12 @@ class MergeTable:
             parts[at:at + len(ids)] = ids
         return parts, word
 
-    def encode(self, texts: list[str], variants: np.ndarray, seed: int, dropout: float
+    def encode(self, texts: list[str], documents: np.ndarray, seed: int, dropout: float
                ) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of all texts in a row, and how many each text has."""
+        """Pieces of all texts in a row, and how many each text has.
+
+        ``documents`` holds a number for each text that its cuts follow from.
+        """
         codes = np.frombuffer("".join(" " + t for t in texts if t).encode("utf-32-le"), np.uint32)
         lengths = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
         if not len(codes):
@@ -194,26 +201,47 @@ class MergeTable:
         ends = np.append(starts[1:], len(codes))
         text_of = np.flatnonzero(lengths)[np.searchsorted(text_starts, starts, "right") - 1]
         hashes = sequence_hashes(mix(codes.astype(np.uint64) + np.uint64(1)), starts, ends)
-        hashes = mix(hashes + variants[text_of].astype(np.uint64) + np.uint64(VARIANTS * seed))
-        keys, first, word_of = np.unique(hashes, return_index=True, return_inverse=True)
-        sizes = (ends - starts)[first]
-        keys, limit = keys & np.uint64(0xFFFFFFFF), int(dropout * (1 << 32))
+        occurrence = np.arange(len(starts)) - np.searchsorted(text_of, text_of)
+        own = mix(documents.astype(np.uint64) + np.uint64(seed))[text_of] + occurrence.astype(np.uint64)
+        keys, limit = mix(hashes ^ mix(own)) & np.uint64(0xFFFFFFFF), int(dropout * (1 << 32))
+        sizes = ends - starts
+
+        # Short words without dropout, each distinct one once.
         short = np.flatnonzero(sizes <= SHORT_WORD)
-        parts, word = self.merge_words(self.symbols[codes[_gather(starts[first[short]], sizes[short])]],
-                                       sizes[short], keys[short], limit)
-        all_parts, all_words = [parts], [short[np.sort(word)]]
-        for w in np.flatnonzero(sizes > SHORT_WORD).tolist():
-            a = starts[first[w]]
-            own = self.merge_word(self.symbols[codes[a:a + sizes[w]]].tolist(), int(keys[w]), limit)
-            all_parts.append(np.array(own))
-            all_words.append(np.full(len(own), w))
+        _, first, word_of = np.unique(hashes[short], return_index=True, return_inverse=True)
+        made = [np.zeros((3, 0), np.int64)]
+        parts, word = self.merge_words(self.symbols[codes[_gather(starts[short[first]], sizes[short[first]])]],
+                                       sizes[short[first]], keys[short[first]], 0, made)
+        all_parts, all_words = [parts], [np.sort(word)]
+
+        # Occurrences for which one of these merges is skipped.
+        made = np.concatenate(made, axis=1)
+        made = made[:, np.argsort(made[0], kind="stable")]
+        merges = np.bincount(made[0], minlength=len(first))
+        at = _gather((np.cumsum(merges) - merges)[word_of], merges[word_of])
+        which = np.repeat(np.arange(len(short)), merges[word_of])
+        skipped = _drawn(keys[short[which]], made[1, at].astype(np.uint64), made[2, at].astype(np.uint64)) < limit
+        varied = np.unique(which[skipped])
+        again = short[varied]
+        parts, word = self.merge_words(self.symbols[codes[_gather(starts[again], sizes[again])]],
+                                       sizes[again], keys[again], limit)
+        all_parts.append(parts)
+        all_words.append(len(first) + np.sort(word))
+        word_of[varied] = len(first) + np.arange(len(varied))
+
+        long = np.flatnonzero(sizes > SHORT_WORD)
+        for n, w in enumerate(long.tolist(), len(first) + len(varied)):
+            a = starts[w]
+            parts = self.merge_word(self.symbols[codes[a:a + sizes[w]]].tolist(), int(keys[w]), limit)
+            all_parts.append(np.array(parts))
+            all_words.append(np.full(len(parts), n))
+        cut_of = np.zeros(len(starts), np.int64)
+        cut_of[short], cut_of[long] = word_of, len(first) + len(varied) + np.arange(len(long))
+
         parts, word = self.as_pieces(np.concatenate(all_parts), np.concatenate(all_words))
-        order = np.argsort(word, kind="stable")
-        parts = parts[order]
-        counts = np.bincount(word, minlength=len(keys))
-        firsts = np.cumsum(counts) - counts
-        pieces = parts[_gather(firsts[word_of], counts[word_of])]
-        return pieces, np.bincount(text_of, counts[word_of], minlength=len(texts)).astype(np.int64)
+        counts = np.bincount(word)
+        pieces = parts[_gather((np.cumsum(counts) - counts)[cut_of], counts[cut_of])]
+        return pieces, np.bincount(text_of, counts[cut_of], minlength=len(texts)).astype(np.int64)
 
     def decode(self, pieces: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts that were encoded."""
@@ -228,11 +256,11 @@ def _encode_batches(model_file: str, seed: int, dropout: float) -> Callable:
         with open(SparkFiles.get(model_file), "rb") as file:
             table = MergeTable(file.read())
         for batch in batches:
-            variants = batch.column(batch.num_columns - 1).to_numpy()
+            documents = batch.column(batch.num_columns - 1).to_numpy()
             for first, _, bounds in text_slices(batch.column("text"), SLICE_BYTES):
                 part = batch.slice(first, len(bounds) - 1)
                 texts = part.column("text").to_pylist()
-                pieces, counts = table.encode(texts, variants[first:first + len(texts)], seed, dropout)
+                pieces, counts = table.encode(texts, documents[first:first + len(texts)], seed, dropout)
                 decodes = [a == (b or "") for a, b in zip(table.decode(pieces, counts), texts, strict=True)]
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(pieces.astype(np.int32)),
@@ -252,9 +280,8 @@ def with_pieces(documents: DataFrame, model_path: str, seed: int = 0,
     documents = documents.drop("pieces", "decodes")
     context = documents.sparkSession.sparkContext
     context.addFile(model_path)
-    variant = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(VARIANTS)).cast("int")
     schema = StructType([*documents.schema.fields, StructField("pieces", ArrayType(IntegerType())),
                          StructField("decodes", BooleanType())])
     name = model_path.rstrip("/").rpartition("/")[2]
-    return documents.withColumn("_variant", variant).mapInArrow(
+    return documents.withColumn("_document", F.xxhash64("doc_id")).mapInArrow(
         _encode_batches(name, seed, dropout), schema)

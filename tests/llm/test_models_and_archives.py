@@ -66,6 +66,17 @@ def test_pieces_vary_by_seed_and_decode(table, monkeypatch):
     assert table.encode(TEXTS, variants, 1, 0.3)[0].tolist() == seeds[1][0].tolist()
 
 
+def test_each_occurrence_of_a_word_is_cut_on_its_own(table):
+    words = [" international"] * 400
+    pieces, counts = table.encode(["".join(words)[1:]] * 2, np.array([1, 2]), 0, 0.1)
+    one, other = np.split(pieces, counts[:1])
+    assert one.tolist() != other.tolist()
+    cuts, ends = set(), np.cumsum(table.lengths[one])
+    for cut in np.split(one, np.flatnonzero(ends % len(words[0]) == 0) + 1):
+        cuts.add(tuple(cut.tolist()))
+    assert len(cuts - {()}) > 5
+
+
 def test_every_document_decodes(spark):
     rows = queries.sampled_pieces(spark, data_root("odd"))
     assert rows.where("not decodes").isEmpty() and rows.count() == 1000
