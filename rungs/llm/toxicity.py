@@ -55,6 +55,8 @@ _LETTER = _CLASS > 0
 _LETTER[0x80:] = True
 _SIGN, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _SIGN[[ord(c) for c in DISGUISES]] = True
+_LAST_SIGN = _SIGN.copy()
+_LAST_SIGN[ord("!")] = False  # after a word it ends the sentence
 _BETWEEN[[ord(c) for c in SEPARATORS[1:]]] = True
 
 
@@ -141,13 +143,14 @@ def disguised_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     """Start, end and row of each stretch of lower-case text that may be disguised."""
     starts, ends, rows = word_spans(data, bounds, NOT_SPACE)
     letter = _LETTER[data]
-    odd = np.zeros(len(data) + 1, np.int32)
-    before, here, after = letter[:-2], data[1:-1], letter[2:]
-    same = letter[1:-1] & (data[:-2] == here) & (here == data[2:]) & (here < 0x80)
-    odd[2:-1] = same | (_SIGN[here] & after) | (_BETWEEN[here] & before & after)
-    if len(data) > 1:
-        odd[1] = _SIGN[data[0]] & letter[1]
-    odd = np.cumsum(odd)
+    before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    before[1:], after[:-1] = letter[:-1], letter[1:]
+    edges = bounds[(bounds > 0) & (bounds < len(data))]  # texts are no neighbours
+    before[edges] = after[edges - 1] = False
+    same = letter & before & after & (data < 0x80)
+    same[1:-1] &= (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
+    odd = same | (_SIGN[data] & after) | (_LAST_SIGN[data] & before) | (_BETWEEN[data] & before & after)
+    odd = np.append(0, np.cumsum(odd))
     is_odd = odd[ends] > odd[starts]
     # Runs of words of one letter each, in one text.
     single = (ends - starts == 1) & (letter | _SIGN[data])[starts]

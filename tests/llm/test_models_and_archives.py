@@ -99,6 +99,17 @@ def test_disguised_words_are_restored(spark):
             "you stupid and", "you idiot and", "you moron and")
 
 
+def test_words_disguised_at_their_end_are_restored(spark):
+    """Made-up sentences; the sign may be the text's last byte or stand before a mark."""
+    plain = spark.createDataFrame([("you are a stupid idiot and those are jerks",)] * 50, "text string")
+    restore = toxicity.Restorer(toxicity.character_model(plain))
+    assert toxicity.restored_text("you idio7", restore) == "you idiot"
+    assert toxicity.restored_text("idio7 and jerk5 are", restore) == "idiot and jerks are"
+    texts = [b"an idio7", b"idio7.", b"kill!", b"5", b"a"]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    assert toxicity.disguised_spans(data, bounds)[2].tolist() == [0, 1]
+
+
 def test_toxicity_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 5.0), (2, "", 5.0), (3, "a" * 9, 5.0)], "doc_id long, text string, score double")
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, toxic int")
