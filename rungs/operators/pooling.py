@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rungs.session import shared_dir
+from rungs.session import checked_broadcast, shared_dir
 
 HOT_GROUP_ROWS = 100_000
 SALT_BUCKETS = 32
@@ -47,6 +47,8 @@ def join_group_totals(rows: DataFrame, totals: DataFrame, keys: list[str],
         totals = totals.checkpoint()
     hot = totals.where(F.col("_n") > hot_rows).select(*[F.col(k).alias(f"_h_{k}") for k in keys]) \
         .withColumn("_hot", F.lit(True))
+    # Otherwise an overestimate would shuffle all rows on the very keys to be split.
+    hot = checked_broadcast(hot)
     pairs = [(k, f"_h_{k}") for k in keys]
     flagged = rows.join(hot, null_safe_join_cond(rows, hot, pairs), "left").drop(
         *[f"_h_{k}" for k in keys])

@@ -229,12 +229,6 @@ def tag_domain_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def append_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Append-only capability fact: every valid load's rows, with load_id."""
-    t = Tables(spark, root)
-    return wh.capability_fact(_all_loads(t), t.chapter_dim, t.capability_dim).select("load_id", *wh.CAPABILITY_FACT_COLUMNS)
-
-
 def profile_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Persons whose domain level differs between the two rule profiles on the
     same staged ratings, for every valid load."""

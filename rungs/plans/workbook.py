@@ -159,17 +159,6 @@ def expertise_result(behaviours: DataFrame, quorum: int = 4) -> DataFrame:
     return pooled.select(*IDENTITY, level.cast("int").alias("level"))
 
 
-def score_workbooks(sheet_capabilities: DataFrame, sheet_behaviours: DataFrame,
-                    sheet_catalog: DataFrame) -> dict[str, DataFrame]:
-    """The three workbook results of every source."""
-    behaviours = behaviours_result(sheet_capabilities, sheet_behaviours, sheet_catalog)
-    return {
-        "f_resultado_capacidad": capabilities_result(sheet_capabilities, sheet_catalog),
-        "f_resultado_comportamiento": behaviours,
-        "f_resultado_expertise": expertise_result(behaviours),
-    }
-
-
 def level_cell_is_usable() -> F.Column:
     """A level cell that can become an int: empty, NaN, or a whole number in
     the int range (out-of-scale whole numbers are kept for later checks)."""

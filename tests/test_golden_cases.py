@@ -14,6 +14,7 @@ import pytest
 
 from rungs.plans import warehouse_queries as wq
 from rungs.plans import workbook_queries as bq
+from rungs.plans import workbook_runs as br
 from tests.compare import spark_rows
 from tests.conftest import new_folder
 from tests.tables import write_tables
@@ -121,6 +122,29 @@ def test_overall_levels(spark, golden):
     assert got == want
 
 
+def test_workbook_results_keep_every_rating_and_add_domain_rows(spark, golden):
+    capabilities = bq.workbook_capabilities(spark, golden).where("person_id = 'N'").collect()
+    got = sorted((r["rater_id"], r["capability"], r["level"], r["category"], r["domain_level"])
+                 for r in capabilities)
+    levels = zip(CORE + COMP, [3.0, 3.0, 0.0, 2.0, 0.0, 0.0], ["PRINCIPAL"] * 3 + ["COMPLEMENTARIA"] * 3)
+    rated = [(c, level, category, 1) for c, level, category in levels]
+    assert got == [(f"N-rater{r}", *row) for r in range(2) for row in rated]
+    behaviours = bq.workbook_behaviours(spark, golden).where("person_id = 'N'").collect()
+    assert sorted((r["rater_id"], r["behaviour"], r["level"]) for r in behaviours) == [
+        (f"N-rater{r}", *row) for r in range(2)
+        for row in [("Domain expertise", 1.0), *((b, 3.0) for b in BEHAVIOURS)]]
+
+
+def test_publishing_counts_the_rows_of_each_result(spark, golden):
+    manifest = {r["result"]: (r["version"], r["rows"]) for r in br.publish_workbooks(spark, golden).collect()}
+    ratings = len(_rows()["sheet_capabilities"])
+    assert manifest == {
+        "f_resultado_capacidad": (1, ratings),
+        # Everyone but O has capability ratings; N has two raters.
+        "f_resultado_comportamiento": (1, len(_rows()["sheet_behaviours"]) + len(CASES)),
+        "f_resultado_expertise": (1, len(CASES) + 1)}
+
+
 def test_several_raters_give_one_row_each(spark, golden):
     rows = wq.warehouse_expertise_fact(spark, golden, load_id=1).where("person_id = 'N'")
     assert rows.count() == 2
