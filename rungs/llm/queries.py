@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungs.llm import chunk_dedup, sharding, warc
+from rungs.llm.collocations import collocations as best_phrases
 from rungs.llm.decontamination import benchmark_hits
 from rungs.llm.licences import known_licences, matched_licences
 from rungs.llm.masked_lm import masked_scores
 from rungs.llm.merge_dropout import with_pieces
 from rungs.llm.near_duplicates import near_duplicates as near_duplicate_groups
+from rungs.llm.pair_merges import with_tokens
 from rungs.llm.quality_rules import as_expression, fit_rules, text_statistics
+from rungs.llm.source_divergence import source_divergences as divergences
 from rungs.llm.toxicity import with_toxicity
 from rungs.session import new_run_dir, stored
 from rungs.sources.tables import table_path
@@ -105,3 +111,35 @@ def piece_model() -> str:
 def masked_word_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well every document's words fit between their neighbours."""
     return masked_scores(table(spark, root, "documents"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases that stand together most."""
+    return best_phrases(table(spark, root, "documents"))
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergences(table(spark, root, "documents"))
+
+
+def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 of each row's ids as little-endian 32-bit integers."""
+    for batch in batches:
+        ids = batch.column(2)
+        data = ids.flatten().to_numpy().astype("<u4")
+        ends = ids.value_lengths().to_numpy().cumsum()
+        digests = [hashlib.sha256(data[end - n:end]).hexdigest()
+                   for end, n in zip(ends.tolist(), ids.value_lengths().to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(digests, pa.string()), batch.column(3)],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def word_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's tokens and of the text they decode to."""
+    tokens = with_tokens(table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")).mapInArrow(
+        _id_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

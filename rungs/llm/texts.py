@@ -60,6 +60,18 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES
         row = stop
 
 
+def row_slices(batch: pa.RecordBatch, column: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose values in ``column`` have at most ``limit`` bytes
+    together, or one row with more."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        last = max(int(np.searchsorted(ends, before + limit, "right")), first + 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray, table: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and row of every word; no word crosses a row's bounds."""
