@@ -8,9 +8,15 @@ are tested exactly as ``2 * count >= n``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rungs.functions.scale import COMPLEMENTARY, CORE
+
 
 def first_true(rungs: list[tuple[int, Column]], otherwise: int | None) -> Column:
     level, cond = rungs[0]
@@ -20,25 +26,59 @@ def first_true(rungs: list[tuple[int, Column]], otherwise: int | None) -> Column
     return expr.otherwise(F.lit(otherwise)).cast("int")
 
 
-def domain_rungs(c: dict[int, Column], k: dict[int, Column], n_core: Column,
-                 n_comp: Column) -> list[tuple[int, Column]]:
-    """Stage one. ``c[n]`` / ``k[n]`` count core / complementary ratings at
-    level n or above; ``n_core`` / ``n_comp`` are the denominators."""
-    return [
-        (5, (c[4] >= n_core) & (c[5] >= 2) & (k[5] >= 2)),
-        (4, (c[4] >= n_core) & (k[4] >= 2)),
-        (3, (c[3] >= n_core) & (2 * k[2] >= n_comp)),
-        (2, (2 * c[3] >= n_core) & (c[2] >= n_core)),
-        (1, 2 * c[2] >= n_core),
-    ]
+class Condition(NamedTuple):
+    """``times`` the ratings of ``category`` at ``min_level`` or above reach ``needed``,
+    a number or the column that holds the role's requirement."""
+
+    category: str
+    min_level: int
+    needed: int | str
+    times: int = 1
+
+    def count(self) -> Column:
+        return F.col(f"{'core' if self.category == CORE else 'comp'}_ge_{self.min_level}")
+
+    def threshold(self, denominators: dict[str, str]) -> Column:
+        return F.col(denominators[self.needed]) if isinstance(self.needed, str) else F.lit(self.needed)
+
+    def holds(self, denominators: dict[str, str]) -> Column:
+        return self.times * self.count() >= self.threshold(denominators)
+
+    def missing(self, denominators: dict[str, str]) -> Column:
+        """How many more such ratings make the condition hold; 0 if it does."""
+        enough = F.ceil(self.threshold(denominators) / self.times)
+        return F.greatest(enough - self.count(), F.lit(0)).cast("long")
+
+
+#: Columns of the denominators that conditions name, where the role's catalog sets them.
+REQUIRED = {"n_core": "n_core", "n_complementary": "n_complementary"}
+#: The same where the person's rated rows do.
+RATED = {"n_core": "rated_core", "n_complementary": "rated_complementary"}
+
+#: Stage one: what each level takes.
+DOMAIN_RUNGS: dict[int, list[Condition]] = {
+    5: [Condition(CORE, 4, "n_core"), Condition(CORE, 5, 2), Condition(COMPLEMENTARY, 5, 2)],
+    4: [Condition(CORE, 4, "n_core"), Condition(COMPLEMENTARY, 4, 2)],
+    3: [Condition(CORE, 3, "n_core"), Condition(COMPLEMENTARY, 2, "n_complementary", times=2)],
+    2: [Condition(CORE, 3, "n_core", times=2), Condition(CORE, 2, "n_core")],
+    1: [Condition(CORE, 2, "n_core", times=2)],
+}
 
 
-def domain_level(prefix_core: str = "core_ge_", prefix_comp: str = "comp_ge_",
-                 n_core: str = "n_core", n_comp: str = "n_complementary") -> Column:
+def domain_level(denominators: dict[str, str] = REQUIRED) -> Column:
     """Domain level from counter columns ``core_ge_{2..5}``, ``comp_ge_{2,4,5}``."""
-    c = {n: F.col(f"{prefix_core}{n}") for n in (2, 3, 4, 5)}
-    k = {n: F.col(f"{prefix_comp}{n}") for n in (2, 4, 5)}
-    return first_true(domain_rungs(c, k, F.col(n_core), F.col(n_comp)), 0)
+    return first_true([(level, reduce(and_, [c.holds(denominators) for c in conditions]))
+                       for level, conditions in DOMAIN_RUNGS.items()], 0)
+
+
+def missing_for_next_level() -> Column:
+    """The conditions of the level after ``domain_level`` that don't hold, as an
+    array of structs."""
+    gaps = [F.struct(F.lit(level).alias("target_level"), F.lit(c.category).alias("category"),
+                     F.lit(c.min_level).alias("min_level"), c.missing(REQUIRED).alias("missing"))
+            for level, conditions in DOMAIN_RUNGS.items() for c in conditions]
+    return F.filter(F.array(*gaps), lambda gap: (gap["target_level"] == F.col("domain_level") + 1)
+                    & (gap["missing"] > 0))
 
 
 def overall_rungs(quorum: Column) -> list[tuple[int, Column]]:

@@ -2,7 +2,8 @@
 
 All are left equi-joins that keep every input row: an unknown name keeps its
 row with a null key, and a name equal to k descriptions yields k rows. Names
-are matched exactly (case, spaces and accent encoding count). The right-hand
+are matched exactly (case, spaces and accent encoding count) unless the tables
+went through ``with_collation``. The right-hand
 sides are fixed-size tables, broadcast after a size check, so the rating rows
 are never shuffled for a lookup.
 """
@@ -16,6 +17,18 @@ from rungs.functions.scale import COMPLEMENTARY, CORE, count_where
 from rungs.session import checked_broadcast
 
 
+#: Texts that a collation applies to; ids stay exact.
+COLLATED_COLUMNS = ["role", "rater_role", "chapter", "capability", "behaviour", "category", "description"]
+#: Case and spaces at the end don't count; accents and leading spaces do.
+CASE_INSENSITIVE = "UTF8_LCASE_RTRIM"
+
+
+def with_collation(df: DataFrame, collation: str = CASE_INSENSITIVE) -> DataFrame:
+    """The table with its names under a collation, which every later comparison,
+    join and grouping of them then follows."""
+    return df.withColumns({c: F.collate(c, collation) for c in COLLATED_COLUMNS if c in df.columns})
+
+
 def resolve_key(df: DataFrame, dim: DataFrame, name_col: str, key_col: str) -> DataFrame:
     """Add ``key_col`` = key of every ``dim`` row whose description equals
     ``name_col``. Nulls never match."""
@@ -59,11 +72,35 @@ def catalog_as_of(catalog: DataFrame, chapter_dim: DataFrame, capability_dim: Da
     )
 
 
+def catalogs_in_force(catalog: DataFrame, periods: DataFrame, chapter_dim: DataFrame,
+                      capability_dim: DataFrame) -> DataFrame:
+    """The catalog rows in force in each of ``periods``, with names resolved and
+    the ``period``; both validity bounds inclusive."""
+    catalog = checked_broadcast(catalog)
+    in_force = (catalog["valid_from"] <= periods["period"]) & (
+        catalog["valid_to"].isNull() | (periods["period"] <= catalog["valid_to"]))
+    rows = periods.select("period").distinct().join(catalog, in_force)
+    return catalog_with_names(rows, chapter_dim, capability_dim).select(
+        "period", "chapter_key", "chapter", "role", "capability_key", "capability", "category")
+
+
+def _looked_up(df: DataFrame, table: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Add ``values`` of every row of ``table`` equal on all ``keys``; nulls never match."""
+    lookup = checked_broadcast(table.select(*[F.col(k).alias(f"_of_{k}") for k in keys], *values))
+    equal = [df[k] == lookup[f"_of_{k}"] for k in keys]
+    return df.join(lookup, equal, "left").drop(*[f"_of_{k}" for k in keys])
+
+
+def _period_key(named_catalog: DataFrame) -> list[str]:
+    """A catalog that holds several periods' rows is matched by period too."""
+    return ["period"] if "period" in named_catalog.columns else []
+
+
 def required_counts(named_catalog: DataFrame, core: str = CORE,
                     complementary: str = COMPLEMENTARY) -> DataFrame:
     """Core and complementary rows per (chapter, role); repeated rows count each
     time, other category texts count in neither. Null keys form groups."""
-    return named_catalog.groupBy("chapter", "role").agg(
+    return named_catalog.groupBy(*_period_key(named_catalog), "chapter", "role").agg(
         count_where(F.col("category") == core).alias("n_core"),
         count_where(F.col("category") == complementary).alias("n_complementary"),
     )
@@ -72,27 +109,13 @@ def required_counts(named_catalog: DataFrame, core: str = CORE,
 def attach_requirements(df: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``n_core`` / ``n_complementary`` of the row's (chapter, role);
     nulls never match and no match gives nulls."""
-    lookup = checked_broadcast(counts.select(
-        F.col("chapter").alias("_rc_chapter"), F.col("role").alias("_rc_role"),
-        "n_core", "n_complementary",
-    ))
-    cond = (df["chapter"] == lookup["_rc_chapter"]) & (df["role"] == lookup["_rc_role"])
-    return df.join(lookup, cond, "left").drop("_rc_chapter", "_rc_role")
+    return _looked_up(df, counts, [*_period_key(counts), "chapter", "role"], ["n_core", "n_complementary"])
 
 
 def categorize(df: DataFrame, named_catalog: DataFrame) -> DataFrame:
     """Add ``category`` of every catalog row equal on (chapter, role,
     capability) names; m matches give m rows, none a null category."""
-    lookup = checked_broadcast(named_catalog.select(
-        F.col("chapter").alias("_cc_chapter"), F.col("role").alias("_cc_role"),
-        F.col("capability").alias("_cc_capability"), "category",
-    ))
-    cond = (
-        (df["chapter"] == lookup["_cc_chapter"])
-        & (df["role"] == lookup["_cc_role"])
-        & (df["capability"] == lookup["_cc_capability"])
-    )
-    return df.join(lookup, cond, "left").drop("_cc_chapter", "_cc_role", "_cc_capability")
+    return _looked_up(df, named_catalog, [*_period_key(named_catalog), "chapter", "role", "capability"], ["category"])
 
 
 def concat_key_expr(role: str = "role", chapter: str = "chapter",

@@ -13,10 +13,10 @@ identities before the ladder is applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rungs.functions.ladders import domain_level, overall_level_all_rows
+from rungs.functions.ladders import RATED, domain_level, missing_for_next_level, overall_level_all_rows
 from rungs.functions.scale import (
     COMPLEMENTARY,
     CORE,
@@ -123,18 +123,25 @@ def domain_levels_from_fact(fact: DataFrame, chapter_dim: DataFrame, capability_
     return score_domain(named, current_catalog(catalog, chapter_dim, capability_dim))
 
 
-def score_domain(fact: DataFrame, named_catalog: DataFrame) -> DataFrame:
-    """The stage-one ladder over fact rows carrying chapter and capability names."""
+def counted_identities(fact: DataFrame, named_catalog: DataFrame) -> DataFrame:
+    """Each rated identity with its person's counters, what its chapter and role
+    require, and its ``domain_level``, from fact rows with names.
+
+    A ``named_catalog`` with a ``period`` column gives each period its own rows.
+    """
     rows = categorize(fact, named_catalog)
     # Partial counters per identity; the chapter name is a function of chapter_key.
     ident = rows.groupBy("load_id", "period", *IDENTITY, "chapter").agg(*_capability_partials())
     pooled = pool_totals(ident, ["load_id", "person_id"], CAPABILITY_COUNTERS)
     scored = attach_requirements(pooled, required_counts(named_catalog))
-    level = domain_level()
-    return scored.select(
-        "load_id", "period", *IDENTITY,
-        level.alias("domain_level"),
-        computed_level_label(level).alias("level_label"),
+    return scored.withColumn("domain_level", domain_level())
+
+
+def score_domain(fact: DataFrame, named_catalog: DataFrame) -> DataFrame:
+    """The stage-one ladder over fact rows carrying chapter and capability names."""
+    return counted_identities(fact, named_catalog).select(
+        "load_id", "period", *IDENTITY, "domain_level",
+        computed_level_label("domain_level").alias("level_label"),
     )
 
 
@@ -195,6 +202,35 @@ def expertise_levels(fact: DataFrame) -> DataFrame:
     )
 
 
+def person_levels(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
+                  behaviour_dim: DataFrame, named_catalog: DataFrame) -> DataFrame:
+    """(load_id, period, person_id, level): each person's overall level in each
+    valid load, judged by the rows of ``named_catalog``. A person's identities
+    share one level."""
+    fact = capability_fact(staged, chapter_dim, capability_dim, keep_names=True)
+    domain = score_domain(fact, named_catalog)
+    behaviours = behaviour_fact(staged, chapter_dim, capability_dim, behaviour_dim, named_catalog, domain)
+    return expertise_levels(behaviours).where(F.col("person_id").isNotNull()) \
+        .groupBy("load_id", "period", "person_id").agg(F.max("level").alias("level"))
+
+
+def compared_levels(levels: DataFrame, others: DataFrame, other_name: str, change: Column) -> DataFrame:
+    """Two scorings of the same loads side by side, with the ``change`` between them."""
+    others = others.select("load_id", "person_id", F.col("level").alias(other_name))
+    return levels.join(others, ["load_id", "person_id"]).select(
+        "load_id", "period", "person_id", "level", other_name, change.alias("change"))
+
+
+def next_level_gaps(fact: DataFrame, named_catalog: DataFrame) -> DataFrame:
+    """What each person still lacks for the next domain level, for every role and
+    chapter the catalog knows: one row per condition of that level that doesn't
+    hold, with the number of ratings that would make it hold."""
+    people = counted_identities(fact, named_catalog).where(
+        F.col("person_id").isNotNull() & F.col("n_core").isNotNull() & (F.col("domain_level") < 5))
+    keys = ["load_id", "period", "person_id", "role", "chapter_key", "domain_level"]
+    return people.select(*keys, missing_for_next_level().alias("gaps")).distinct().select(*keys, F.inline("gaps"))
+
+
 def profile_disagreement(staged: StagedLoads, chapter_dim: DataFrame, capability_dim: DataFrame,
                          catalog: DataFrame) -> DataFrame:
     """Persons of each valid load whose domain level under the workbook rules
@@ -211,7 +247,7 @@ def profile_disagreement(staged: StagedLoads, chapter_dim: DataFrame, capability
         *_capability_partials(),
     )
     workbook_level = F.when(F.col("person_id").isNull(), F.lit(0)).otherwise(
-        domain_level(n_core="rated_core", n_comp="rated_complementary"))
+        domain_level(RATED))
     workbook = rated.select("load_id", "period", "person_id", "rated_core",
                             "rated_complementary", workbook_level.alias("workbook_level"))
     warehouse = score_domain(fact, named).groupBy("load_id", "person_id").agg(

@@ -16,6 +16,7 @@ from rungs.operators import loads as load_ops
 from rungs.operators.loads import StagedLoads
 from rungs.operators import lookups
 from rungs.plans import warehouse as wh
+from rungs.session import stored
 from rungs.sources.tables import Tables, latest_load_id, latest_load_period
 
 
@@ -235,3 +236,39 @@ def profile_disagreement(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return wh.profile_disagreement(_all_loads(t), t.chapter_dim, t.capability_dim,
                                    t.capability_catalog)
+
+
+def next_level_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Which ratings, at what level and how many, each person of every valid
+    load lacks for the next domain level."""
+    t = Tables(spark, root)
+    fact = wh.capability_fact(_all_loads(t), t.chapter_dim, t.capability_dim, keep_names=True)
+    return wh.next_level_gaps(fact, lookups.current_catalog(t.capability_catalog, t.chapter_dim, t.capability_dim))
+
+
+def period_catalog_rescore(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's overall level by the current catalog and by the one in
+    force in the load's period: whose level owes to later catalog changes."""
+    t = Tables(spark, root)
+    staged, dims = _all_loads(t), (t.chapter_dim, t.capability_dim)
+    current = lookups.current_catalog(t.capability_catalog, *dims)
+    periods = load_ops.valid_loads(t.capability_stage, t.behaviour_stage)
+    then = stored(lookups.catalogs_in_force(t.capability_catalog, periods, *dims), "period-catalogs")
+    levels, period_levels = (wh.person_levels(staged, *dims, t.behaviour_dim, catalog) for catalog in (current, then))
+    return wh.compared_levels(levels, period_levels, "period_level", F.col("level") - F.col("period_level"))
+
+
+def collation_rescore(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's overall level with names matched exactly and as a
+    case-insensitive database matches them: whose level hangs on case or
+    trailing spaces."""
+    t = Tables(spark, root)
+    names = ["capability_stage", "behaviour_stage", "chapter_dim", "capability_dim", "behaviour_dim",
+             "capability_catalog"]
+    exact = [getattr(t, name) for name in names]
+    levels, collated = (
+        wh.person_levels(StagedLoads(capabilities, behaviours), chapters, skills, behaviour_dim,
+                         lookups.current_catalog(catalog, chapters, skills))
+        for capabilities, behaviours, chapters, skills, behaviour_dim, catalog
+        in (exact, [lookups.with_collation(table) for table in exact]))
+    return wh.compared_levels(levels, collated, "collated_level", F.col("collated_level") - F.col("level"))

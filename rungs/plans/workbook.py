@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungs.functions.ladders import domain_level, overall_level_fixed_quorum
+from rungs.functions.ladders import RATED, domain_level, overall_level_fixed_quorum
 from rungs.functions.scale import (
     DOMAIN_BEHAVIOUR,
     WORKBOOK_COMPLEMENTARY,
@@ -72,7 +72,7 @@ def person_domain_levels(categorized: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
     )
     null_person = F.col("person_id").isNull()
-    level = domain_level(n_core="rated_core", n_comp="rated_complementary")
+    level = domain_level(RATED)
     return per_person.select(
         *GROUP,
         F.when(null_person, F.lit(0)).otherwise(F.col("rated_core")).cast("long")
