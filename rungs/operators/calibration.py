@@ -8,23 +8,29 @@ mean of zero) and named in the result.
 
 The fit never touches raw rows after the first step: ratings are reduced to
 the sum and count of levels per (person, rater). With the abilities
-eliminated, the leniencies solve one linear system, and conjugate gradients
-settle it in a few dozen rounds, each two joins and two aggregations of the
-pair statistics. A fit that does not settle is an error, never a result.
+eliminated, the leniencies solve one linear system by conjugate gradients, in
+a form that needs one written table a round.
+
+A small residual does not mean a small error where effects travel far, as
+along a chain of people who link two raters each. Think of ratings as wires:
+the leniencies of two raters of a group err by no more than half the summed
+residuals times the resistance between them, which the hops that separate
+them bound. The fit ends when that bound, over the true residuals, is below
+the tolerance; one that does not get there is an error, never a result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rungs.operators.graph import connected_components
-from rungs.session import last_stored_kept, stored
+from rungs.session import checked_broadcast, last_stored_kept, stored
 
 MAX_ROUNDS = 1_000
 
-#: Largest mean residual of a rater's ratings, in levels, that counts as settled.
-TOLERANCE = 1e-6
+#: Largest error of a leniency, in levels.
+TOLERANCE = 1e-5
 
 
 def pair_statistics(ratings: DataFrame) -> DataFrame:
@@ -35,34 +41,69 @@ def pair_statistics(ratings: DataFrame) -> DataFrame:
         F.sum("level").cast("double").alias("s"), F.count(F.lit(1)).alias("n"))
 
 
-def _explained(pairs: DataFrame, value: str, total: str) -> DataFrame:
-    """Per rater, ``total``: the part of its pairs' ``value`` that the persons' means explain."""
-    means = pairs.groupBy("person_id").agg((F.sum(value) / F.sum("n")).alias("_mean"))
+def _explained(pairs: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    """(rater_id, explained): the part of its ratings' sums that the persons'
+    means explain; of the ratings themselves, or of ``values`` (rater_id, v)."""
+    sums = pairs.withColumn("_v", F.col("s")) if values is None else pairs.join(
+        values, "rater_id").withColumn("_v", F.col("n") * F.col("v"))
+    means = sums.groupBy("person_id").agg((F.sum("_v") / F.sum("n")).alias("_mean"))
     return pairs.join(means, "person_id").groupBy("rater_id").agg(
-        F.sum(F.col("n") * F.col("_mean")).alias(total))
-
-
-def _solve(pairs: DataFrame, max_rounds: int, tolerance: float) -> DataFrame:
-    """(rater_id, d, x): ratings and leniency up to a constant per group."""
-    raters = pairs.groupBy("rater_id").agg(F.sum("n").cast("double").alias("d"), F.sum("s").alias("_s"))
-    start = raters.join(_explained(pairs, "s", "_e"), "rater_id").select(
-        "rater_id", "d", F.lit(0.0).alias("x"), (F.col("_s") - F.col("_e")).alias("r"))
-    state = stored(start.withColumn("p", F.col("r") / F.col("d")), "leniency")
-    size = lambda df: df.agg(F.sum(F.col("r") * F.col("r") / F.col("d")).alias("size"),
-                             F.max(F.abs(F.col("r") / F.col("d"))).alias("worst")).first()
-    now = size(state)
-    for _ in range(max_rounds):
-        if now["worst"] is None or now["worst"] < tolerance:
-            return state.select("rater_id", "d", "x")
-        moved = pairs.join(state.select("rater_id", "p"), "rater_id").withColumn("_np", F.col("n") * F.col("p"))
-        step = stored(state.join(_explained(moved, "_np", "_w"), "rater_id").withColumn(
-            "q", F.col("d") * F.col("p") - F.col("_w")).drop("_w"), "leniency")
-        length = now["size"] / step.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
-        state = step.select("rater_id", "d", (F.col("x") + length * F.col("p")).alias("x"),
-                            (F.col("r") - length * F.col("q")).alias("r"), "p")
-        after = size(state)
-        state = state.withColumn("p", F.col("r") / F.col("d") + F.lit(after["size"] / now["size"]) * F.col("p"))
-        now = after
+        F.sum(F.col("n") * F.col("_mean")).alias("explained"))
+
+
+def _applied(pairs: DataFrame, state: DataFrame, value: Column) -> DataFrame:
+    """``state`` with ``w``: the system's matrix times ``value``."""
+    by_rater = _explained(pairs, state.select("rater_id", value.alias("v")))
+    return state.join(by_rater, "rater_id").withColumn("w", F.col("d") * value - F.col("explained")).drop("explained")
+
+
+def _hops(pairs: DataFrame, groups: DataFrame) -> int:
+    """The most persons on the way between two raters of a group, or more."""
+    reached = frontier = stored(groups.groupBy("rater_group").agg(F.min("rater_id").alias("rater_id"))
+                                .select("rater_id"), "reached")
+    rounds = 0
+    while True:
+        persons = pairs.join(frontier, "rater_id", "left_semi").select("person_id").distinct()
+        frontier = stored(pairs.join(persons, "person_id", "left_semi").select("rater_id").distinct()
+                          .join(reached, "rater_id", "left_anti"), "reached")
+        if frontier.isEmpty():
+            return 2 * rounds
+        reached = reached.unionByName(frontier)
+        rounds += 1
+
+
+def _solve(pairs: DataFrame, hops: int, max_rounds: int, tolerance: float) -> DataFrame:
+    """(rater_id, x): leniencies up to a constant per group."""
+    raters = pairs.groupBy("rater_id").agg(F.sum("n").cast("double").alias("d"), F.sum("s").alias("total"))
+    wanted = stored(raters.join(_explained(pairs), "rater_id").select(
+        "rater_id", "d", (F.col("total") - F.col("explained")).alias("b"), F.lit(0.0).alias("x")), "leniency")
+    x, rounds = wanted.select("rater_id", "x"), 0
+    while rounds < max_rounds:
+        # From the true residuals, as rounding makes those carried along drift.
+        state = stored(_applied(pairs, wanted.drop("x").join(x, "rater_id"), F.col("x")).select(
+            "rater_id", "d", "x", (F.col("b") - F.col("w")).alias("r"), F.lit(0.0).alias("p"), F.lit(0.0).alias("q")),
+            "leniency")
+        first, size, step = True, None, None
+        while rounds < max_rounds:
+            seen, z = Observation(), F.col("r") / F.col("d")
+            moved = _applied(pairs, state, z)
+            moved = stored(moved.observe(
+                seen, F.sum(F.abs("r")).alias("off"), F.sum(F.col("r") * z).alias("size"),
+                F.sum(F.col("w") * z).alias("bend")), "leniency")
+            now = seen.get
+            x = moved.select("rater_id", "x")
+            # Two ratings are wires of at most 1 each: a hop resists by 2 at most.
+            if now["off"] is None or hops * now["off"] < tolerance * (1 if first else 0.1):
+                break
+            rounds += 1
+            turn = now["size"] / size if size else 0.0
+            step = now["size"] / (now["bend"] - (turn * now["size"] / step if step else 0.0))
+            first, size = False, now["size"]
+            state = moved.withColumns({"p": z + F.lit(turn) * F.col("p"), "q": F.col("w") + F.lit(turn) * F.col("q")}) \
+                .select("rater_id", "d", (F.col("x") + F.lit(step) * F.col("p")).alias("x"),
+                        (F.col("r") - F.lit(step) * F.col("q")).alias("r"), "p", "q")
+        if first:
+            return x
     raise RuntimeError(f"leniencies did not settle within {max_rounds} rounds")
 
 
@@ -72,16 +113,39 @@ def fit_leniency(ratings: DataFrame, max_rounds: int = MAX_ROUNDS,
     smallest rater id of the group in which leniencies are comparable."""
     with last_stored_kept(ratings.sparkSession):
         pairs = stored(pair_statistics(ratings), "rating-pairs")
-        solved = _solve(pairs, max_rounds, tolerance)
         # Persons and raters are different nodes, even where one is both.
         links = pairs.select(F.concat(F.lit("r"), "rater_id").alias("a"), F.concat(F.lit("s"), "person_id").alias("b"))
-        groups = connected_components(links).where(F.col("node_id").startswith("r")).select(
-            F.expr("substring(node_id, 2)").alias("rater_id"), F.expr("substring(component, 2)").alias("rater_group"))
-        solved = solved.join(groups, "rater_id")
-        centres = solved.groupBy("rater_group").agg((F.sum(F.col("d") * F.col("x")) / F.sum("d")).alias("_centre"))
+        groups = stored(connected_components(links).where(F.col("node_id").startswith("r")).select(
+            F.expr("substring(node_id, 2)").alias("rater_id"), F.expr("substring(component, 2)").alias("rater_group")),
+            "rater-groups")
+        # A person with a single rater says nothing about that rater's leniency.
+        several = pairs.groupBy("person_id").agg(F.count(F.lit(1)).alias("raters")).where("raters > 1")
+        shared = stored(pairs.join(several, "person_id", "left_semi"), "shared-pairs")
+        solved = _solve(shared, _hops(shared, groups), max_rounds, tolerance)
         per_rater = pairs.groupBy("rater_id").agg(
             F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("persons"),
             (F.sum("s") / F.sum("n")).alias("mean_level"))
-        return stored(per_rater.join(solved.join(centres, "rater_group"), "rater_id").select(
+        fitted = stored(per_rater.join(groups, "rater_id").join(solved, "rater_id", "left").withColumn(
+            "x", F.coalesce("x", F.lit(0.0))), "fitted")
+        centres = fitted.groupBy("rater_group").agg(
+            (F.sum(F.col("ratings") * F.col("x")) / F.sum("ratings")).alias("_centre"))
+        return stored(fitted.join(centres, "rater_group").select(
             "rater_id", "ratings", "persons", "mean_level",
             (F.col("x") - F.col("_centre")).alias("leniency"), "rater_group"), "leniencies")
+
+
+def subjects(ratings: DataFrame) -> DataFrame:
+    """Ratings whose ``person_id`` stands for the person in that period, since
+    people grow."""
+    return ratings.where(F.col("person_id").isNotNull() & F.col("period").isNotNull()).withColumn(
+        "person_id", F.concat_ws("/", F.col("person_id"), F.col("period").cast("string")))
+
+
+def adjusted(ratings: DataFrame, leniencies: DataFrame) -> DataFrame:
+    """Ratings with the rater's leniency taken off, rounded to the scale. Levels
+    outside it, and those of raters without a leniency, stay."""
+    known = checked_broadcast(leniencies.select("rater_id", "leniency"))
+    level = F.least(F.greatest(F.floor(F.col("level") - F.col("leniency") + 0.501), F.lit(0)), F.lit(5)).cast("int")
+    usable = F.col("level").between(0, 5) & F.col("leniency").isNotNull()
+    return ratings.join(known, "rater_id", "left").withColumn(
+        "level", F.when(usable, level).otherwise(F.col("level"))).select(*ratings.columns)

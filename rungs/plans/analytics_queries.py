@@ -144,7 +144,5 @@ def rater_severity_calibration(spark: SparkSession, root: str) -> DataFrame:
     jointly with person ability over the rows that currently define each
     period. A person's ability is estimated per period, since people grow."""
     t = Tables(spark, root)
-    rows = analytics.defining_rows(t.capability_stage, t.behaviour_stage)
-    subjects = rows.where(F.col("person_id").isNotNull()).withColumn(
-        "person_id", F.concat_ws("/", F.col("person_id"), F.col("period").cast("string")))
-    return calibration.fit_leniency(subjects)
+    return calibration.fit_leniency(calibration.subjects(
+        analytics.defining_rows(t.capability_stage, t.behaviour_stage)))

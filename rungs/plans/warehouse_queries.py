@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungs.functions.scale import level_label
+from rungs.operators import calibration
 from rungs.operators import loads as load_ops
 from rungs.operators.loads import StagedLoads
 from rungs.operators import lookups
@@ -272,3 +273,16 @@ def collation_rescore(spark: SparkSession, root: str) -> DataFrame:
         for capabilities, behaviours, chapters, skills, behaviour_dim, catalog
         in (exact, [lookups.with_collation(table) for table in exact]))
     return wh.compared_levels(levels, collated, "collated_level", F.col("collated_level") - F.col("level"))
+
+
+def calibrated_expertise_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's overall level as rated and with every rater's leniency
+    taken off: how far severity moves people across rungs."""
+    t = Tables(spark, root)
+    leniencies = calibration.fit_leniency(calibration.subjects(t.capability_stage))
+    catalog = lookups.current_catalog(t.capability_catalog, t.chapter_dim, t.capability_dim)
+    levels, calibrated = (
+        wh.person_levels(staged, t.chapter_dim, t.capability_dim, t.behaviour_dim, catalog) for staged in (
+            _all_loads(t), StagedLoads(*(calibration.adjusted(stage, leniencies)
+                                         for stage in (t.capability_stage, t.behaviour_stage)))))
+    return wh.compared_levels(levels, calibrated, "calibrated_level", F.col("calibrated_level") - F.col("level"))

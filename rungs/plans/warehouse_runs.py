@@ -25,7 +25,7 @@ from rungs.operators.loads import (
     valid_loads,
 )
 from rungs.plans import warehouse as wh
-from rungs.session import checked_broadcast, new_run_dir, shared_dir
+from rungs.session import checked_broadcast, new_run_dir
 from rungs.sources import sinks
 from rungs.sources.sinks import append_rows, read_fact, read_if_exists, replace_periods
 from rungs.sources.tables import Tables, latest_load_id
@@ -49,11 +49,11 @@ EXPERTISE_FACT = StructType([
 ])
 JOURNAL = StructType([
     StructField("load_id", _L), StructField("requested_at", TimestampType()),
-    StructField("outcome", _S), StructField("period", _I),
+    StructField("outcome", _S), StructField("period", _I), StructField("run", _I),
 ])
 
-#: Periods whose three tables are written before their requests count as finished.
-PERIODS_PER_BATCH = 12
+#: Requests that are worked off together and then count as finished.
+REQUESTS_PER_BATCH = 50
 
 TABLE_NAMES = {"capability": "capability_fact", "behaviour": "behaviour_fact",
                "expertise": "expertise_fact"}
@@ -124,50 +124,57 @@ def request_outcomes(load_requests: DataFrame, capability_stage: DataFrame,
 def replay_requests(load_requests: DataFrame, capability_stage: DataFrame,
                     behaviour_stage: DataFrame, chapter_dim: DataFrame,
                     capability_dim: DataFrame, behaviour_dim: DataFrame, catalog: DataFrame,
-                    target: str, periods_per_batch: int = PERIODS_PER_BATCH) -> DataFrame:
+                    target: str, requests_per_batch: int = REQUESTS_PER_BATCH,
+                    max_batches: int | None = None) -> DataFrame:
     """Apply every expertise request in request order to the fact tables under
-    ``target``; returns the expertise fact table afterwards. Periods are
-    replaced in batches, each recorded in the journal once its three tables
-    are written."""
+    ``target``; returns the expertise fact table afterwards.
+
+    Requests are worked off in batches. A batch writes the periods whose last
+    valid request it holds, and then all its requests enter the journal with the
+    number of the run, late ones for finished periods too. A run that stopped,
+    or was told to after ``max_batches``, is resumed by the next one.
+    """
     spark = capability_stage.sparkSession
     journal_path = f"{target}/request_journal"
     outcomes = request_outcomes(load_requests, capability_stage, behaviour_stage)
     done = read_if_exists(spark, journal_path, JOURNAL)
+    run = 1 if done is None else done.agg(F.max("run")).first()[0] + 1
     pending = outcomes if done is None else outcomes.join(
         done.select("load_id", "requested_at"), ["load_id", "requested_at"], "left_anti")
-    # One row per request, read several times below: computed once.
-    shared_dir(spark)
-    pending = pending.checkpoint()
-    # One row per period, in request order.
-    applied = pending.where(F.col("outcome") == "applied").select("period", "load_id", "requested_at") \
-        .distinct().orderBy("requested_at", "load_id").collect()
-    journal = ["load_id", "requested_at", "outcome", "period"]
-    for first in range(0, len(applied), periods_per_batch):
-        batch = applied[first:first + periods_per_batch]
-        periods = [r["period"] for r in batch]
-        sel = F.col("load_id").isin([r["load_id"] for r in batch])
-        staged = StagedLoads(capability_stage.where(sel), behaviour_stage.where(sel))
-        staged_periods = spark.createDataFrame([(r["period"], r["load_id"]) for r in batch],
-                                               "period int, load_id long")
-
-        def write(name: str, df: DataFrame, periods=periods, loads=staged_periods) -> DataFrame:
-            replace_periods(df.select(*COLUMNS[name]), f"{target}/{TABLE_NAMES[name]}", periods)
-            back = fact_table(spark, target, name).where(F.col("period").isin(periods))
-            # Each replayed period holds exactly one load: put its id back.
-            return back.join(F.broadcast(loads), "period")
-
-        written = write("capability", wh.capability_fact(staged, chapter_dim, capability_dim))
-        domain = wh.domain_levels_from_fact(written, chapter_dim, capability_dim, catalog)
-        written = write("behaviour", wh.behaviour_fact(staged, chapter_dim, capability_dim,
-                                                       behaviour_dim, catalog, domain))
-        write("expertise", wh.expertise_levels(written))
+    requests = pending.orderBy("requested_at", "load_id").toArrow()
+    for first in range(0, len(requests), requests_per_batch)[:max_batches]:
+        batch = spark.createDataFrame(requests.slice(first, requests_per_batch)).withColumn("run", F.lit(run))
+        applied = batch.where(F.col("outcome") == "applied").select("period", "load_id")
+        loads = applied.collect()
+        if loads:
+            _replace_loads(capability_stage, behaviour_stage, chapter_dim, capability_dim, behaviour_dim, catalog,
+                           target, {r["load_id"]: r["period"] for r in loads})
         # The batch's requests are finished only now: a stopped run resumes here.
-        append_rows(pending.where(F.col("period").isin(periods) & F.col("outcome").isin("applied", "superseded")),
-                    journal_path, journal)
-    append_rows(pending.where(~F.col("outcome").isin("applied", "superseded")), journal_path, journal)
+        append_rows(batch, journal_path, JOURNAL.fieldNames())
     return fact_table(spark, target, "expertise")
 
 
+def _replace_loads(capability_stage: DataFrame, behaviour_stage: DataFrame, chapter_dim: DataFrame,
+                   capability_dim: DataFrame, behaviour_dim: DataFrame, catalog: DataFrame,
+                   target: str, loads: dict[int, int]) -> None:
+    """Score ``loads``, each the only one of its period, and replace their periods."""
+    spark, periods = capability_stage.sparkSession, [*loads.values()]
+    wanted = F.col("load_id").isin([*loads])
+    staged = StagedLoads(capability_stage.where(wanted), behaviour_stage.where(wanted))
+    owners = spark.createDataFrame([*loads.items()], "load_id long, period int")
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        replace_periods(df.select(*COLUMNS[name]), f"{target}/{TABLE_NAMES[name]}", periods)
+        # Each of these periods holds exactly one load: put its id back.
+        return fact_table(spark, target, name).where(F.col("period").isin(periods)).join(F.broadcast(owners), "period")
+
+    written = write("capability", wh.capability_fact(staged, chapter_dim, capability_dim))
+    domain = wh.domain_levels_from_fact(written, chapter_dim, capability_dim, catalog)
+    written = write("behaviour", wh.behaviour_fact(staged, chapter_dim, capability_dim,
+                                                   behaviour_dim, catalog, domain))
+    write("expertise", wh.expertise_levels(written))
+
+
 def replace_period_all_loads(capability_stage: DataFrame, behaviour_stage: DataFrame,
                              chapter_dim: DataFrame, capability_dim: DataFrame,
                              target: str) -> DataFrame:
@@ -216,6 +223,20 @@ def warehouse_replay_requests(spark: SparkSession, root: str,
                            t.capability_catalog, target)
 
 
+def warehouse_resume(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replay the request log up to its middle, resume, and return the journal:
+    each request's status and the run that finished it."""
+    t = Tables(spark, root)
+    target = target or new_run_dir(spark, "warehouse")
+    half = max(1, expertise_requests(t.load_requests).select("load_id", "requested_at").distinct().count() // 2)
+    for max_batches in (1, None):
+        replay_requests(t.load_requests, t.capability_stage, t.behaviour_stage, t.chapter_dim, t.capability_dim,
+                        t.behaviour_dim, t.capability_catalog, target, half, max_batches)
+    status = F.when(F.col("outcome").isin("applied", "superseded"), "valid").otherwise(F.col("outcome"))
+    return read_fact(spark, f"{target}/request_journal", JOURNAL, JOURNAL.fieldNames()).select(
+        "requested_at", "load_id", status.alias("status"), "period", "run")
+
+
 def replace_period(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The capability fact after every valid load replaced its period."""
     t = Tables(spark, root)

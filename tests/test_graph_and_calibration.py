@@ -80,14 +80,23 @@ def test_salted_join_equals_plain_join(spark):
 def test_leniency_along_a_chain_equals_least_squares(spark):
     """Each person links two raters only, so that effects travel far."""
     rng = random.Random(4)
-    rows = [(f"P{i}", f"R{i + k}", rng.randint(0, 5)) for i in range(12) if i != 6 for k in (0, 1)]
+    rows = [(f"P{i}", f"R{i + k}", rng.randint(0, 5)) for i in range(40) if i != 6 for k in (0, 1)]
     got = {r["rater_id"]: r for r in calibration.fit_leniency(_stage(spark, [*rows, (None, "R3", 5)])).collect()}
     people, raters = (sorted({r[k] for r in rows}) for k in (0, 1))
     design = np.array([[p == q for q in people] + [r == q for q in raters] for p, r, _ in rows], float)
     fitted = np.linalg.lstsq(design, np.array([r[2] for r in rows], float))[0][len(people):]
-    for first, last in ((0, 6), (7, 12)):
+    for first, last in ((0, 6), (7, 40)):
         group = [f"R{i}" for i in range(first, last + 1)]
         values = np.array([fitted[raters.index(r)] for r in group])
         weights = np.array([got[r]["ratings"] for r in group])
-        assert np.allclose([got[r]["leniency"] for r in group], values - np.average(values, weights=weights), atol=1e-3)
+        assert np.allclose([got[r]["leniency"] for r in group], values - np.average(values, weights=weights), atol=1e-5)
         assert {got[r]["rater_group"] for r in group} == {min(group)}
+
+
+def test_levels_lose_their_raters_leniency(spark):
+    ratings = _stage(spark, [("P", "R0", 3), ("P", "R0", 0), ("P", "R0", 9), ("P", "R1", 1), ("P", "R2", 2),
+                             ("P", None, None)])
+    leniencies = spark.createDataFrame([("R0", 0.6), ("R1", -0.499)], "rater_id string, leniency double")
+    got = calibration.adjusted(ratings, leniencies)
+    assert sorted((r["rater_id"] or "", r["level"]) for r in got.collect() if r["rater_id"]) == [
+        ("R0", 0), ("R0", 2), ("R0", 9), ("R1", 2), ("R2", 2)]

@@ -105,11 +105,33 @@ def test_a_stopped_replay_resumes_at_its_first_unfinished_batch(spark, monkeypat
 
     monkeypatch.setattr(wr, "append_rows", stop_at_the_second)
     with pytest.raises(InterruptedError):
-        wr.replay_requests(*tables, target, periods_per_batch=2)
+        wr.replay_requests(*tables, target, requests_per_batch=7)
     monkeypatch.undo()
-    done = {r["period"] for r in spark.read.parquet(f"{target}/request_journal").collect()}
+    done = {r["period"] for r in spark.read.parquet(f"{target}/request_journal").where("outcome = 'applied'").collect()}
     files = lambda: {f for p in done for f in glob.glob(f"{target}/*_fact/period={p}/*.parquet")}
     before = files()
-    resumed = spark_rows(wr.replay_requests(*tables, target, periods_per_batch=12))
+    resumed = spark_rows(wr.replay_requests(*tables, target))
     assert before and files() == before
     assert resumed == spark_rows(wr.replay_requests(*tables, new_folder("rungs-wh-")))
+
+
+def test_the_journal_holds_every_request_and_its_run(spark):
+    root, target = data_root("sf0.01"), new_folder("rungs-wh-")
+    journal = sorted(map(tuple, wr.warehouse_resume(spark, root, target).collect()))
+    requests = Tables(spark, root).load_requests.where(F.col("action") == "RESULTADO_EXPERTISE")
+    assert [r[:2] for r in journal] == sorted({(r["requested_at"], r["load_id"]) for r in requests.collect()})
+    runs = [r[4] for r in journal]
+    assert runs == sorted(runs) and set(runs) == {1, 2}
+    assert all((status == "valid") == (period is not None) for _, _, status, period, _ in journal)
+    assert _table(spark, target, "expertise") == spark_rows(wr.warehouse_replay_requests(spark, root))
+
+
+def test_a_late_request_for_a_finished_period_is_journaled(spark):
+    t, target = Tables(spark, data_root("sf0.01")), new_folder("rungs-wh-")
+    rest = (t.capability_stage, t.behaviour_stage, t.chapter_dim, t.capability_dim, t.behaviour_dim,
+            t.capability_catalog, target)
+    before = spark_rows(wr.replay_requests(t.load_requests, *rest))
+    late = t.load_requests.where("load_id = 3").limit(1).withColumn("requested_at", F.lit("2001-01-01").cast("timestamp"))
+    assert spark_rows(wr.replay_requests(t.load_requests.unionByName(late), *rest)) == before
+    journal = spark.read.parquet(f"{target}/request_journal").where("run = 2").collect()
+    assert [(r["load_id"], r["outcome"]) for r in journal] == [(3, "superseded")]
