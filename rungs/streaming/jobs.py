@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from rungs.functions.scale import count_where
 from rungs.operators.loads import EXPERTISE_ACTION, StagedLoads
 from rungs.plans import warehouse as wh
+from rungs.plans.workbook_runs import publish_arrived
 from rungs.schemas import BEHAVIOUR_STAGE, CAPABILITY_STAGE
 from rungs.session import checked_broadcast, stored
 from rungs.sources.sinks import read_if_exists
@@ -157,3 +158,19 @@ def run_domain_levels(staged: DataFrame, chapter_dim: DataFrame, capability_dim:
         .groupBy("load_id").agg(F.max_by("scoring", "batch").alias("scoring"))
     return spark.read.parquet(f"{work}/domain").join(
         current, ["load_id", "scoring"], "left_semi").select("load_id", *wh.DOMAIN_COLUMNS)
+
+
+# --- rating workbooks as they arrive -------------------------------------------------
+
+
+def run_workbook_arrivals(files: DataFrame, catalog: DataFrame, listing: DataFrame, out: str, work: str) -> None:
+    """Score each rating workbook of the stream ``files`` once it has arrived and
+    publish its results under ``out``.
+
+    A micro-batch is one attempt, named after the stream's own folder: repeated
+    after a restart, it publishes nothing twice.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_arrived(batch, catalog, listing, out, f"{work}#{batch_id}")
+
+    _run(files, publish, f"{work}/checkpoint", output_mode="append")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rungs.operators.loads import StagedLoads
 from rungs.plans import warehouse as wh
+from rungs.plans import workbook_runs
 from rungs.sources.tables import read_table
-from rungs.streaming import jobs
+from rungs.streaming import jobs, queries
 from rungs.streaming import streaming_sql as ssql
 from rungs.sources.streams import stream_table
 from tests.compare import assert_same_bag, spark_rows, data_root, duck
@@ -87,3 +90,31 @@ def test_request_dispatch_handles_late_rows_across_restarts(spark):
     late.coalesce(1).write.mode("append").parquet(f"{root}/load_requests.parquet")
     final = jobs.run_request_dispatch(stream_table(spark, root, "load_requests"), work)
     assert_same_bag(final, duck(src), ssql.STREAM_REQUEST_DISPATCH_SQL)
+
+
+def test_arriving_workbooks_are_published_once(spark, monkeypatch):
+    """In several batches, the first of which stops between its results and after its commit."""
+    source, root = data_root("sf0.001"), new_folder("rungs-arrivals-")
+    spark.read.parquet(f"{source}/workbook_files.parquet").repartition(3).write.parquet(f"{root}/workbook_files.parquet")
+    spark.read.parquet(f"{source}/result_folder_files.parquet").write.parquet(f"{root}/result_folder_files.parquet")
+    out, work = new_folder("rungs-arrivals-"), new_folder("rungs-arrivals-")
+    publish = jobs.publish_arrived
+
+    def stop(*_):
+        raise InterruptedError
+
+    def stop_afterwards(*args):
+        publish(*args)
+        raise InterruptedError
+
+    for module, name, action in ((workbook_runs.wb, "expertise_result", stop), (jobs, "publish_arrived", stop_afterwards)):
+        monkeypatch.setattr(module, name, action)
+        with pytest.raises(StreamingQueryException):
+            queries.workbook_arrival_stream(spark, root, out, work, 1)
+        monkeypatch.undo()
+    got = queries.workbook_arrival_stream(spark, root, out, work, 1)
+    whole = new_folder("rungs-arrivals-")
+    assert spark_rows(got) == spark_rows(workbook_runs.workbook_folder_run(spark, source, whole))
+    reasons = [sorted((r["source"], r["reason"]) for r in spark.read.parquet(f"{folder}/rejected_workbooks").collect())
+               for folder in (out, whole)]
+    assert reasons[0] == reasons[1] != []
