@@ -31,7 +31,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 ENDINGS = ["s", "t", "m", "d", "re", "ve", "ll"]
 
 #: Bytes of text whose words are looked up at a time, or one longer text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+#: Bytes of text whose words are encoded together.
+BLOCK_BYTES = 8 << 20
 
 SPACE, LETTER, DIGIT, OTHER, SPECIAL = range(5)
 #: Code points that stand for special tokens; no valid text holds them.
@@ -188,17 +190,15 @@ class PairMerges:
 def _encode(tokenizer: PairMerges) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = mix(np.arange(1, CODE_POINTS + 1, dtype=np.uint64))
-        for batch in batches:
+        for block in (block for batch in batches for block in row_slices(batch, 1, BLOCK_BYTES)):
             slices, texts, hashes = [], [], []
-            for part in row_slices(batch, 1, SLICE_BYTES):
+            for part in row_slices(block, 1, SLICE_BYTES):
                 joined, points, first, last, rows = tokenizer.words([t or "" for t in part.column(1).to_pylist()])
                 found, at, word = np.unique(sequence_hashes(values[points], first, last),
                                             return_index=True, return_inverse=True)
                 texts += [joined[a:b] for a, b in zip(first[at].tolist(), last[at].tolist(), strict=True)]
-                slices.append((part.column(0), np.bincount(rows, minlength=len(part)), word, len(found)))
+                slices.append((part.column(0), np.bincount(rows, minlength=len(part)), word.astype(np.int32), len(found)))
                 hashes.append(found)
-            if not slices:
-                continue
             _, at, distinct = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
             ids, sizes = tokenizer.merged([texts[k] for k in at.tolist()])
             starts = np.cumsum(sizes) - sizes
