@@ -138,8 +138,8 @@ def _count_block(block: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
         columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (part["lang"], phrase)]
         return pa.RecordBatch.from_arrays([*columns, pa.array(totals)], ["lang", "phrase", "n"])
 
-    langs = _changes(numbers[0])
-    yield rows(langs, 0, np.add.reduceat(counts, langs))
+    _, langs, spoken = np.unique(numbers[0], return_index=True, return_inverse=True)
+    yield rows(langs, 0, np.bincount(spoken, counts).astype(np.int64))
     leads = _changes(*numbers[:2])
     totals = np.add.reduceat(counts, leads)
     often = totals >= least
@@ -176,7 +176,8 @@ def _count_phrases(least: int) -> Callable:
 def phrase_counts(documents: DataFrame, least: int = MIN_COUNT) -> DataFrame:
     """(lang, phrase, n) of all phrases of one to three words that occur
     ``least`` times or more; an empty phrase counts a language's words."""
-    order = ["lang", "first", "second"]
+    # Spark sorts by the first bytes of the first column: words tell rows apart, languages don't.
+    order = ["first", "lang", "second"]
     suffixes = documents.select("lang", "text").mapInArrow(_suffixes, SUFFIXES)
     return suffixes.repartitionByRange(*order, "third").sortWithinPartitions(*order) \
         .mapInArrow(_count_phrases(least), "lang string, phrase string, n long") \
