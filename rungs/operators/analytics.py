@@ -160,6 +160,44 @@ def restage_impact(expertise: DataFrame) -> DataFrame:
         "change", F.col("level") - F.col("prev_level"))
 
 
+RATING = ["role", "rater_id", "rater_role", "chapter", "kind", "name"]
+
+
+def restage_rating_changes(capability_ratings: DataFrame, behaviour_ratings: DataFrame) -> DataFrame:
+    """Ratings that differ between a load and the one before it that holds the
+    same person in the same period: all levels of the rating in both, repeats
+    kept, none where the load lacks it.
+
+    Each rating is counted by level first, then meets its counterpart in one
+    shuffle: it stands for itself in its own load, and for what was before in
+    the person's next one.
+    """
+    person = ["load_id", "period", "person_id"]
+    ratings = capability_ratings.withColumnsRenamed({"capability": "name"}).withColumn("kind", F.lit("capability")).select(
+        *person, *RATING, "level").unionByName(
+        behaviour_ratings.withColumnsRenamed({"behaviour": "name"}).withColumn("kind", F.lit("behaviour")).select(
+            *person, *RATING, "level")).where(F.col("person_id").isNotNull())
+    counted = ratings.groupBy(*person, *RATING, "level").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    levels = F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("level", "n"))),
+                                   lambda x: F.array_repeat(x["level"], x["n"])))
+    lists = counted.groupBy(*person, *RATING).agg(levels.alias("levels"))
+
+    order = Window.partitionBy("person_id", "period").orderBy("load_id")
+    loads = ratings.select(*person).distinct().select(
+        *person, F.lag("load_id").over(order).alias("before"), F.lead("load_id").over(order).alias("after"))
+    none = F.lit(None).cast("array<int>")
+    sides = F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("load_id")).alias("load_id"), F.col("before").alias("prev_load_id"),
+                 none.alias("prev_levels"), F.col("levels").alias("levels")),
+        F.struct(F.col("after").alias("load_id"), F.col("load_id").alias("prev_load_id"),
+                 F.col("levels").alias("prev_levels"), none.alias("levels")))
+    met = lists.join(loads, person).select("period", "person_id", *RATING, F.inline(sides)).where("load_id IS NOT NULL")
+    empty = F.array().cast("array<int>")
+    return met.groupBy("load_id", "prev_load_id", "period", "person_id", *RATING).agg(
+        *(F.coalesce(F.first(c, ignorenulls=True), empty).alias(c) for c in ("prev_levels", "levels"))).where(
+        F.col("prev_levels") != F.col("levels"))
+
+
 def level_change_by_rater(expertise: DataFrame) -> DataFrame:
     """Per rater, the mean change since the previous assessed period of the
     people they rated; a person counts once a period."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungs.operators import analytics, calibration, graph, quality, sketches
+from rungs.operators.loads import StagedLoads
 from rungs.operators.lookups import current_catalog
 from rungs.plans import warehouse_queries, warehouse_runs
 from rungs.session import new_run_dir, stored
@@ -106,6 +107,13 @@ def restage_impact(spark: SparkSession, root: str) -> DataFrame:
         stored(warehouse_queries.warehouse_backfill_all_loads(spark, root), "expertise"))
 
 
+def restage_rating_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which single ratings a later load of the same period adds, drops or changes."""
+    t = Tables(spark, root)
+    staged = StagedLoads(t.capability_stage, t.behaviour_stage)
+    return analytics.restage_rating_changes(staged.capability(), staged.behaviour())
+
+
 def approx_distinct_raters(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct raters per period and chapter."""
     return sketches.approx_distinct_raters(Tables(spark, root).capability_stage)

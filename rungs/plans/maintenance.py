@@ -4,6 +4,8 @@ published in one commit each."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -12,11 +14,14 @@ from rungs.operators.catalog_updates import judged_sheet, updated_catalog
 from rungs.operators.loads import StagedLoads, expertise_requests, valid_loads
 from rungs.operators.names import name_repairs, with_repaired_names
 from rungs.plans import warehouse as wh
-from rungs.plans.warehouse_runs import SCHEMAS, TABLE_NAMES
-from rungs.schemas import CAPABILITY_CATALOG
+from rungs.plans.warehouse_runs import SCHEMAS, TABLE_NAMES, load_run
+from rungs.plans.workbook import quarantined_cells, typed_sheet
+from rungs.plans.workbook_runs import log_rejected
+from rungs.schemas import CAPABILITY_CATALOG, TABLES
 from rungs.session import checked_broadcast, new_run_dir, stored
 from rungs.sources.commits import CommittedTables
-from rungs.sources.tables import Tables
+from rungs.sources.tables import Tables, read_table
+from rungs.sources.workbooks import RatingWorkbooks
 
 #: First period of a new catalog sheet, and the last one of the catalog before it.
 NEW_CATALOG_FROM, OLD_CATALOG_TO = 20260630, 20251231
@@ -128,3 +133,28 @@ def warehouse_atomic_publish(spark: SparkSession, root: str, target: str | None
     tables = CommittedTables(spark, target or new_run_dir(spark, "published"))
     publish_requests(Tables(spark, root), tables)
     return published_rows(tables)
+
+
+def workbook_warehouse_load(spark: SparkSession, root: str, target: str | None = None,
+                            period: int = NEW_CATALOG_FROM, load_id: int = 1) -> DataFrame:
+    """Stage the ratings of all workbook files as one load of ``period``, score it
+    by the warehouse rules and replace the period in the fact tables under
+    ``target``; returns its expertise rows.
+
+    Rows whose level cell is no whole number are written beside the staged ones
+    with that cell, and rejected workbooks with the reason.
+    """
+    t, target = Tables(spark, root), target or new_run_dir(spark, "workbook-load")
+    ratings = RatingWorkbooks(t.workbook_files)
+    log_rejected(ratings, target)
+    set_aside, staged = [ratings.set_aside], {}
+    for name, sheet in (("capability_stage", ratings.capabilities), ("behaviour_stage", ratings.behaviours)):
+        set_aside.append(quarantined_cells(sheet).withColumn("level_cell", F.col("level").cast("string")).drop("level"))
+        given = {"load_id": F.lit(load_id), "period": F.lit(period)}
+        rows = typed_sheet(sheet)
+        rows.select(*(given.get(f.name, F.col(f.name) if f.name in rows.columns else F.lit(None))
+                      .cast(f.dataType).alias(f.name) for f in TABLES[name].fields)).write.parquet(f"{target}/{name}.parquet")
+        staged[name] = read_table(spark, target, name)
+    reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), set_aside).write.parquet(f"{target}/set_aside_rows")
+    return load_run(staged["capability_stage"], staged["behaviour_stage"], t.chapter_dim, t.capability_dim,
+                    t.behaviour_dim, t.capability_catalog, target, load_id).select(*wh.EXPERTISE_FACT_COLUMNS)

@@ -13,7 +13,8 @@ from rungs.plans import warehouse_queries as wq
 from rungs.plans.warehouse_runs import SCHEMAS, TABLE_NAMES
 from rungs.sources.commits import CommittedTables
 from rungs.sources.tables import Tables
-from tests.compare import spark_rows
+from rungs.sources.workbooks import RatingWorkbooks
+from tests.compare import data_root, spark_rows
 from tests.conftest import new_folder
 from tests.tables import write_tables
 from tests.test_golden_cases import PERIOD, _rows
@@ -121,3 +122,20 @@ def test_each_request_is_one_commit_of_three_tables(spark, requested, monkeypatc
     assert resumed == Counter((n, period, load, *sizes[load]) for n, periods in enumerate(in_force, start=1)
                               for period, load in periods.items())
     assert len(tables.commits()) == 4
+
+
+def test_workbooks_become_one_load(spark):
+    root, target = data_root("sf0.001"), new_folder("rungs-workbook-load-")
+    got = spark_rows(maintenance.workbook_warehouse_load(spark, root, target))
+    files = RatingWorkbooks(Tables(spark, root).workbook_files)
+    for name, sheet in (("capability", files.capabilities), ("behaviour", files.behaviours)):
+        levels = [r["level"] for r in sheet.select("level").collect()]
+        staged = spark.read.parquet(f"{target}/{name}_stage.parquet").select("level").collect()
+        assert Counter(r["level"] for r in staged) == Counter(v for v in levels if v is None or v == int(v))
+    aside = spark.read.parquet(f"{target}/set_aside_rows")
+    assert aside.where("level_cell IS NULL").isEmpty() and not aside.isEmpty()
+    assert spark.read.parquet(f"{target}/rejected_workbooks").count() == files.rejected.count() > 0
+    # The staged rows score as any other load does.
+    for name in ("chapter_dim", "capability_dim", "behaviour_dim", "capability_catalog"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
+    assert got and got == spark_rows(wq.warehouse_expertise_fact(spark, target, load_id=1))

@@ -20,6 +20,24 @@ def test_restaged_levels_stand_beside_the_load_before(spark):
         (2, "a", 10, 1, 2, 3, 1), (5, "a", 10, 2, 3, None, None), (6, "a", 10, 5, None, 1, None)]
 
 
+def test_changed_ratings_list_their_levels_in_both_loads(spark):
+    columns = "load_id long, period int, person_id string, role string, rater_id string, rater_role string, chapter string"
+    who = ("R", "r", None, "CH")
+    rows = [(1, 10, "a", *who, "x", 2), (1, 10, "a", *who, "x", None), (1, 10, "a", *who, "y", 3), (1, 10, "a", *who, "z", 1),
+            (2, 10, "b", *who, "x", 1), (3, 10, "a", *who, "x", None), (3, 10, "a", *who, "x", 2), (3, 10, "a", *who, "y", 3),
+            (3, 10, "a", *who, "y", 3), (4, 20, "a", *who, "y", 5), (5, 10, "a", *who, None, 4), (3, 10, None, *who, "x", 1)]
+    capability = spark.createDataFrame(rows, f"{columns}, capability string, level int")
+    behaviour = spark.createDataFrame([(1, 10, "a", *who, "x", 2), (5, 10, "a", *who, "x", 2)],
+                                      f"{columns}, behaviour string, level int")
+    got = analytics.restage_rating_changes(capability, behaviour).select(
+        "load_id", "prev_load_id", "person_id", "kind", "name", "prev_levels", "levels")
+    assert _rows(got) == [
+        (3, 1, "a", "behaviour", "x", [2], []), (3, 1, "a", "capability", "y", [3], [3, 3]),
+        (3, 1, "a", "capability", "z", [1], []), (5, 3, "a", "behaviour", "x", [], [2]),
+        (5, 3, "a", "capability", "x", [None, 2], []), (5, 3, "a", "capability", "y", [3, 3], []),
+        (5, 3, "a", "capability", None, [], [4])]
+
+
 def test_rater_changes_count_each_person_once_a_period(spark):
     levels = spark.createDataFrame([
         (1, 10, "a", "r", 1), (2, 20, "a", "r", 3), (2, 20, "a", "r", 3), (2, 20, "a", None, 3),
