@@ -1,8 +1,8 @@
 """Near-duplicate documents by a chosen-path similarity join.
 
-A document's set is its distinct two-word shingles; two documents are linked
-if their sets overlap by a Jaccard similarity of 0.8 or more. Texts with the
-same set count once. The others are branched by trees: each node picks one
+A document's set is its distinct shingles, of five words unless told
+otherwise; two documents are linked if their sets overlap by a Jaccard
+similarity of 0.8 or more. Texts with the same set count once. The others are branched by trees: each node picks one
 of 64 minwise tokens by a hash of the path that led to it, and documents go
 to the child that bears their token. Similar documents tend to share every
 choice; dissimilar ones part after a level or two. A node small enough is
@@ -23,8 +23,8 @@ they stand among the others bounds how much the sets can have in common.
 What is proposed is confirmed on full sets. Pairs already connected are not
 proposed again, so no group is written out as all its pairs.
 
-Null and empty texts have no set and link with nothing. A text of one word
-has that word as its set.
+Null and empty texts have no set and link with nothing. A text shorter than a
+shingle has all its words as its only one.
 """
 
 from __future__ import annotations
@@ -36,10 +36,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungs.llm.texts import LOWER, NOT_SPACE, mix, span_hashes, text_slices, word_spans
+from rungs.llm.texts import LOWER, NOT_SPACE, mix, sequence_hashes, span_hashes, text_slices, word_spans
 from rungs.operators.graph import connected_components
 from rungs.session import last_stored_kept, stored
 
+SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TOKENS = 64          # minwise tokens of a sketch
 TREES = 12
@@ -61,16 +62,20 @@ _FACTORS = _random.integers(0, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2)
 _SHIFTS = _random.integers(0, 1 << 32, TOKENS, dtype=np.uint32)
 
 
-def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's distinct shingles, sorted by row and hash, and their rows."""
     data = LOWER[data]
     starts, ends, rows = word_spans(data, bounds, NOT_SPACE)
     words = span_hashes(data, starts, ends)
-    follows = np.flatnonzero(rows[1:] == rows[:-1])
-    pairs = mix(words[follows] * np.uint64(0x9E3779B97F4A7C15) + words[follows + 1])
-    alone = np.flatnonzero(np.bincount(rows, minlength=len(bounds) - 1)[rows] == 1)
-    hashes = np.concatenate([pairs, words[alone]])
-    rows = np.concatenate([rows[follows], rows[alone]])
+    first = np.flatnonzero(rows[length - 1:] == rows[:max(len(rows) - length + 1, 0)])
+    shingles = words[first]
+    for k in range(1, length):
+        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + words[first + k]
+    n_words = np.bincount(rows, minlength=len(bounds) - 1)
+    short = np.flatnonzero((n_words > 0) & (n_words < length))
+    begins = np.searchsorted(rows, short)
+    hashes = np.concatenate([mix(shingles), sequence_hashes(words, begins, begins + n_words[short])])
+    rows = np.concatenate([rows[first], short])
     order = np.argsort(rows, kind="stable")
     hashes, rows = hashes[order], rows[order]
     edges = np.searchsorted(rows, np.arange(len(bounds)))
@@ -81,27 +86,29 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes[new], rows[new]
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, data, bounds in text_slices(batch.column(1)):
-            n = len(bounds) - 1
-            hashes, rows = shingle_sets(data, bounds)
-            sizes = np.bincount(rows, minlength=n)
-            full = np.flatnonzero(sizes)
-            starts = np.searchsorted(rows, full)
-            sketch = np.zeros((n, TOKENS), np.uint16)
-            keys = np.zeros((2, n), np.uint64)
-            if len(full):
-                low = hashes.astype(np.uint32)
-                for k in range(TOKENS):
-                    sketch[full, k] = np.minimum.reduceat(low * _FACTORS[k] + _SHIFTS[k], starts)
-                keys[0, full] = np.add.reduceat(hashes, starts)
-                keys[1, full] = np.bitwise_xor.reduceat(mix(hashes), starts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, n), pa.array(sizes.astype(np.int64)),
-                 *[pa.array(k.view(np.int64)) for k in keys],
-                 pa.array([r.tobytes() for r in sketch], pa.binary())],
-                ["doc_id", "n_shingles", "key_a", "key_b", "sketch"])
+def _sketches(length: int) -> Callable:
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, bounds in text_slices(batch.column(1)):
+                n = len(bounds) - 1
+                hashes, rows = shingle_sets(data, bounds, length)
+                sizes = np.bincount(rows, minlength=n)
+                full = np.flatnonzero(sizes)
+                starts = np.searchsorted(rows, full)
+                sketch = np.zeros((n, TOKENS), np.uint16)
+                keys = np.zeros((2, n), np.uint64)
+                if len(full):
+                    low = hashes.astype(np.uint32)
+                    for k in range(TOKENS):
+                        sketch[full, k] = np.minimum.reduceat(low * _FACTORS[k] + _SHIFTS[k], starts)
+                    keys[0, full] = np.add.reduceat(hashes, starts)
+                    keys[1, full] = np.bitwise_xor.reduceat(mix(hashes), starts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, n), pa.array(sizes.astype(np.int64)),
+                     *[pa.array(k.view(np.int64)) for k in keys],
+                     pa.array([r.tobytes() for r in sketch], pa.binary())],
+                    ["doc_id", "n_shingles", "key_a", "key_b", "sketch"])
+    return sketches
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -265,7 +272,7 @@ def _rarest(counts: np.ndarray, similarity: float) -> Callable:
     return rarest
 
 
-def crowded_pairs(found: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+def crowded_pairs(found: DataFrame, documents: DataFrame, similarity: float, length: int) -> DataFrame:
     """All pairs of different labels in crowded nodes that may be similar enough.
 
     Exact: no similar pair is left out. A shingle's holders are first matched
@@ -276,7 +283,7 @@ def crowded_pairs(found: DataFrame, documents: DataFrame, similarity: float) ->
     mixed = crowded.groupBy("node").agg(F.min("b").alias("least"), F.max("b").alias("most")).where("least != most")
     members = stored(crowded.join(mixed, "node", "left_semi").select(
         F.col("a").alias("doc_id"), F.col("b").alias("label")).distinct(), "crowded")
-    sets = stored(sets_of(members.select("doc_id"), documents).join(members, "doc_id")
+    sets = stored(sets_of(members.select("doc_id"), documents, length).join(members, "doc_id")
                   .select("doc_id", "label", "shingles"), "crowded-sets")
     counted = sets.select("shingles").mapInArrow(_count_slots, "slot long, n long") \
         .groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
@@ -307,13 +314,13 @@ def crowded_pairs(found: DataFrame, documents: DataFrame, similarity: float) ->
         & (F.col("reach") >= share * F.col("size_a"))).select("a", "b")
 
 
-def _sets(wanted: np.ndarray) -> Callable:
+def _sets(wanted: np.ndarray, length: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((wanted[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1 == 1))
             for first, data, bounds in text_slices(batch.column(1)):
-                hashes, rows = shingle_sets(data, bounds)
+                hashes, rows = shingle_sets(data, bounds, length)
                 edges = np.searchsorted(rows, np.arange(len(bounds))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(bounds) - 1),
@@ -322,7 +329,7 @@ def _sets(wanted: np.ndarray) -> Callable:
     return sets
 
 
-def sets_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+def sets_of(ids: DataFrame, documents: DataFrame, length: int) -> DataFrame:
     """(doc_id, shingles) of the documents in ``ids``, and perhaps a few more.
 
     A bit map of fixed largest size tells whose sets to build: a document
@@ -335,22 +342,22 @@ def sets_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
     wanted = np.zeros(slots // 32, np.uint32)
     wanted[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return documents.select("doc_id", "text", slot.alias("slot")) \
-        .mapInArrow(_sets(wanted), "doc_id long, shingles array<long>")
+        .mapInArrow(_sets(wanted, length), "doc_id long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+def confirmed(pairs: DataFrame, documents: DataFrame, similarity: float, length: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     with last_stored_kept(documents.sparkSession):
         pairs = stored(pairs, "proposed")
-        sets = stored(sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), documents), "sets")
+        sets = stored(sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), documents, length), "sets")
         side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
         both = F.size(F.array_intersect("set_a", "set_b"))
         similar = both >= similarity * (F.size("set_a") + F.size("set_b") - both)
         return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b"), "links")
 
 
-def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
-                    trees: int = TREES) -> DataFrame:
+def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, trees: int = TREES,
+                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Each document's set size and group: ``doc_id``, ``n_shingles``, ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to.
@@ -358,7 +365,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with last_stored_kept(documents.sparkSession):
         sketches = stored(documents.mapInArrow(
-            _sketches, "doc_id long, n_shingles long, key_a long, key_b long, sketch binary"), "sketches")
+            _sketches(shingle_words), "doc_id long, n_shingles long, key_a long, key_b long, sketch binary"), "sketches")
         keys = ["n_shingles", "key_a", "key_b"]
         classes = stored(sketches.where("n_shingles > 0").groupBy(*keys)
                          .agg(F.min("doc_id").alias("first_id")), "classes")
@@ -366,14 +373,14 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
             .select("doc_id", F.col("doc_id").alias("label"), "sketch")
 
         found = compared(distinct, min(trees, FIRST_TREES), False)
-        links = confirmed(_distinct(with_central(found)), documents, similarity)
+        links = confirmed(_distinct(with_central(found)), documents, similarity, shingle_words)
         groups = connected_components(links)
         labelled = distinct.join(groups, distinct["doc_id"] == groups["node_id"], "left").select(
             "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch")
         found = compared(labelled, trees, True)
         pairs = found.where(F.length("node") == 0).select("a", "b") \
-            .unionByName(crowded_pairs(found, documents, similarity))
-        rest = confirmed(_distinct(pairs), documents, similarity)
+            .unionByName(crowded_pairs(found, documents, similarity, shingle_words))
+        rest = confirmed(_distinct(pairs), documents, similarity, shingle_words)
         groups = connected_components(links.unionByName(rest))
 
         classes = classes.join(groups, F.col("first_id") == F.col("node_id"), "left").select(

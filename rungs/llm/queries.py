@@ -47,8 +47,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's group of near copies; the first of each group is kept."""
-    groups = near_duplicate_groups(table(spark, root, "documents"))
+    """Every document's group of near copies by word pairs; the first of each group is kept."""
+    groups = near_duplicate_groups(table(spark, root, "documents"), shingle_words=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
