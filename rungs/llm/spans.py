@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def without_spans(text: str, spans: str) -> Column:
+def without_spans(text: str | Column, spans: str | Column) -> Column:
     """The text with its byte spans taken out and the gaps closed by one space."""
     whole = F.encode(text, "UTF-8")
     starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["stop"]))
