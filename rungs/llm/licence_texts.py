@@ -161,3 +161,28 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
 ]
+
+#: Digests of the canonical forms of long licences, with and without the advice
+#: that follows their terms.
+DIGESTS = [
+    ("Apache-2.0", "fbbdeea0dd3dd3ba63e0ea279a3a8286"),
+    ("Apache-2.0", "d568c6384603e7867ba4d7ca24e0bab9"),
+    ("Artistic-1.0-Perl", "79ee5a126e8db511c019432f79d70ce6"),
+    ("BSD-3-Clause", "92e452a1db968f4b8642eb6fbc0baa2b"),
+    ("CC0-1.0", "7e7abfbcfb4513b698d871795eb17efd"),
+    ("GFDL-1.2", "47397e622021a16427e5e4ee4317a94a"),
+    ("GFDL-1.3", "a393b9fefe75f6027cce87c3e37e4460"),
+    ("GPL-1.0", "d3eeedd5b89a698f822a3a5ef6549551"),
+    ("GPL-1.0", "3e8d5d5c1ee743c6fd3592c06bebcbb9"),
+    ("GPL-2.0", "a4cd8efa4fc4a36442e1df06419c80da"),
+    ("GPL-2.0", "63aa95db3c82e4c6a729630db6543301"),
+    ("GPL-3.0", "762f41a6c20b406fc49eb480998cd67a"),
+    ("GPL-3.0", "77638c2b7380a44a4f77e84000310913"),
+    ("LGPL-2.0", "cea0c253da81d848937ec85bf804d4a5"),
+    ("LGPL-2.0", "bb4b23defc577944535ce6642fd345ee"),
+    ("LGPL-2.1", "5c3a2f86905469c90849498c8252cf7d"),
+    ("LGPL-2.1", "7d3f7e579683282ccd557498a06d6f55"),
+    ("LGPL-3.0", "73f217c7113ba76c3cb967148276735f"),
+    ("MPL-1.1", "9eba2b60aaaa449b944c61eaaee1e052"),
+    ("MPL-2.0", "696bd00e4afcdad10aec798b79d0795f"),
+]

@@ -7,8 +7,8 @@ those of known texts: one hash join tells which documents are a licence, word
 for word. A licence notice is usually one line of a longer document, so each
 line is looked up in the same way.
 
-The known texts are a small table that users can extend; their digests come
-from the same code. Null and empty texts, and texts of copyright lines alone,
+The known licences are a small table that users can extend. Short texts are
+kept as such, long ones by their digests alone, which the same code made. Null and empty texts, and texts of copyright lines alone,
 have no digest and are no licence. Repeated documents are matched each.
 """
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rungs.llm.licence_texts import NOTICES, TEXTS
+from rungs.llm.licence_texts import DIGESTS, NOTICES, TEXTS
 from rungs.llm.texts import LOWER, WORD_BYTES, mix, sequence_hashes, span_hashes, text_slices, word_spans
 from rungs.session import checked_broadcast
 
@@ -114,20 +114,25 @@ def digests(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(F.col(key).cast("string").alias("id"), "text").mapInArrow(_digests, _DIGESTS)
 
 
+def licence_digests(texts: DataFrame) -> DataFrame:
+    """(licence, digest) of licences given by ``licence`` and ``text``."""
+    return digests(texts, "licence").where("is_whole").select(F.col("id").alias("licence"), "digest")
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the licences and notices that come with the library."""
-    return spark.createDataFrame([*TEXTS, *NOTICES], "licence string, text string")
+    """(licence, digest) of the licences and notices that come with the library."""
+    texts = spark.createDataFrame([*TEXTS, *NOTICES], "licence string, text string")
+    return licence_digests(texts).unionByName(spark.createDataFrame(DIGESTS, "licence string, digest string"))
 
 
 def matched_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Per document: the canonical ``digest``, the ``licence`` that the whole
     text is, and the ``notices`` that are lines of it, sorted.
 
-    ``known`` (``licence``, ``text``) may hold a text under several names; the
-    first in order counts.
+    ``known`` (``licence``, ``digest``) may hold a text under several names; the
+    first in order counts. ``licence_digests`` makes more of it from texts.
     """
-    known = checked_broadcast(digests(known, "licence").where("is_whole").groupBy("digest")
-                              .agg(F.min("id").alias("licence")))
+    known = checked_broadcast(known.groupBy("digest").agg(F.min("licence").alias("licence")))
     found = digests(documents, "doc_id").join(known, "digest", "left") \
         .where("is_whole or licence is not null").groupBy("id").agg(
             F.max(F.when(F.col("is_whole"), F.col("digest"))).alias("digest"),
