@@ -12,8 +12,13 @@ masked, and their weights are averaged by the words they saw. The weights
 have a fixed size, and partial averages are merged on the executors, so the
 work of the driver doesn't grow with the corpus.
 
-Rare words share hashed places in the vocabulary. Null and empty texts have
-no words, a score of 0 and no mean.
+Rare words share hashed places in the vocabulary. The network predicts the
+place, and the word's share of all that its place counts, joined from the
+counts of all words, makes it the probability of the word itself: a misspelling
+scores lower than a known word of the same place, in a corpus of any size.
+
+Null and empty texts have no words, a score of 0 and no mean. Repeated rows are
+scored each.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ from rungs.session import stored
 #: Words are predicted in two steps: one of 64 classes, then one of its 64 words.
 CLASSES = 64
 WORDS = CLASSES * CLASSES
-SHARED = 512                    # places that rare words share
+SHARED = 512                    # places that rare words share, a power of two
 SIDES = (-2, -1, 1, 2)          # where the words that predict stand
 WIDTH, HIDDEN = 16, 32
 ROUNDS = 3                      # each trains on another third of the documents
@@ -57,12 +62,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def word_counts(documents: DataFrame) -> DataFrame:
+    """(word, n): the hash of every word, and how often it occurs."""
+    return stored(documents.select("text").mapInArrow(_count_words, "word long, n long")
+                  .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
 class Vocabulary:
     """Numbers the most frequent words by frequency; the others share the rest."""
 
-    def __init__(self, documents: DataFrame):
-        counts = stored(documents.select("text").mapInArrow(_count_words, "word long, n long")
-                        .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    def __init__(self, counts: DataFrame):
         own = WORDS - SHARED
         top = counts.orderBy(F.desc("n"), "word").limit(own).toArrow()
         words = top["word"].to_numpy().view(np.uint64)
@@ -72,6 +81,8 @@ class Vocabulary:
         self.counts = np.ones(WORDS)
         self.counts[:len(words)] += top["n"].to_numpy()
         self.counts[own:] += (total - self.counts[:len(words)].sum() + len(words)) / SHARED
+        #: The last word with a place of its own, if others are left.
+        self.last = top.slice(own - 1).to_pylist()
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         shared = (WORDS - SHARED + hashes % np.uint64(SHARED)).astype(np.int64)
@@ -81,6 +92,18 @@ class Vocabulary:
         return np.where(self.words[at] == hashes, self.ids[at], shared)
 
 
+def log_shares(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(word, log_share): what part each rare word is of all that its place counts."""
+    after = F.lit(False)
+    for last in vocabulary.last:
+        after = (F.col("n") < last["n"]) | ((F.col("n") == last["n"]) & (F.col("word") > last["word"]))
+    rare = counts.where(after) \
+        .withColumn("place", F.col("word").bitwiseAND(F.lit(SHARED - 1)))
+    # One row per place, however many words there are.
+    places = F.broadcast(rare.groupBy("place").agg(F.sum("n").alias("all")))
+    return rare.join(places, "place").select("word", F.log(F.col("n") / F.col("all")).alias("log_share"))
+
+
 class Network:
     """The window network; all weights are views into one vector."""
 
@@ -226,26 +249,53 @@ def train(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _score(vocabulary: Vocabulary, weights: np.ndarray) -> Callable:
+    """Each row's sums, and how often it has each rare word.
+
+    The row with the sums names no word that counts: it has it 0 times.
+    """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(weights.copy())
         for batch in batches:
-            for first, n, hashes, rows in _hashed_words(batch.column(1)):
+            for first, n, hashes, rows in _hashed_words(batch.column(2)):
                 words, total = vocabulary.numbers(hashes), np.zeros(n)
                 for i in range(0, len(words), BATCH * 4):
                     at = np.arange(i, min(i + BATCH * 4, len(words)))
                     found = network.log_probabilities(contexts(words, rows, at), words[at])
                     total += np.bincount(rows[at], found, minlength=n)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, n), pa.array(np.bincount(rows, minlength=n)), pa.array(total)],
-                    ["doc_id", "n_words", "log_likelihood"])
+                keys = batch.column(0).slice(first, n)
+                yield _counted(keys, keys, 0, batch.column(1).slice(first, n), np.bincount(rows, minlength=n), total)
+                shared = np.flatnonzero(words >= WORDS - SHARED)
+                yield _counted(keys.take(pa.array(rows[shared])), pa.array(hashes[shared].view(np.int64)), 1)
     return score
 
 
+def _counted(row: pa.Array, word: pa.Array, times: int, doc_id: pa.Array | None = None,
+             n_words: np.ndarray | None = None, total: np.ndarray | None = None) -> pa.RecordBatch:
+    none = lambda kind: pa.nulls(len(row), kind)
+    return pa.RecordBatch.from_arrays(
+        [row, word, pa.array(np.full(len(row), times)), none(pa.int64()) if doc_id is None else doc_id,
+         none(pa.int64()) if n_words is None else pa.array(n_words),
+         none(pa.float64()) if total is None else pa.array(total)],
+        ["row", "word", "times", "doc_id", "n_words", "total"])
+
+
+def scores(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
+    """``masked_scores`` under given weights; ``counts`` has every word of ``documents``."""
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    found = rows.mapInArrow(_score(vocabulary, weights),
+                            "row long, word long, times long, doc_id long, n_words long, total double")
+    share = F.when(F.col("times") > 0, F.col("log_share")).otherwise(0.0)
+    scored = found.join(log_shares(counts, vocabulary), "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
+        (F.sum("total") + F.sum(share)).alias("log_likelihood"))
+    return scored.select("doc_id", "n_words", "log_likelihood",
+                         F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+                         .alias("mean_log_likelihood"))
+
+
 def masked_scores(documents: DataFrame) -> DataFrame:
     """Per document: ``n_words``, ``log_likelihood`` and its mean per word."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    vocabulary = Vocabulary(documents)
-    scored = documents.mapInArrow(_score(vocabulary, train(documents, vocabulary)),
-                                  "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood",
-                             F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+    counts = word_counts(documents)
+    vocabulary = Vocabulary(counts)
+    return scores(documents, counts, vocabulary, train(documents, vocabulary))
