@@ -1,7 +1,8 @@
 """Hilbert-curve ordering: shards whose files prune on several columns at once.
 
-Each metadata dimension is quantised by its own quantiles over all rows, the
-quantised values are the axes of a Hilbert curve, and rows are sorted by
+Each metadata dimension is quantised -- numbers by their quantiles over all
+rows, texts by their rank among the distinct ones -- the quantised values are
+the axes of a Hilbert curve, and rows are sorted by
 their place on the curve. Neighbours on the curve are close in every
 dimension, so each run of it covers a narrow range of all of them, and a
 filter on any one skips most files.
@@ -17,13 +18,14 @@ keep a place each. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rungs.session import stored
 
-#: Bits of each axis: 16 steps, 4,096 cells for three dimensions.
-AXIS_BITS = 4
+#: Bits of each axis: 64 steps, 262,144 cells for three dimensions.
+AXIS_BITS = 6
 
 #: Bytes that every stored row takes besides its text.
 ROW_OVERHEAD = 8
@@ -31,20 +33,29 @@ ROW_OVERHEAD = 8
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition above these
 
 
-def text_axis(value: Column) -> Column:
-    """A number that orders texts by their first seven bytes."""
-    head = F.rpad(F.hex(F.encode(F.substring(value, 1, 7), "UTF-8")).substr(1, 14), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def text_cuts(df: DataFrame, axis: str, steps: int) -> list[str]:
+    """Where to cut the distinct texts of ``axis`` into even runs: the last text
+    of each run but the last run."""
+    ranked = global_positions(df.select(axis).distinct(), [axis], "rank")
+    total = ranked.count()
+    last = {total * k // steps - 1 for k in range(1, steps)}
+    return [r[0] for r in ranked.where(F.col("rank").isin(*last)).select(axis).collect() if r[0] is not None]
 
 
 def quantised(df: DataFrame, axes: list[str], bits: int = AXIS_BITS) -> DataFrame:
-    """Replace each numeric axis by its quantile step, 0 to ``2**bits - 1``."""
+    """Replace each axis by its step, 0 to ``2**bits - 1``; numbers and texts.
+
+    An axis of few values spreads them over all steps, so that the curve parts
+    them first and not last.
+    """
     steps = 1 << bits
     shares = [k / steps for k in range(1, steps)]
-    cuts = df.agg(*[F.percentile_approx(a, shares, 1000).alias(a) for a in axes]).first()
+    cuts = {a: text_cuts(df, a, steps) if df.schema[a].dataType == StringType()
+            else df.agg(F.percentile_approx(a, shares, 1000)).first()[0] for a in axes}
+    cuts = {a: sorted(set(found or [])) for a, found in cuts.items()}
     return df.withColumns({
-        a: sum((F.coalesce(F.col(a) > F.lit(c), F.lit(False)).cast("int")
-                for c in sorted(set(cuts[a] or []))), F.lit(0))
+        a: F.floor(sum((F.coalesce(F.col(a) > F.lit(c), F.lit(False)).cast("int") for c in cuts[a]), F.lit(0))
+                   * (steps / (len(cuts[a]) + 1))).cast("int")
         for a in axes})
 
 
@@ -108,7 +119,7 @@ def hilbert_shards(documents: DataFrame, shards: int = 24, bits: int = AXIS_BITS
         "doc_id", (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         (F.octet_length(text) + 0.0).alias("_size"),
-        text_axis(F.col("lang")).alias("_lang"), text_axis(F.col("source")).alias("_source"))
+        F.col("lang").cast("string").alias("_lang"), F.col("source").cast("string").alias("_source"))
     axes = ["_lang", "_source", "_size"]
     rows = with_hilbert_index(quantised(rows, axes, bits), axes, bits, "curve")
     rows = rows.withColumn("_spread", F.xxhash64("doc_id"))
