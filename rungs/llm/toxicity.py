@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rungs.llm.texts import LOWER, NOT_SPACE, WORD_BYTES, span_hashes, text_slices, word_spans
+from rungs.session import stored
 
 #: Labelled documents that the regression is fitted on, at most.
 MAX_LABELLED = 15_000
 
 #: Words that the regression weighs, and documents a word must occur in.
-MAX_WORDS = 500
+MAX_WORDS = 1_000
 MIN_DOCUMENTS = 5
 
 #: Letters that digits and signs are written for.
@@ -216,7 +217,10 @@ def _word_lists(model: np.ndarray) -> Callable:
 
 
 class Regression:
-    """Logistic regression on whether a text holds each of a few telling words."""
+    """Logistic regression on whether a text holds each of a few telling words.
+
+    ``words`` are the telling words of all texts, ``rows`` the texts they are in.
+    """
 
     def __init__(self, words: np.ndarray, rows: np.ndarray, toxic: np.ndarray):
         share = toxic.mean() if len(toxic) else 0.0
@@ -225,17 +229,8 @@ class Regression:
         if not 0 < share < 1:
             return
         known, at = np.unique(words, return_inverse=True)
-        n = np.bincount(at, minlength=len(known))
-        n_toxic = np.bincount(at, toxic[rows], minlength=len(known))
-        surprise = (n_toxic - n * share) / np.sqrt(n * share * (1 - share) + 1)
-        surprise[n < MIN_DOCUMENTS] = 0
-        chosen = np.sort(np.argsort(-np.abs(surprise), kind="stable")[:MAX_WORDS])
-        chosen = chosen[surprise[chosen] != 0]
-        column = np.full(len(known), -1)
-        column[chosen] = np.arange(len(chosen))
-        has = np.zeros((len(toxic), len(chosen) + 1), np.float32)
-        use = column[at] >= 0
-        has[rows[use], column[at[use]]] = 1
+        has = np.zeros((len(toxic), len(known) + 1), np.float32)
+        has[rows, at] = 1
         has[:, -1] = 1
         weights = np.zeros(has.shape[1])
         weights[-1] = self.bias
@@ -246,7 +241,7 @@ class Regression:
             slope = has.T @ (p - toxic) + ridge * weights
             scaled = has * np.sqrt(p * (1 - p)).astype(np.float32)[:, None]
             weights -= np.linalg.solve((scaled.T @ scaled).astype(float) + np.diag(ridge), slope)
-        self.words, self.weights, self.bias = known[chosen], weights[:-1], weights[-1]
+        self.words, self.weights, self.bias = known, weights[:-1], weights[-1]
 
     def scores(self, words: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
         total = np.full(n, self.bias)
@@ -258,13 +253,26 @@ class Regression:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
+def telling_words(lists: DataFrame) -> list[int]:
+    """The words whose texts are toxic most unlike the average text."""
+    share = lists.agg(F.avg("toxic")).first()[0] or 0.0
+    surprise = F.abs(F.col("n_toxic") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)) + 1)
+    counts = lists.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("n_toxic"))
+    best = counts.where(F.col("n") >= MIN_DOCUMENTS).select("word", surprise.alias("surprise")) \
+        .where("surprise > 0").orderBy(F.desc("surprise"), "word").limit(MAX_WORDS)
+    return [r["word"] for r in best.collect()]
+
+
 def fit(documents: DataFrame, labels: DataFrame, model: np.ndarray) -> Regression:
     """Fit on a bounded sample of ``labels`` (``doc_id``, ``toxic``)."""
     sample = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()) \
         .select("doc_id", F.col("toxic").cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MAX_LABELLED)
-    lists = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id") \
-        .select("toxic", "text").mapInArrow(_word_lists(model), "toxic int, words array<long>").toArrow()
+    lists = stored(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                   .select("toxic", "text").mapInArrow(_word_lists(model), "toxic int, words array<long>"), "words")
+    telling = F.lit(telling_words(lists)).cast("array<long>")
+    lists = lists.select("toxic", F.array_intersect("words", telling).alias("words")).toArrow()
     words = lists["words"].combine_chunks() if len(lists) else pa.array([], pa.list_(pa.int64()))
     sizes = np.diff(words.offsets.to_numpy()) if len(words) else np.zeros(0, int)
     return Regression(words.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(sizes)), sizes),
