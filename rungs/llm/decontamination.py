@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 
 from rungs.llm.spans import merged_spans, without_spans
 from rungs.llm.texts import LOWER, WORD_BYTES, span_hashes, text_slices, word_spans
+from rungs.session import stored
 
 WINDOW = 10
 
-#: Benchmark text that tasks get at a time; each block is one pass.
-BLOCK_BYTES = 16 << 20
+#: Benchmark text that the driver and the tasks hold at a time; each block is one pass.
+BLOCK_BYTES = 4 << 20
 
 #: Words in one index.
 INDEX_WORDS = 1 << 20
@@ -262,6 +263,9 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         passages = Passages([(r["item_id"], r["text"]) for r in mine.toLocalIterator()], window)
         found = documents.mapInArrow(_search(passages), _HITS)
+        if blocks > 1:
+            # Written at once, so that no two blocks are held together.
+            found = stored(found if block == 0 else found.where(F.size("spans") > 0), "hits")
         hits = found if hits is None else hits.unionByName(found)
     if blocks > 1:
         hits = hits.groupBy("doc_id").agg(
@@ -276,8 +280,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
 
 def decontaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``documents`` with benchmark passages taken out of ``text``."""
-    hits = benchmark_hits(documents, benchmark, window).where(F.size("spans") > 0) \
-        .select(F.col("doc_id").alias("_doc_id"), F.col("spans").alias("_spans"))
-    rows = documents.join(hits, documents["doc_id"] == F.col("_doc_id"), "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without_spans("text", "_spans"))
-    return rows.withColumn("text", text).select(*documents.columns)
+    hits = benchmark_hits(documents, benchmark, window).where(F.size("spans") > 0).select("doc_id", "spans")
+    text = F.when(hits["spans"].isNull(), documents["text"]).otherwise(without_spans(documents["text"], hits["spans"]))
+    return documents.join(hits, documents["doc_id"] == hits["doc_id"], "left").select(
+        *[text.alias(c) if c == "text" else documents[c] for c in documents.columns])
