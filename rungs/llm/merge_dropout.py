@@ -33,7 +33,7 @@ DROPOUT = 0.1
 #: Words up to this many characters are merged together, longer ones alone.
 SHORT_WORD = 48
 
-#: Bytes of text encoded at a time.
+#: Bytes of text encoded at a time: fewer take less memory and some more time.
 SLICE_BYTES = 2 << 20
 
 SPACE = "\u2581"
@@ -251,13 +251,13 @@ class MergeTable:
         return [whole[a + 1:b].decode() for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def _encode_batches(model_file: str, seed: int, dropout: float) -> Callable:
+def _encode_batches(model_file: str, seed: int, dropout: float, slice_bytes: int) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(model_file), "rb") as file:
             table = MergeTable(file.read())
         for batch in batches:
             documents = batch.column(batch.num_columns - 1).to_numpy()
-            for first, _, bounds in text_slices(batch.column("text"), SLICE_BYTES):
+            for first, _, bounds in text_slices(batch.column("text"), slice_bytes):
                 part = batch.slice(first, len(bounds) - 1)
                 texts = part.column("text").to_pylist()
                 pieces, counts = table.encode(texts, documents[first:first + len(texts)], seed, dropout)
@@ -270,8 +270,8 @@ def _encode_batches(model_file: str, seed: int, dropout: float) -> Callable:
     return encode
 
 
-def with_pieces(documents: DataFrame, model_path: str, seed: int = 0,
-                dropout: float = DROPOUT) -> DataFrame:
+def with_pieces(documents: DataFrame, model_path: str, seed: int = 0, dropout: float = DROPOUT,
+                slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``documents`` with the piece ids of ``text`` and whether they decode to it.
 
     Adds ``pieces`` and ``decodes``, replacing earlier columns of those names.
@@ -284,4 +284,4 @@ def with_pieces(documents: DataFrame, model_path: str, seed: int = 0,
                          StructField("decodes", BooleanType())])
     name = model_path.rstrip("/").rpartition("/")[2]
     return documents.withColumn("_document", F.xxhash64("doc_id")).mapInArrow(
-        _encode_batches(name, seed, dropout), schema)
+        _encode_batches(name, seed, dropout, slice_bytes), schema)
