@@ -9,15 +9,19 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rungs.llm import chunk_dedup, decontamination, licences, near_duplicates, quality_rules, queries
+from rungs.llm import chunk_dedup, decontamination, licences, near_duplicates, quality_rules, queries, sharding
 from rungs.llm.licence_texts import TEXTS
+from rungs.session import new_run_dir
 from tests.compare import data_root
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
+BYTE_WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, text string, extra string"
 
@@ -43,11 +47,11 @@ def texts_of(spark, folder):
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
 
 
-def brute_groups(texts):
+def brute_groups(texts, length=2):
     sets = {}
     for i, text in texts:
         w = SPACED.findall(lower(text))
-        sets[i] = set(zip(w, w[1:], strict=False)) or {tuple(w)} - {()}
+        sets[i] = {tuple(w[k:k + length]) for k in range(max(len(w) - length + 1, 1))} - {()}
     group, holders, shared = {i: i for i in sets}, defaultdict(list), Counter()
     for i, s in sets.items():
         for shingle in s:
@@ -73,19 +77,21 @@ def test_near_duplicates_equal_all_pairs(spark, folder):
     assert got == brute_groups(texts_of(spark, folder))
 
 
-def test_near_duplicates_of_a_large_group_and_odd_texts(spark):
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_duplicates_of_a_large_group_and_odd_texts(spark, length):
     """150 variants of one text, alike only through it; nulls, blanks and single words."""
     rng = random.Random(5)
     base = made_up_words(rng, 100)
     texts = [" ".join(base)]
     for _ in range(150):
         words = list(base)
-        for at in rng.sample(range(0, 98, 2), 5):
+        for at in rng.sample(range(0, 98, 2), 5 if length == 2 else 2):
             words[at] = "".join(rng.choices("xyz", k=9))
         texts.append(" ".join(words))
-    texts += [None, "", " \n", "One", "oNE", "two", " ".join(made_up_words(rng, 5000))]
-    got = near_duplicates.near_duplicates(documents(spark, texts)).collect()
-    assert {r[0]: (r[1], r[2]) for r in got} == brute_groups(list(enumerate(texts)))
+    texts += [None, "", " \n", "One", "oNE", "two", "one two  Three four", "one two three four",
+              "four three two one", " ".join(made_up_words(rng, 5000))]
+    got = near_duplicates.near_duplicates(documents(spark, texts), shingle_words=length).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == brute_groups(list(enumerate(texts)), length)
 
 
 def test_near_duplicates_among_filled_in_templates(spark):
@@ -98,7 +104,7 @@ def test_near_duplicates_among_filled_in_templates(spark):
         for at in entries if i % 10 != 1 else rng.sample(entries, 3):
             words[at] = f"e{rng.getrandbits(60)}"
         texts.append(" ".join(words))
-    got = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    got = near_duplicates.near_duplicates(documents(spark, texts), shingle_words=2).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - (i % 10 == 1) for i in range(3000)}
 
 
@@ -162,6 +168,36 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
                for r, t in zip(rows, texts, strict=True) if t)
 
 
+def test_only_what_an_earlier_document_holds_goes(spark, folder):
+    """Every word taken out stands in 20 words that an earlier document has in that order."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id is not null").dropDuplicates(["doc_id"])
+    first = {}
+    texts = {i: (t or "").encode() for i, t in sorted(docs.select("doc_id", "text").collect())}
+    for i, text in texts.items():
+        w = BYTE_WORDS.findall(text)
+        for k in range(len(w) - 19):
+            first.setdefault(tuple(w[k:k + 20]), i)
+    rows = chunk_dedup.repeated_spans(docs).collect()
+    for r in rows:
+        n = 0
+        for start, stop in r["spans"]:
+            w = BYTE_WORDS.findall(texts[r["doc_id"]][start:stop])
+            n += len(w)
+            held = set()
+            for k in range(len(w) - 19):
+                if first[tuple(w[k:k + 20])] < r["doc_id"]:
+                    held.update(range(k, k + 20))
+            assert held == set(range(len(w)))
+        assert n == r["n_repeated_words"]
+    assert len(rows) > 10
+
+
+def test_one_word_repeated_stays_if_no_earlier_text_repeats_it_as_often(spark):
+    texts = ["same thing", "the same", " ".join(["same"] * 15), " ".join(["same"] * 200)]
+    rows = chunk_dedup.deduplicated(documents(spark, texts).withColumns({"_doc_id": F.lit(1), "spans": F.lit(2)}))
+    assert {r["doc_id"]: r["text"] for r in rows.collect()} == dict(enumerate(texts))
+
+
 def test_chunks_resist_insertions():
     words = " ".join(made_up_words(random.Random(1), 400)).encode()
     cuts = []
@@ -212,6 +248,38 @@ def test_licences_in_other_dress(spark):
     assert rows[len(TEXTS)]["notices"] == ["MIT"] and rows[len(TEXTS) + 1]["digest"] is None
 
 
+def test_long_licences_in_other_dress(spark):
+    """Full texts that Debian systems carry, reflowed but for the copyright lines, which name other owners."""
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("no licence texts on this machine")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1",
+             "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "GFDL-1.3": "GFDL-1.3"}
+    texts = []
+    for name in names:
+        text = re.sub(r"(?mi)^ *Copyright \(c\) .*$", "\n\nCopyright 2031 Someone\n\n", (folder / name).read_text())
+        texts.append("\n\n".join(" ".join(part.split()) for part in text.split("\n\n")))
+    rows = licences.matched_licences(documents(spark, texts), licences.known_licences(spark)).orderBy("doc_id").collect()
+    assert [r["licence"] for r in rows] == list(names.values())
+
+
+def test_a_filter_on_one_column_skips_most_shards(spark):
+    """Made-up sources that all start alike."""
+    docs = spark.range(8000).selectExpr(
+        "id doc_id", "repeat('x', int(id * 7 % 1000)) text", "concat('l', id % 5) lang",
+        "concat('https://site', id * 31 % 40) source", "0 shard")
+    axes = sharding.quantised(docs.select("source"), ["source"])
+    assert axes.distinct().count() == 40
+    path = new_run_dir(spark, "shards")
+    sharding.write_shards(docs, sharding.hilbert_shards(docs), path)
+    written = spark.read.parquet(path)
+    assert written.count() == 8000
+    for column in ("source", "lang", "length(text) div 100"):
+        ranges = written.selectExpr("shard", f"{column} as v").groupBy("shard").agg(F.min("v").alias("a"), F.max("v").alias("b"))
+        read = written.selectExpr(f"{column} as v").distinct().join(ranges, F.col("v").between(F.col("a"), F.col("b")))
+        assert read.count() / written.selectExpr(f"{column} as v").distinct().count() < 14
+
+
 def test_hilbert_shards(spark, folder):
     rows = queries.hilbert_shards(spark, folder).collect()
     texts = Counter((i, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in texts_of(spark, folder))

@@ -4,9 +4,12 @@ round trips."""
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -130,6 +133,38 @@ def test_masked_model_prefers_the_order_it_learned(spark):
     assert scores[2000]["log_likelihood"] == 0 and scores[2001]["mean_log_likelihood"] is None
 
 
+def test_rare_words_are_scored_as_themselves(spark):
+    """5,000 made-up words of different frequency; each document's sum is worked out word by word."""
+    rng = random.Random(4)
+    names = [f"w{i}" for i in range(5000)]
+    texts = [" ".join(rng.choices(names, range(1, 5001), k=rng.randint(0, 300))) for _ in range(400)]
+    docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate([*texts, None])], "doc_id long, text string")
+    word_counts = masked_lm.word_counts(docs)
+    vocabulary = masked_lm.Vocabulary(word_counts)
+    weights = masked_lm.Network.fresh(vocabulary.counts).weights
+    network = masked_lm.Network(weights)
+
+    def numbered(words):
+        spelled = pa.array([" ".join(words)])
+        return next(masked_lm._hashed_words(spelled))[2] if words else np.zeros(0, np.uint64)
+
+    counts = Counter(w for t in texts for w in t.split())
+    place = dict(zip(counts, vocabulary.numbers(numbered(list(counts))).tolist(), strict=True))
+    in_place = Counter()
+    for w, n in counts.items():
+        in_place[place[w]] += n
+    assert max(Counter(place.values()).values()) > 1
+    expected = []
+    for i, text in enumerate([*texts, ""]):
+        at = np.array([place[w] for w in text.split()], int)
+        near = masked_lm.contexts(at, np.zeros(len(at), int), np.arange(len(at)))
+        total = float(network.log_probabilities(near, at).sum()) if len(at) else 0.0
+        expected.append((i // 2, len(at), total + sum(math.log(counts[w] / in_place[place[w]]) for w in text.split())))
+    got = [tuple(r)[:3] for r in masked_lm.scores(docs, word_counts, vocabulary, weights).collect()]
+    for one, other in zip(sorted(got), sorted(expected), strict=True):
+        assert one[:2] == other[:2] and one[2] == pytest.approx(other[2], rel=1e-4, abs=1e-6)
+
+
 def test_probabilities_sum_to_one():
     network = masked_lm.Network.fresh(np.arange(1.0, masked_lm.WORDS + 1))
     context = np.zeros((masked_lm.WORDS, len(masked_lm.SIDES)), int)
