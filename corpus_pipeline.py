@@ -20,6 +20,11 @@ from rungs.llm.toxicity import with_toxicity
 from rungs.session import stored
 
 
+#: Text cut into pieces at a time. The workers of earlier stages still hold
+#: memory then, so it is less than the operator takes by itself.
+PIECE_BYTES = 512 << 10
+
+
 def _recounted(documents: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of documents whose texts were cut, with their new lengths."""
     length = F.coalesce(F.char_length("text").cast("long"), F.col("n_chars"))
@@ -50,7 +55,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's subword pieces, and whether they decode to its text."""
-    return with_pieces(docs, piece_model())
+    return with_pieces(docs, piece_model(), slice_bytes=PIECE_BYTES)
 
 
 STAGES = [
