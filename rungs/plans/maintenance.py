@@ -107,6 +107,14 @@ def publish_requests(t: Tables, tables: CommittedTables, loads_per_batch: int =
                        for name, folder in scored[load_id].items()}, request.asDict())
 
 
+def folder_rows(facts: DataFrame) -> DataFrame:
+    """(folder, rows): how many rows lie in each folder, named by its last two
+    parts. Rows are counted by file, so that paths are cut once a file."""
+    files = facts.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    return files.groupBy(F.regexp_extract("file", "([^/]+/[^/]+)/[^/]+$", 1).alias("folder")).agg(
+        F.sum("rows").alias("rows"))
+
+
 def published_rows(tables: CommittedTables) -> DataFrame:
     """What readers find after each commit: one row per commit and period loaded
     so far, with the load in force and the rows in each fact table."""
@@ -119,10 +127,9 @@ def published_rows(tables: CommittedTables) -> DataFrame:
         f"{name} string" for name in TABLE_NAMES))
     for name, table in TABLE_NAMES.items():
         folders = sorted({folder for commit in commits for folder in commit.folders[table].values()})
-        holder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
-        facts = spark.read.schema(SCHEMAS[name]).parquet(*folders).select(holder.alias(name)) if folders else (
-            rows.select(name).limit(0))
-        counts = facts.groupBy(name).agg(F.count(F.lit(1)).alias(f"{name}_rows"))
+        counts = stored(folder_rows(spark.read.schema(SCHEMAS[name]).parquet(*folders)), "folder-rows").select(
+            F.col("folder").alias(name), F.col("rows").alias(f"{name}_rows")) if folders else (
+            rows.select(name, F.lit(0).cast("long").alias(f"{name}_rows")).limit(0))
         rows = rows.join(checked_broadcast(counts), name, "left")
     return rows.select("commit_no", "period", "load_id", *(f"{name}_rows" for name in TABLE_NAMES))
 

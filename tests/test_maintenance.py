@@ -124,6 +124,18 @@ def test_each_request_is_one_commit_of_three_tables(spark, requested, monkeypatc
     assert len(tables.commits()) == 4
 
 
+def test_rows_are_counted_by_file(spark):
+    folder = new_folder("rungs-folders-")
+    for part, rows in (("a/load_id=1", 5), ("a/load_id=2", 3), ("b/load_id=1", 2)):
+        spark.range(rows).repartition(2).write.parquet(f"{folder}/{part}")
+    counts = maintenance.folder_rows(spark.read.schema("id long").parquet(f"{folder}/a/load_id=1", f"{folder}/a/load_id=2",
+                                                                         f"{folder}/b/load_id=1"))
+    assert spark_rows(counts) == Counter([("a/load_id=1", 5), ("a/load_id=2", 3), ("b/load_id=1", 2)])
+    # Paths are cut once a counted file, not once a row.
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert all("Aggregate" in step for step in plan.splitlines() if "regexp_extract" in step)
+
+
 def test_workbooks_become_one_load(spark):
     root, target = data_root("sf0.001"), new_folder("rungs-workbook-load-")
     got = spark_rows(maintenance.workbook_warehouse_load(spark, root, target))
