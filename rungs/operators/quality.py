@@ -12,11 +12,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungs.session import checked_broadcast
+from rungs.session import checked_broadcast, stored
 
 STAGE_COLUMNS = ["load_id", "period", "person_id", "role", "rater_id", "rater_role", "chapter",
                  "capability", "level", "knowledge_flag", "rater_comment"]
 
+#: Most row hashes, of eight bytes each, to send to every executor.
+MAX_HASHES = 5_000_000
+
 
 def known_names(dim: DataFrame) -> DataFrame:
     """Distinct descriptions of a dimension, flagged, as a broadcast lookup."""
@@ -77,8 +80,16 @@ def quarantine_reasons(capability_stage: DataFrame, chapter_dim: DataFrame,
 
 
 def duplicate_rows(capability_stage: DataFrame) -> DataFrame:
-    """Staged rows present more than once (all columns equal, nulls equal)."""
-    return capability_stage.groupBy(*STAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")) \
+    """Staged rows present more than once (all columns equal, nulls equal).
+
+    Rows are first counted by a hash, a few bytes each. Only those that share
+    theirs with another row are compared in full.
+    """
+    hashed = capability_stage.withColumn("_hash", F.xxhash64(*STAGE_COLUMNS))
+    shared = stored(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("_hash"),
+                    "repeated-hashes")
+    candidates = hashed.join(checked_broadcast(shared, max_rows=MAX_HASHES), "_hash", "left_semi")
+    return candidates.groupBy(*STAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")) \
         .where(F.col("copies") >= 2) \
         .select("load_id", "person_id", "rater_id", "capability", "level", "copies")
 
