@@ -44,7 +44,9 @@ def name_repairs(stage: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
         F.min("name").alias("replacement"), F.count(F.lit(1)).alias("n")).where("n = 1").drop("n")
     pairs = F.explode(F.array(*(F.struct(F.lit(column).alias("column"), F.col(column).alias("name"))
                                 for column in known)))
-    staged = stage.select(pairs.alias("of")).groupBy("of.column", "of.name").agg(F.count(F.lit(1)).alias("rows"))
+    # Names that stand together are counted first: far fewer than rows.
+    together = stage.groupBy(*known).agg(F.count(F.lit(1)).alias("rows"))
+    staged = together.select(pairs.alias("of"), "rows").groupBy("of.column", "of.name").agg(F.sum("rows").alias("rows"))
     unknown = staged.where("name IS NOT NULL").join(checked_broadcast(right), ["column", "name"], "left_anti")
     return unknown.withColumn("form", canonical_form("name")).join(
         checked_broadcast(unique), ["column", "form"]).select("column", "name", "replacement", "rows")

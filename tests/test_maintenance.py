@@ -45,6 +45,16 @@ def test_repair_writes_behaviours_and_replacements(spark):
     assert ("capability_stage", "chapter", " ch") in replaced and ("behaviour_stage", "behaviour", "b1 ") in replaced
 
 
+def test_names_are_listed_once_per_combination(spark):
+    stage = spark.createDataFrame([(" ch", "A"), (" ch", "A"), ("CH", "a"), (None, "a")], "chapter string, capability string")
+    repairs = name_repairs(stage, {"chapter": spark.createDataFrame([("CH",)], "d string"),
+                                   "capability": spark.createDataFrame([("a",)], "d string")})
+    assert spark_rows(repairs) == Counter([("chapter", " ch", "CH", 2), ("capability", "A", "a", 2)])
+    plan = repairs._jdf.queryExecution().optimizedPlan().toString()
+    # Rows are counted before their names are taken apart.
+    assert "Aggregate [chapter" in plan.partition("Generate explode")[2]
+
+
 def _catalog_tables(spark) -> str:
     return write_tables(spark, new_folder("rungs-catalog-"), {
         "chapter_dim": [(1, "CH")], "capability_dim": [(1, "a"), (2, "b"), (3, "b"), (4, "c")],
