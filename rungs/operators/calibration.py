@@ -43,18 +43,21 @@ def pair_statistics(ratings: DataFrame) -> DataFrame:
 
 def _explained(pairs: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """(rater_id, explained): the part of its ratings' sums that the persons'
-    means explain; of the ratings themselves, or of ``values`` (rater_id, v)."""
+    means explain; of the ratings themselves, or of ``values`` (rater_id, v).
+
+    Joins merge, as a broadcast would pass through the driver in every round."""
     sums = pairs.withColumn("_v", F.col("s")) if values is None else pairs.join(
-        values, "rater_id").withColumn("_v", F.col("n") * F.col("v"))
+        values.hint("merge"), "rater_id").withColumn("_v", F.col("n") * F.col("v"))
     means = sums.groupBy("person_id").agg((F.sum("_v") / F.sum("n")).alias("_mean"))
-    return pairs.join(means, "person_id").groupBy("rater_id").agg(
+    return pairs.join(means.hint("merge"), "person_id").groupBy("rater_id").agg(
         F.sum(F.col("n") * F.col("_mean")).alias("explained"))
 
 
 def _applied(pairs: DataFrame, state: DataFrame, value: Column) -> DataFrame:
     """``state`` with ``w``: the system's matrix times ``value``."""
     by_rater = _explained(pairs, state.select("rater_id", value.alias("v")))
-    return state.join(by_rater, "rater_id").withColumn("w", F.col("d") * value - F.col("explained")).drop("explained")
+    return state.join(by_rater.hint("merge"), "rater_id").withColumn(
+        "w", F.col("d") * value - F.col("explained")).drop("explained")
 
 
 def _hops(pairs: DataFrame, groups: DataFrame) -> int:

@@ -93,6 +93,14 @@ def test_leniency_along_a_chain_equals_least_squares(spark):
         assert {got[r]["rater_group"] for r in group} == {min(group)}
 
 
+def test_rounds_of_the_fit_broadcast_nothing(spark):
+    pairs = spark.createDataFrame([("P", "R0", 3.0, 1), ("P", "R1", 4.0, 2)], "person_id string, rater_id string, s double, n long")
+    state = spark.createDataFrame([("R0", 1.0, 2.0), ("R1", 2.0, -1.0)], "rater_id string, d double, x double")
+    applied = calibration._applied(pairs, state, F.col("x"))
+    assert "Broadcast" not in applied._jdf.queryExecution().executedPlan().toString()
+    assert {r["rater_id"]: round(r["w"], 9) for r in applied.collect()} == {"R0": 2.0, "R1": -2.0}
+
+
 def test_levels_lose_their_raters_leniency(spark):
     ratings = _stage(spark, [("P", "R0", 3), ("P", "R0", 0), ("P", "R0", 9), ("P", "R1", 1), ("P", "R2", 2),
                              ("P", None, None)])
