@@ -14,8 +14,10 @@ Sorting all documents by their path lays out a whole tree, so one range
 shuffle serves every level and splits crowded nodes evenly. The first trees
 compare a node that no choice can split -- a large group of near copies -- in
 blocks, and all members of a node that is still crowded after three choices
-with its most central document; this connects large groups cheaply. What is
-then still apart in such a node goes through an exact join: filled-in copies
+with its most central document; this connects large groups cheaply. Stragglers,
+alike to a few members but not to the central one, are then tried with the
+members most alike to them, so that few are left to compare with a whole group.
+What is still apart in a crowded node goes through an exact join: filled-in copies
 of one template crowd together although few of them are alike. Two similar
 sets share one of their rarest shingles, so only those are joined, and where
 they stand among the others bounds how much the sets can have in common.
@@ -33,7 +35,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rungs.llm.texts import LOWER, NOT_SPACE, mix, sequence_hashes, span_hashes, text_slices, word_spans
@@ -47,6 +49,7 @@ TREES = 12
 FIRST_TREES = 3      # connect most groups before the other trees look for the rest
 LEVELS = 6
 SMALL_NODE = 64
+CLOSEST = 16         # pairs by which a group is first tried to link with earlier ones
 CROWDED_LEVEL = 3    # choices after which a node should be small
 #: Equal tokens from which a pair is confirmed: 4 deviations below 0.8 * 64.
 LIKELY = 38
@@ -160,8 +163,8 @@ def _compare(all_pairs: bool) -> Callable:
     """Likely pairs within small nodes whose labels differ: each document's best
     earlier partner, or every one of them.
 
-    Rows with a ``node`` are the members of crowded ones: with the most central
-    document seen, or with their labels if every pair is wanted.
+    Rows with a ``node`` are the members of crowded ones, with the most central
+    document seen.
     """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,27 +191,30 @@ def _compare(all_pairs: bool) -> Callable:
                 apart = labels[i] != labels[i + step]
                 i, equal = i[apart], equal[apart]
                 if all_pairs:
-                    found.append(np.stack([ids[i], ids[i + step]]))
+                    found.append(np.stack([i, i + step, equal]))
                 better = equal > best[i + step]
                 best[i[better] + step], partner[i[better] + step] = equal[better], i[better]
-            i = np.flatnonzero(best)
-            found.append(np.stack([ids[i], ids[partner[i]]]))
-            found = np.concatenate(found, axis=1)
-            yield _pair_batch(found[0], found[1], np.zeros(len(found[0]), np.int64), b"")
+            if not all_pairs:
+                i = np.flatnonzero(best)
+                found = [np.stack([i, partner[i], best[i]])]
+            a, b, equal = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
             upper = path[:, :CROWDED_LEVEL + 1]
             firsts = np.flatnonzero(np.append(True, (upper[1:] != upper[:-1]).any(axis=1)))
             sizes = np.diff(np.append(firsts, len(ids)))
+            node = np.repeat(np.arange(len(sizes)), sizes)
+            yield _pair_batch(ids, labels, a, b, equal, b"", (node[a] == node[b]) & (sizes[node[a]] > SMALL_NODE))
             for a, size in zip(firsts[sizes > SMALL_NODE], sizes[sizes > SMALL_NODE], strict=True):
-                hub = a + int(np.argmax(total[a:a + size]))
-                yield _pair_batch(ids[a:a + size], labels[a:a + size] if all_pairs else np.full(size, ids[hub]),
-                                  np.full(size, total[hub]), upper[a].tobytes())
+                hub = np.full(size, a + int(np.argmax(total[a:a + size])))
+                yield _pair_batch(ids, labels, np.arange(a, a + size), hub, total[hub], upper[a].tobytes(), np.ones(size, bool))
     return pairs
 
 
-def _pair_batch(a: np.ndarray, b: np.ndarray, weight: np.ndarray, node: bytes) -> pa.RecordBatch:
+def _pair_batch(ids: np.ndarray, labels: np.ndarray, a: np.ndarray, b: np.ndarray, weight: np.ndarray,
+                node: bytes, crowded: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(a), pa.array(b), pa.array(weight), pa.array([node] * len(a), pa.binary())],
-        ["a", "b", "weight", "node"])
+        [*map(pa.array, (ids[a], ids[b], labels[a], labels[b], weight)), pa.array([node] * len(a), pa.binary()),
+         pa.array(crowded)],
+        ["a", "b", "label_a", "label_b", "weight", "node", "crowded"])
 
 
 def compared(sketches: DataFrame, trees: int, all_pairs: bool) -> DataFrame:
@@ -218,7 +224,8 @@ def compared(sketches: DataFrame, trees: int, all_pairs: bool) -> DataFrame:
         .withColumn("_spread", F.xxhash64("doc_id", "path"))
     ordered = ordered.repartitionByRange("path", "_spread").sortWithinPartitions("path", "_spread")
     return stored(ordered.drop("_spread").mapInArrow(
-        _compare(all_pairs), "a long, b long, weight long, node binary"), "pairs")
+        _compare(all_pairs), "a long, b long, label_a long, label_b long, weight long, node binary, crowded boolean"),
+        "pairs")
 
 
 def with_central(found: DataFrame) -> DataFrame:
@@ -229,6 +236,17 @@ def with_central(found: DataFrame) -> DataFrame:
     return found.select("a", "b").unionByName(central)
 
 
+def closest(found: DataFrame) -> DataFrame:
+    """Each label's most alike pairs with documents of smaller labels."""
+    later = F.col("label_a") > F.col("label_b")
+    pairs = found.where(F.length("node") == 0).select(
+        F.greatest("label_a", "label_b").alias("label"), "weight",
+        F.when(later, F.col("a")).otherwise(F.col("b")).alias("a"),
+        F.when(later, F.col("b")).otherwise(F.col("a")).alias("b")).distinct()
+    order = Window.partitionBy("label").orderBy(F.desc("weight"), "a", "b")
+    return pairs.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= CLOSEST).select("a", "b")
+
+
 def _distinct(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -273,16 +291,16 @@ def _rarest(counts: np.ndarray, similarity: float) -> Callable:
 
 
 def crowded_pairs(found: DataFrame, documents: DataFrame, similarity: float, length: int) -> DataFrame:
-    """All pairs of different labels in crowded nodes that may be similar enough.
+    """All pairs of different labels among the members of crowded nodes that may be similar enough.
 
     Exact: no similar pair is left out. A shingle's holders are first matched
     with the labels it occurs under, so that a large group that is already
     connected is not paired with itself.
     """
     crowded = found.where(F.length("node") > 0)
-    mixed = crowded.groupBy("node").agg(F.min("b").alias("least"), F.max("b").alias("most")).where("least != most")
+    mixed = crowded.groupBy("node").agg(F.min("label_a").alias("least"), F.max("label_a").alias("most")).where("least != most")
     members = stored(crowded.join(mixed, "node", "left_semi").select(
-        F.col("a").alias("doc_id"), F.col("b").alias("label")).distinct(), "crowded")
+        F.col("a").alias("doc_id"), F.col("label_a").alias("label")).distinct(), "crowded")
     sets = stored(sets_of(members.select("doc_id"), documents, length).join(members, "doc_id")
                   .select("doc_id", "label", "shingles"), "crowded-sets")
     counted = sets.select("shingles").mapInArrow(_count_slots, "slot long, n long") \
@@ -356,6 +374,13 @@ def confirmed(pairs: DataFrame, documents: DataFrame, similarity: float, length:
         return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b"), "links")
 
 
+def _labelled(sketches: DataFrame, links: DataFrame) -> DataFrame:
+    """``sketches`` with the smallest document that ``links`` lead to as ``label``."""
+    groups = connected_components(links)
+    return sketches.join(groups, F.col("doc_id") == F.col("node_id"), "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch")
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, trees: int = TREES,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Each document's set size and group: ``doc_id``, ``n_shingles``, ``component_id``.
@@ -374,11 +399,12 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, trees:
 
         found = compared(distinct, min(trees, FIRST_TREES), False)
         links = confirmed(_distinct(with_central(found)), documents, similarity, shingle_words)
-        groups = connected_components(links)
-        labelled = distinct.join(groups, distinct["doc_id"] == groups["node_id"], "left").select(
-            "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch")
-        found = compared(labelled, trees, True)
-        pairs = found.where(F.length("node") == 0).select("a", "b") \
+        # A large group's stragglers join it by one pair each, or else each of
+        # them would be paired with all of its members below.
+        found = compared(_labelled(distinct, links), trees, True)
+        links = links.unionByName(confirmed(_distinct(closest(found)), documents, similarity, shingle_words))
+        found = compared(_labelled(distinct, links), trees, True)
+        pairs = found.where(~F.col("crowded")).select("a", "b") \
             .unionByName(crowded_pairs(found, documents, similarity, shingle_words))
         rest = confirmed(_distinct(pairs), documents, similarity, shingle_words)
         groups = connected_components(links.unionByName(rest))

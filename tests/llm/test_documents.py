@@ -94,6 +94,28 @@ def test_near_duplicates_of_a_large_group_and_odd_texts(spark, length):
     assert {r[0]: (r[1], r[2]) for r in got} == brute_groups(list(enumerate(texts)), length)
 
 
+def test_near_duplicates_pair_stragglers_with_few_members(spark, monkeypatch):
+    """Made-up variants of one text; every fifth is so changed that it is alike
+    only to the least changed ones, or to none."""
+    rng = random.Random(9)
+    base, texts, proposed = [f"w{i}" for i in range(300)], [], []
+    for i in range(500):
+        words = list(base)
+        for at in rng.sample(range(0, 300, 2), rng.randint(2, 6) if i % 5 else rng.randint(10, 15)):
+            words[at] = f"e{rng.getrandbits(60)}"
+        texts.append(" ".join(words))
+    confirmed = near_duplicates.confirmed
+
+    def counted(pairs, *args):
+        proposed.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    got = near_duplicates.near_duplicates(documents(spark, texts), shingle_words=2).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == brute_groups(list(enumerate(texts)))
+    assert sum(proposed) < 10 * len(texts), proposed
+
+
 def test_near_duplicates_among_filled_in_templates(spark):
     """Made-up forms, alike to 0.69 by their template; every tenth is a copy of
     the one before with three of nine entries changed, alike to 0.89."""
