@@ -38,6 +38,7 @@ SLICE_BYTES = 2 << 20
 
 SPACE = "\u2581"
 _NEVER = np.iinfo(np.int64).max
+_SLOT_BITS = 20
 
 
 def _drawn(key, place, piece):
@@ -48,6 +49,11 @@ def _drawn(key, place, piece):
     return x ^ x >> 15
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """Places of pairs in the table by which merges are looked up."""
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Places of consecutive stretches, one after the other."""
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
@@ -90,6 +96,11 @@ class MergeTable:
                     self.merges[left * self.size + right] = rank[i] * self.size + i
         self.pairs = np.array(sorted(self.merges))
         self.merged = np.array([self.merges[p] for p in self.pairs.tolist()])
+        # Where each pair stands in ``pairs``; -1 where several share a slot.
+        slots = _slots(self.pairs)
+        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.slots[slots] = np.arange(len(slots))
+        self.slots[np.bincount(slots, minlength=1 << _SLOT_BITS) > 1] = -1
         self.surface = np.frombuffer(b"".join(surfaces), np.uint8)
         self.lengths = np.array([len(s) for s in surfaces])
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -97,7 +108,9 @@ class MergeTable:
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair its merge, as rank * size + piece: better ones are smaller."""
         pair = np.where((left < self.size) & (right < self.size), left * self.size + right, -1)
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        at = self.slots[_slots(pair)]
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.minimum(np.searchsorted(self.pairs, pair[shared]), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], _NEVER)
 
     def merge_word(self, parts: list[int], key: int, limit: int) -> list[int]:

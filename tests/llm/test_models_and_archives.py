@@ -60,6 +60,16 @@ def test_pieces_equal_the_library_without_dropout(table):
     assert [p.tolist() for p in np.split(pieces, np.cumsum(counts)[:-1])] == library.encode(plain)
 
 
+def test_merges_are_found_mostly_without_a_search(table, monkeypatch):
+    searched, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *args: searched.append(np.size(v)) or search(a, v, *args))
+    left, right = np.divmod(table.pairs, table.size)
+    assert (table.find(left, right) == table.merged).all()
+    mirrored = [table.merges.get(p, merge_dropout._NEVER) for p in (right * table.size + left).tolist()]
+    assert table.find(right, left).tolist() == mirrored
+    assert sum(searched) < len(table.pairs) / 5
+
+
 def test_pieces_vary_by_seed_and_decode(table, monkeypatch):
     variants = np.arange(len(TEXTS)) % 2
     seeds = [table.encode(TEXTS, variants, seed, 0.3) for seed in range(3)]
