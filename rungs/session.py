@@ -89,6 +89,21 @@ def last_stored_kept(spark: SparkSession) -> Iterator[None]:
         remove_stored(spark, first, keep_last=done)
 
 
+@contextmanager
+def fixed_partitions(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Inside, every shuffle has ``parts`` partitions, so that cached tables
+    shuffled on the same key are joined where they are."""
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows``

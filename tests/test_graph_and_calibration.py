@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rungs.operators import calibration, graph, pooling
 from rungs.schemas import CAPABILITY_STAGE
+from rungs.session import fixed_partitions
 
 
 def _stage(spark, rows):
@@ -93,6 +94,45 @@ def test_leniency_along_a_chain_equals_least_squares(spark):
         assert {got[r]["rater_group"] for r in group} == {min(group)}
 
 
+def test_a_long_chain_settles_without_rounds(spark):
+    rows = [(f"P{i}", f"R{i + k}", 1 + k) for i in range(30) for k in (0, 1)]
+    got = {r["rater_id"]: r["leniency"] for r in calibration.fit_leniency(_stage(spark, rows), max_rounds=1).collect()}
+    assert all(abs(got[f"R{i}"] - (i - 15)) < 1e-5 for i in range(31))
+
+
+def test_leniency_in_a_close_network_equals_least_squares(spark):
+    """Persons and raters of many and of few ratings, and a pair of raters apart."""
+    rng = random.Random(5)
+    rows = [(f"P{i}", f"R{r}", rng.randint(0, 5)) for i in range(40) for r in rng.sample(range(25), 2 + i % 5)]
+    rows += [("P0", f"R{r}", rng.randint(0, 5)) for r in range(25)] + [(f"P{i}", "R0", 3) for i in range(0, 40, 2)]
+    rows += [("Q", "S0", 1), ("Q", "S1", 4), ("Q", "S1", 4), ("Q1", "S2", 4)]
+    got = {r["rater_id"]: r for r in calibration.fit_leniency(_stage(spark, rows)).collect()}
+    people, raters = (sorted({r[k] for r in rows}) for k in (0, 1))
+    design = np.array([[p == q for q in people] + [r == q for q in raters] for p, r, _ in rows], float)
+    fitted = np.linalg.lstsq(design, np.array([r[2] for r in rows], float))[0][len(people):]
+    for group in ([f"R{i}" for i in range(25)], ["S0", "S1"], ["S2"]):
+        values = np.array([fitted[raters.index(r)] for r in group])
+        weights = np.array([got[r]["ratings"] for r in group])
+        assert np.allclose([got[r]["leniency"] for r in group], values - np.average(values, weights=weights), atol=1e-5)
+        assert {got[r]["rater_group"] for r in group} == {min(group)}
+
+
+def test_rounds_of_the_fit_move_no_wires(spark):
+    wires = spark.createDataFrame([(1, 2, 3.0), (2, 1, 3.0)], "a long, b long, w double")
+    state = spark.createDataFrame([(1, 3.0, 2.0), (2, 3.0, 1.0)], "node long, d double, x double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with fixed_partitions(spark, 3):
+        kept, held = wires.repartition(3, "b").persist(), state.repartition(3, "node").persist()
+        flows = calibration._balanced(kept, held, F.col("x"))
+        plan = flows._jdf.queryExecution().executedPlan()
+        assert {r["node"]: r["w"] for r in flows.collect()} == {1: 3.0, 2: -3.0}
+        outside = plan.toString().split("InMemoryRelation")
+        assert sum(part.count("ENSURE_REQUIREMENTS") for part in outside) == 1
+        kept.unpersist()
+        held.unpersist()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_rounds_of_the_fit_broadcast_nothing(spark):
     pairs = spark.createDataFrame([("P", "R0", 3.0, 1), ("P", "R1", 4.0, 2)], "person_id string, rater_id string, s double, n long")
     state = spark.createDataFrame([("R0", 1.0, 2.0), ("R1", 2.0, -1.0)], "rater_id string, d double, x double")
